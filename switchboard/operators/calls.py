@@ -36,9 +36,13 @@ from switchboard.operators.legs import (
     drop_adjacent_duplicates,
     fingerprint,
     first_leg_method,
+    LEG,
+    TIE,
+    RULE_COLUMNS,
     is_disconnect_or_unknown,
     leg_key,
     ordered_window,
+    pack_legs,
     position,
     set_window,
     with_set_id,
@@ -61,7 +65,7 @@ from switchboard.schema import (
 
 CALL = "_call"
 ORIG_SET = "pipe_ctr_setid_orig"
-_NULL_STR = F.lit(None).cast("string")
+_T = F.col(TIE)
 
 
 def _ordered_list(value: str, order: str = "_rn") -> Column:
@@ -86,16 +90,17 @@ def _unpack(struct_col: str, names: list[str]) -> list[Column]:
 def type_and_deduplicate_v2(legs: DataFrame) -> DataFrame:
     """Type each set by its first leg, keep INBOUND/OUTBOUND sets, drop adjacent duplicates.
 
-    Adds ``pipe_ctr_setid``, ``pipe_ctr_orig`` (legs before cleaning),
+    Returns packed legs (see :func:`~switchboard.operators.legs.pack_legs`)
+    with ``pipe_ctr_setid``, ``pipe_ctr_orig`` (legs before cleaning),
     ``pipe_call_type``, ``dup_check``, ``dup_set`` and ``dup_dropped``.
     """
-    df = with_set_id(legs)
+    df = with_set_id(pack_legs(legs))
     df = df.withColumns({
         "pipe_ctr_orig": F.count(F.lit(1)).over(set_window()).cast("bigint"),
-        "pipe_call_type": first_leg_method(),
+        "pipe_call_type": first_leg_method(tie=_T),
     })
     df = df.filter(F.col("pipe_call_type").isin(INBOUND, OUTBOUND))
-    return drop_adjacent_duplicates(df)
+    return drop_adjacent_duplicates(df, tie=_T)
 
 
 def collapse_v2(clean: DataFrame) -> DataFrame:
@@ -117,18 +122,18 @@ def collapse_v2(clean: DataFrame) -> DataFrame:
     })
     keys = (SET_ID, CALL)
     n = F.count(F.lit(1)).over(set_window(*keys))
-    rn = F.row_number().over(ordered_window(*keys))
+    rn = F.row_number().over(ordered_window(*keys, tie=_T))
     df = df.withColumns({"_n": n, "_rn": rn, "_label": leg_label()})
     df = df.withColumn(
         "_exit", F.max(F.when((F.col("_rn") == F.col("_n")) & (F.col("_n") > 1), F.col("_label"))).over(set_window(*keys)))
     keep = F.when(F.col("_out"), F.col("_rn") == 1).otherwise(~is_disconnect_or_unknown())
     kept = df.filter(keep)
 
-    first_cols = ["pipe_call_type", "pipe_ctr_orig", "dup_dropped", "dup_set", "_out", "_label", "_exit"] + V2_FIRST_LEG_COLUMNS
+    first_cols = ["pipe_call_type", "pipe_ctr_orig", "dup_dropped", "dup_set", "_out", "_label", "_exit", LEG]
     calls = kept.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_legs"),
         F.min_by(F.struct(*first_cols), F.col("_rn")).alias("_first"),
-        F.max_by(F.struct(*V2_FINAL_LEG_COLUMNS), F.col("_rn")).alias("_final"),
+        F.max_by(F.col(LEG), F.col("_rn")).alias("_final"),
         _ordered_list("queue_name").alias("_hops"),
         _ordered_list("queue_duration").alias("_durations"),
         _total_wait().alias("_total"),
@@ -144,7 +149,7 @@ def collapse_v2(clean: DataFrame) -> DataFrame:
         F.col("_first._label").alias("pipe_inout_first"),
         F.col("_first._exit").alias("pipe_inout_final"),
         F.col("_first.dup_set").alias("dup_set"),
-        *_unpack("_first", V2_FIRST_LEG_COLUMNS),
+        *_unpack(f"_first.{LEG}", V2_FIRST_LEG_COLUMNS),
         *_unpack("_final", V2_FINAL_LEG_COLUMNS),
         F.when(out, F.lit("")).otherwise(F.col("_hops")).alias("pipe_queue_hops"),
         F.when(out, F.lit("")).otherwise(F.col("_durations")).alias("pipe_queue_duration"),
@@ -206,7 +211,7 @@ V1_JUNK_DUPLICATE = "DUPLICATE OF PREVIOUS CTR"
 V1_JUNK_OUTBOUND = "OUTBOUND NOT CTR 1"
 
 
-def split_v1(legs: DataFrame) -> DataFrame:
+def split_v1(legs: DataFrame, tie: Column | None = None) -> DataFrame:
     """Split legs into one-leg and multi-leg sets and type them (first rule set).
 
     Adds ``pipe_ctr_orig``, ``pipe_ctr_legid``, ``pipe_ctr_type``, ``split``,
@@ -216,9 +221,9 @@ def split_v1(legs: DataFrame) -> DataFrame:
     """
     df = with_set_id(legs)
     n = F.count(F.lit(1)).over(set_window())
-    rn = F.row_number().over(ordered_window())
+    rn = F.row_number().over(ordered_window(tie=tie))
     df = df.withColumns({"pipe_ctr_orig": n.cast("bigint"), "pipe_ctr_legid": rn.cast("bigint"),
-                         "_leg1": first_leg_method()})
+                         "_leg1": first_leg_method(tie=tie)})
     single = F.col("pipe_ctr_orig") == 1
     return df.withColumns({
         "pipe_ctr_type": position(F.col("pipe_ctr_orig"), F.col("pipe_ctr_legid")),
@@ -231,7 +236,7 @@ def split_v1(legs: DataFrame) -> DataFrame:
     }).drop("_leg1")
 
 
-def mark_junk_v1(split: DataFrame) -> DataFrame:
+def mark_junk_v1(split: DataFrame, tie: Column | None = None) -> DataFrame:
     """Junk reasons of the first rule set, with per-set count and last-leg reason.
 
     A lone DISCONNECT leg is junk; in larger sets a leg repeating the previous
@@ -239,7 +244,7 @@ def mark_junk_v1(split: DataFrame) -> DataFrame:
     (the leg's reason or ''), ``pipe_ctr_junk`` and ``pipe_ctr_junk_reason``.
     """
     single = F.col("pipe_ctr_orig") == 1
-    prev = F.lag(fingerprint()).over(ordered_window())
+    prev = F.lag(fingerprint()).over(ordered_window(tie=tie))
     reason = (F.when(single, F.when(F.col("initiationmethod") == DISCONNECT, V1_JUNK_SINGLE_DISCONNECT).otherwise(""))
               .when(F.coalesce(fingerprint() == prev, F.lit(False)), V1_JUNK_DUPLICATE)
               .when((F.col("pipe_ctr_legid") > 1) & F.coalesce(F.col("initiationmethod") == OUTBOUND, F.lit(False)),
@@ -266,7 +271,7 @@ def build_calls_v1(legs: DataFrame, semantics: str = "reference") -> DataFrame:
     ``semantics='corrected'`` fills the queue path of an inbound call left
     with one leg from that leg, instead of leaving it null.
     """
-    df = mark_junk_v1(split_v1(legs)).filter(F.col("_junk") == "").drop("_junk")
+    df = mark_junk_v1(split_v1(pack_legs(legs), tie=_T), tie=_T).filter(F.col("_junk") == "").drop("_junk")
     n_kept = F.count(F.lit(1)).over(set_window())
     df = df.withColumn("_n_kept", n_kept)
     promoted = ((F.col("_n_kept") > 1) & (F.col("pipe_call_type") == INBOUND)
@@ -276,7 +281,7 @@ def build_calls_v1(legs: DataFrame, semantics: str = "reference") -> DataFrame:
     df = df.withColumns({CALL: F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)), "_kind": kind})
     keys = (SET_ID, CALL)
     n = F.count(F.lit(1)).over(set_window(*keys))
-    rn = F.row_number().over(ordered_window(*keys))
+    rn = F.row_number().over(ordered_window(*keys, tie=_T))
     df = df.withColumns({"_n": n, "_rn": rn, "_label": F.col("pipe_inout_first")})
     exit_label = F.max(F.when((F.col("_rn") == F.col("_n")) & (F.col("_n") > 1), F.col("_label"))).over(set_window(*keys))
     df = df.withColumn("_exit", F.when(F.col("_kind") == "single", F.lit("")).otherwise(exit_label))
@@ -286,11 +291,11 @@ def build_calls_v1(legs: DataFrame, semantics: str = "reference") -> DataFrame:
     kept = df.filter(keep)
 
     pipe_first = ["pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", "pipe_ctr_junk_reason", "pipe_ctr_legid",
-                  "pipe_inout_first", "_exit", "_kind"]
+                  "pipe_inout_first", "_exit", "_kind", LEG]
     calls = kept.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_legs"),
-        F.min_by(F.struct(*pipe_first, *V1_FIRST_LEG_COLUMNS), F.col("_rn")).alias("_first"),
-        F.max_by(F.struct(*V1_FINAL_LEG_COLUMNS), F.col("_rn")).alias("_final"),
+        F.min_by(F.struct(*pipe_first), F.col("_rn")).alias("_first"),
+        F.max_by(F.col(LEG), F.col("_rn")).alias("_final"),
         _ordered_list("queue_name").alias("_hops"),
         _ordered_list("queue_duration").alias("_durations"),
         _total_wait().alias("_total"),
@@ -312,7 +317,7 @@ def build_calls_v1(legs: DataFrame, semantics: str = "reference") -> DataFrame:
         F.when(one_leg, "only").otherwise("multiple").alias("pipe_ctr_type"),
         F.col("_first.pipe_inout_first").alias("pipe_inout_first"),
         F.col("_first._exit").alias("pipe_inout_final"),
-        *_unpack("_first", V1_FIRST_LEG_COLUMNS),
+        *_unpack(f"_first.{LEG}", V1_FIRST_LEG_COLUMNS),
         *_unpack("_final", V1_FINAL_LEG_COLUMNS),
         hops.alias("pipe_queue_hops"),
         durations.alias("pipe_queue_duration"),
@@ -338,7 +343,7 @@ V0_JUNK_TRANSFER_DISCONNECT = "INBOUND TRANSFER TO CONTACT_FLOW_DISCONNECT"
 V0_TRANSFER_END_REASONS = ("CONTACT_FLOW_DISCONNECT", "CUSTOMER_DISCONNECT")
 
 
-def mark_junk_v0(legs: DataFrame) -> DataFrame:
+def mark_junk_v0(legs: DataFrame, packed: bool = False) -> DataFrame:
     """Every leg with its set, type and quarantine reason (null when clean).
 
     Rule 1 quarantines DISCONNECT legs.  In sets that still hold two or more
@@ -346,9 +351,12 @@ def mark_junk_v0(legs: DataFrame) -> DataFrame:
     a repeat of the previous remaining leg, a later OUTBOUND leg, a TRANSFER
     with no agent and no queue in an INBOUND set, a TRANSFER with no agent in
     an OUTBOUND set, and a TRANSFER in an OUTBOUND set ended by the flow or
-    the customer.
+    the customer.  With ``packed`` the legs are carried as
+    :func:`~switchboard.operators.legs.pack_legs` rows.
     """
-    df = with_set_id(legs).withColumn("pipe_ctr_orig", F.count(F.lit(1)).over(set_window()).cast("bigint"))
+    tie = _T if packed else None
+    source = pack_legs(legs) if packed else legs
+    df = with_set_id(source).withColumn("pipe_ctr_orig", F.count(F.lit(1)).over(set_window()).cast("bigint"))
     df = df.withColumn("_rule1", F.coalesce(F.col("initiationmethod") == DISCONNECT, F.lit(False)))
     # DISCONNECT legs and the remaining legs are ranked in separate groups of the
     # same set, so the later rules only ever see the remaining legs.
@@ -356,9 +364,9 @@ def mark_junk_v0(legs: DataFrame) -> DataFrame:
     df = df.withColumns({
         "_junk1": F.sum(F.col("_rule1").cast("bigint")).over(set_window()),
         "_legs": F.count(F.lit(1)).over(set_window(*rest_keys)),
-        "_rn": F.row_number().over(ordered_window(*rest_keys)),
+        "_rn": F.row_number().over(ordered_window(*rest_keys, tie=tie)),
         "_type": any_method_type(*rest_keys),
-        "_prev": F.lag(fingerprint()).over(ordered_window(*rest_keys)),
+        "_prev": F.lag(fingerprint()).over(ordered_window(*rest_keys, tie=tie)),
     })
     multi = F.col("_legs") > 1
     method = F.col("initiationmethod")
@@ -379,7 +387,8 @@ def mark_junk_v0(legs: DataFrame) -> DataFrame:
         "pipe_call_type": F.when(~F.col("_rule1"), F.col("_type")),
     })
     df = df.withColumn("pipe_ctr_junk", F.sum(F.col("reason").isNotNull().cast("bigint")).over(set_window()))
-    return df.select(SET_ID, "pipe_ctr_orig", "pipe_ctr_junk", "pipe_call_type", "reason", *LEG_COLUMNS)
+    carried = [*RULE_COLUMNS, LEG, TIE] if packed else LEG_COLUMNS
+    return df.select(SET_ID, "pipe_ctr_orig", "pipe_ctr_junk", "pipe_call_type", "reason", *carried)
 
 
 def quarantine_v0(marked: DataFrame) -> DataFrame:
@@ -393,7 +402,7 @@ def build_calls_v0(legs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     Returns ``(calls, clean_legs, junk_legs)``: the calls, the legs that
     survived quarantine, and the quarantined legs with their reasons.
     """
-    marked = mark_junk_v0(legs)
+    marked = mark_junk_v0(legs, packed=True)
     junk = marked.filter(F.col("reason").isNotNull())
     clean = marked.filter(F.col("reason").isNull())
     n_clean = F.count(F.lit(1)).over(set_window())
@@ -402,12 +411,12 @@ def build_calls_v0(legs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     promoted = (F.col("_n_clean") > 1) & is_transfer
     df = df.withColumn(CALL, F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)))
     keys = (SET_ID, CALL)
-    df = df.withColumn("_rn", F.row_number().over(ordered_window(*keys)))
-    pipe_first = ["pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk"]
+    df = df.withColumn("_rn", F.row_number().over(ordered_window(*keys, tie=_T)))
+    pipe_first = ["pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", LEG]
     calls = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_legs"),
-        F.min_by(F.struct(*pipe_first, *V0_FIRST_LEG_COLUMNS), F.col("_rn")).alias("_first"),
-        F.max_by(F.struct(*V0_FINAL_LEG_COLUMNS), F.col("_rn")).alias("_final"),
+        F.min_by(F.struct(*pipe_first), F.col("_rn")).alias("_first"),
+        F.max_by(F.col(LEG), F.col("_rn")).alias("_final"),
         _ordered_list("queue_name").alias("_hops"),
         _ordered_list("queue_duration").alias("_durations"),
         _total_wait().alias("_total"),
@@ -420,12 +429,12 @@ def build_calls_v0(legs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.col("_first.pipe_ctr_orig").alias("pipe_ctr_orig"),
         F.col("_first.pipe_ctr_junk").alias("pipe_ctr_junk"),
         F.when(one_leg, "only").otherwise("multiple").alias("pipe_ctr_type"),
-        *_unpack("_first", V0_FIRST_LEG_COLUMNS),
+        *_unpack(f"_first.{LEG}", V0_FIRST_LEG_COLUMNS),
         *_unpack("_final", V0_FINAL_LEG_COLUMNS),
         F.when(one_leg, F.col("_final.queue_name")).otherwise(F.col("_hops")).alias("pipe_queue_hops"),
         F.when(one_leg, F.col("_final.queue_duration")).otherwise(F.col("_durations")).alias("pipe_queue_duration"),
         F.when(one_leg, whole_number(F.col("_final.queue_duration"))).otherwise(F.col("_total")).alias("pipe_queue_total"),
     )
-    clean_legs = clean.select(SET_ID, "pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", *LEG_COLUMNS)
-    junk_legs = junk.select(SET_ID, "reason", *LEG_COLUMNS)
+    clean_legs = clean.select(SET_ID, "pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", *_unpack(LEG, LEG_COLUMNS))
+    junk_legs = junk.select(SET_ID, "reason", *_unpack(LEG, LEG_COLUMNS))
     return calls, clean_legs, junk_legs

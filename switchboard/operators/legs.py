@@ -2,9 +2,10 @@
 
 A call leaves one or more legs.  Legs sharing ``initialcontactid`` (or, on a
 first leg, its own ``contactid``) form a *call set*.  Within a set, legs are
-ordered by start-time text (nulls last), then ``contactid``; the remaining
-columns only break ties between rows that are otherwise equal, which keeps
-every result deterministic without changing it.
+ordered by start-time text (nulls last), then ``contactid``; a hash of the
+remaining columns only breaks ties between rows that differ elsewhere, which
+keeps every result deterministic (rows equal in every column hash alike and
+are interchangeable) while the sort key stays three values wide.
 
 Every window here is partitioned by the set id, so a plan that chains them
 shuffles the legs once.  A set is the legs of one telephone call, so its size
@@ -32,18 +33,37 @@ def with_set_id(legs: DataFrame, name: str = SET_ID) -> DataFrame:
     return legs.withColumn(name, set_id())
 
 
-def leg_order() -> list[Column]:
+# Columns the cleaning rules read; a packed leg carries these flat and the
+# whole leg as one struct, so wide rows do not flow through every operator.
+RULE_COLUMNS = ["contactid", "initialcontactid", "initiationmethod", START, "disconnectreason",
+                "disconnecttimestamp", "queue_name", "queue_duration", "agent_username"]
+LEG = "_leg"
+TIE = "_tb"
+
+
+def tie_break() -> Column:
+    """Hash of the leg's other columns; orders rows that tie on start and contact id."""
+    return F.xxhash64(*[F.col(c) for c in _TIE_BREAK])
+
+
+def pack_legs(legs: DataFrame) -> DataFrame:
+    """The rule columns, the whole leg as struct ``_leg`` and its tie-break ``_tb``."""
+    return legs.select(*RULE_COLUMNS, F.struct(*LEG_COLUMNS).alias(LEG), tie_break().alias(TIE))
+
+
+def _tie(tie: Column | None) -> Column:
+    return tie_break() if tie is None else tie
+
+
+def leg_order(tie: Column | None = None) -> list[Column]:
     """Sort columns of the leg order (ascending)."""
-    return [F.col(START).isNull().asc(), F.col(START).asc(), F.col("contactid").asc()] + [
-        F.col(c).asc() for c in _TIE_BREAK
-    ]
+    return [F.col(START).isNull().asc(), F.col(START).asc(), F.col("contactid").asc(), _tie(tie).asc()]
 
 
-def leg_key() -> Column:
+def leg_key(tie: Column | None = None) -> Column:
     """A struct that sorts like :func:`leg_order`, for ``min_by`` / ``max_by``."""
     return F.struct(F.col(START).isNull().alias("k0"), F.col(START).alias("k1"),
-                    F.col("contactid").alias("k2"),
-                    *[F.col(c).alias(f"t{i}") for i, c in enumerate(_TIE_BREAK)])
+                    F.col("contactid").alias("k2"), _tie(tie).alias("k3"))
 
 
 def set_window(*keys: str) -> WindowSpec:
@@ -51,9 +71,9 @@ def set_window(*keys: str) -> WindowSpec:
     return Window.partitionBy(*(keys or (SET_ID,)))
 
 
-def ordered_window(*keys: str) -> WindowSpec:
+def ordered_window(*keys: str, tie: Column | None = None) -> WindowSpec:
     """The legs of a call set in leg order."""
-    return set_window(*keys).orderBy(*leg_order())
+    return set_window(*keys).orderBy(*leg_order(tie))
 
 
 def position(n: Column, rn: Column) -> Column:
@@ -62,11 +82,12 @@ def position(n: Column, rn: Column) -> Column:
 
 
 def number_legs(legs: DataFrame, *keys: str, orig: str | None = "pipe_ctr_orig",
-                legid: str | None = "pipe_ctr_legid", kind: str | None = "pipe_ctr_type") -> DataFrame:
+                legid: str | None = "pipe_ctr_legid", kind: str | None = "pipe_ctr_type",
+                tie: Column | None = None) -> DataFrame:
     """Add set size, 1-based leg number and position within the set."""
     keys = keys or (SET_ID,)
     n = F.count(F.lit(1)).over(set_window(*keys))
-    rn = F.row_number().over(ordered_window(*keys))
+    rn = F.row_number().over(ordered_window(*keys, tie=tie))
     out = legs.withColumns({"_n": n, "_rn": rn})
     cols = {}
     if orig:
@@ -83,9 +104,9 @@ def fingerprint() -> Column:
     return paste("initiationmethod", START, "disconnectreason", "disconnecttimestamp", sep=":")
 
 
-def first_leg_method(*keys: str) -> Column:
+def first_leg_method(*keys: str, tie: Column | None = None) -> Column:
     """The method of the first leg of the set (null if that is null)."""
-    return F.first(F.col("initiationmethod")).over(ordered_window(*keys))
+    return F.first(F.col("initiationmethod")).over(ordered_window(*keys, tie=tie))
 
 
 def any_method_type(*keys: str) -> Column:
@@ -96,12 +117,12 @@ def any_method_type(*keys: str) -> Column:
     return F.when(any_in == 1, INBOUND).when(any_out == 1, OUTBOUND).otherwise(OTHER)
 
 
-def repeats_previous(*keys: str, fp: str = "dup_check") -> Column:
+def repeats_previous(*keys: str, fp: str = "dup_check", tie: Column | None = None) -> Column:
     """True when a leg's fingerprint equals the previous leg's in the set."""
-    return F.coalesce(F.col(fp) == F.lag(F.col(fp)).over(ordered_window(*keys)), F.lit(False))
+    return F.coalesce(F.col(fp) == F.lag(F.col(fp)).over(ordered_window(*keys, tie=tie)), F.lit(False))
 
 
-def drop_adjacent_duplicates(legs: DataFrame, *keys: str) -> DataFrame:
+def drop_adjacent_duplicates(legs: DataFrame, *keys: str, tie: Column | None = None) -> DataFrame:
     """Drop legs repeating the fingerprint of the leg just before them.
 
     Adds ``dup_check``, ``dup_set`` (the set lost a leg) and ``dup_dropped``
@@ -109,7 +130,7 @@ def drop_adjacent_duplicates(legs: DataFrame, *keys: str) -> DataFrame:
     """
     keys = keys or (SET_ID,)
     out = legs.withColumn("dup_check", fingerprint())
-    out = out.withColumn("_dup", repeats_previous(*keys))
+    out = out.withColumn("_dup", repeats_previous(*keys, tie=tie))
     w = set_window(*keys)
     out = out.withColumns({
         "dup_dropped": F.sum(F.col("_dup").cast("bigint")).over(w),

@@ -147,9 +147,16 @@ def survey_flags(df: DataFrame) -> DataFrame:
 
 
 def clean_survey_prompts(df: DataFrame, semantics: str = "reference") -> DataFrame:
-    """Replace the five question texts with their cleaned wording."""
+    """Replace the five question texts with their cleaned wording.
+
+    The rule chain is written once, as a lambda over the array of the five
+    texts, rather than five times; that keeps the generated code of the
+    projection small enough for whole-stage code generation.
+    """
     _check(semantics)
-    return df.withColumns({c: clean_prompt(F.col(c), semantics) for c in QUESTION_COLUMNS})
+    cleaned = F.transform(F.array(*[F.col(c) for c in QUESTION_COLUMNS]), lambda x: clean_prompt(x, semantics))
+    df = df.withColumn("_questions", cleaned)
+    return df.withColumns({c: F.col("_questions")[i] for i, c in enumerate(QUESTION_COLUMNS)}).drop("_questions")
 
 
 def derive_analysis(calls: DataFrame, semantics: str = "reference", rule_set: str = "v2") -> DataFrame:
