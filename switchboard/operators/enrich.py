@@ -190,13 +190,60 @@ class FanoutError(ValueError):
     """Enrichment would repeat calls because a lookup lists a used key twice."""
 
 
+# Keyed lookups of a LookupSet and their key column.
+KEYED_LOOKUPS = {
+    "agents": "okta_id",
+    "members": "member_aws",
+    "advice_groups": "member_aws",
+    "single_queues": "single_queue",
+    "sub_services": "ref_alink_phone",
+}
+
+
+def without_copies(lookups: LookupSet) -> LookupSet:
+    """The keyed lookups with exact copies of a row removed.
+
+    A row repeated verbatim carries no information of its own, so removing
+    it cannot change any attribute a call receives; only keys whose rows
+    really differ are left for the fan-out guard.  Lookups are small, so the
+    distinct is a cheap shuffle of the dimension only, never of the calls.
+    """
+    return LookupSet(**{n: (F.broadcast(getattr(lookups, n).distinct()) if n in KEYED_LOOKUPS else getattr(lookups, n))
+                        for n in lookups.__dataclass_fields__})
+
+
+def without_conflicts(lookups: LookupSet) -> LookupSet:
+    """The keyed lookups without the rows of keys that hold differing rows.
+
+    Calls on such a key then match nothing and keep null attributes, so the
+    row count stays unchanged without choosing between conflicting rows.
+    """
+    out = {}
+    for n in lookups.__dataclass_fields__:
+        df = getattr(lookups, n)
+        if n in KEYED_LOOKUPS:
+            key = KEYED_LOOKUPS[n]
+            dups = F.broadcast(repeated_keys(df, key).select(F.col("key").alias(key)))
+            df = F.broadcast(df.join(dups, key, "left_anti"))
+        out[n] = df
+    return LookupSet(**out)
+
+
 def enrich_calls(calls: DataFrame, lookups: LookupSet, semantics: str = "reference",
-                 date: str = "pipe_when_date") -> DataFrame:
+                 date: str = "pipe_when_date", on_conflict: str = "stop") -> DataFrame:
     """Every lookup attribute added with eight left joins; the row count is unchanged.
 
-    Raises :class:`FanoutError` before joining when a used key is repeated.
+    Exact copies of lookup rows are removed first.  When a key that calls
+    use still holds two or more differing rows, ``on_conflict="stop"``
+    raises :class:`FanoutError` before joining; ``"unmatched"`` leaves the
+    calls on such keys without that lookup's attributes.
     """
+    if on_conflict not in ("stop", "unmatched"):
+        raise ValueError(f"on_conflict must be 'stop' or 'unmatched', not {on_conflict!r}")
     null_safe = semantics == "reference"
+    lookups = without_copies(lookups)
+    if on_conflict == "unmatched":
+        lookups = without_conflicts(lookups)
     if date not in calls.columns:
         calls = calls.withColumn(date, date_of_text("initiationtimestamp"))
     with_agents = join_agents(calls, lookups.agents, null_safe)

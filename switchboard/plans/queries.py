@@ -388,32 +388,36 @@ def service_flags(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_O
     return calls.join(key_flags, cond[0] & cond[1] & cond[2], "inner").select(calls["contactid"], "flag_name")
 
 
-def enrich_calls(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
+def enrich_calls(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF,
+                 on_conflict: str = "stop") -> DataFrame:
     """Second-rule-set calls with every lookup attribute, guarded against fan-out."""
     t = Tables(spark, folder)
     calls = C.build_calls_v2(t.legs()).withColumn("pipe_when_date", date_of_text("initiationtimestamp"))
-    return E.enrich_calls(calls, E.LookupSet.from_tables(t, as_of))
+    return E.enrich_calls(calls, E.LookupSet.from_tables(t, as_of), on_conflict=on_conflict)
 
 
 def analysis_table(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF,
-                   semantics: str = "reference") -> DataFrame:
+                   semantics: str = "reference", on_conflict: str = "stop") -> DataFrame:
     """The analysis table of the second rule set."""
-    return P.analysis_from_tables(Tables(spark, folder), "v2", semantics, as_of)
+    return P.analysis_from_tables(Tables(spark, folder), "v2", semantics, as_of, on_conflict)
 
 
-def export_analysis_csv(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
+def export_analysis_csv(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF,
+                        on_conflict: str = "stop") -> DataFrame:
     """Write the analysis table as a headed CSV with ``NA`` for nulls; returns the file read back."""
-    table = P.analysis_from_tables(Tables(spark, folder), "v2", "reference", as_of)
+    table = P.analysis_from_tables(Tables(spark, folder), "v2", "reference", as_of, on_conflict)
     path = fresh_dir(spark, "analysis-csv")
     SK.export_csv(table, path)
     return spark.read.option("header", True).option("nullValue", "NA").csv(path)
 
 
-def monthly_call_refresh(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
+def monthly_call_refresh(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF,
+                         on_conflict: str = "stop") -> DataFrame:
     """Build and replace each month's analysis partition; returns ``month, status``."""
     t = Tables(spark, folder)
     result = P.monthly_call_refresh(spark, t.legs(), E.LookupSet.from_tables(t, as_of),
-                                    K.service_flag_map(t.service_catalog), fresh_dir(spark, "monthly-refresh"))
+                                    K.service_flag_map(t.service_catalog), fresh_dir(spark, "monthly-refresh"),
+                                    on_conflict=on_conflict)
     return result.status
 
 
