@@ -65,7 +65,11 @@ from switchboard.schema import (
 
 CALL = "_call"
 ORIG_SET = "pipe_ctr_setid_orig"
-_T = F.col(TIE)
+
+
+def _t() -> Column:
+    """The packed legs' tie-break column."""
+    return F.col(TIE)
 
 
 def _ordered_list(value: str, order: str = "_rn") -> Column:
@@ -97,10 +101,10 @@ def type_and_deduplicate_v2(legs: DataFrame) -> DataFrame:
     df = with_set_id(pack_legs(legs))
     df = df.withColumns({
         "pipe_ctr_orig": F.count(F.lit(1)).over(set_window()).cast("bigint"),
-        "pipe_call_type": first_leg_method(tie=_T),
+        "pipe_call_type": first_leg_method(tie=_t()),
     })
     df = df.filter(F.col("pipe_call_type").isin(INBOUND, OUTBOUND))
-    return drop_adjacent_duplicates(df, tie=_T)
+    return drop_adjacent_duplicates(df, tie=_t())
 
 
 def collapse_v2(clean: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def collapse_v2(clean: DataFrame) -> DataFrame:
     })
     keys = (SET_ID, CALL)
     n = F.count(F.lit(1)).over(set_window(*keys))
-    rn = F.row_number().over(ordered_window(*keys, tie=_T))
+    rn = F.row_number().over(ordered_window(*keys, tie=_t()))
     df = df.withColumns({"_n": n, "_rn": rn, "_label": leg_label()})
     df = df.withColumn(
         "_exit", F.max(F.when((F.col("_rn") == F.col("_n")) & (F.col("_n") > 1), F.col("_label"))).over(set_window(*keys)))
@@ -271,7 +275,7 @@ def build_calls_v1(legs: DataFrame, semantics: str = "reference") -> DataFrame:
     ``semantics='corrected'`` fills the queue path of an inbound call left
     with one leg from that leg, instead of leaving it null.
     """
-    df = mark_junk_v1(split_v1(pack_legs(legs), tie=_T), tie=_T).filter(F.col("_junk") == "").drop("_junk")
+    df = mark_junk_v1(split_v1(pack_legs(legs), tie=_t()), tie=_t()).filter(F.col("_junk") == "").drop("_junk")
     n_kept = F.count(F.lit(1)).over(set_window())
     df = df.withColumn("_n_kept", n_kept)
     promoted = ((F.col("_n_kept") > 1) & (F.col("pipe_call_type") == INBOUND)
@@ -281,7 +285,7 @@ def build_calls_v1(legs: DataFrame, semantics: str = "reference") -> DataFrame:
     df = df.withColumns({CALL: F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)), "_kind": kind})
     keys = (SET_ID, CALL)
     n = F.count(F.lit(1)).over(set_window(*keys))
-    rn = F.row_number().over(ordered_window(*keys, tie=_T))
+    rn = F.row_number().over(ordered_window(*keys, tie=_t()))
     df = df.withColumns({"_n": n, "_rn": rn, "_label": F.col("pipe_inout_first")})
     exit_label = F.max(F.when((F.col("_rn") == F.col("_n")) & (F.col("_n") > 1), F.col("_label"))).over(set_window(*keys))
     df = df.withColumn("_exit", F.when(F.col("_kind") == "single", F.lit("")).otherwise(exit_label))
@@ -354,7 +358,7 @@ def mark_junk_v0(legs: DataFrame, packed: bool = False) -> DataFrame:
     the customer.  With ``packed`` the legs are carried as
     :func:`~switchboard.operators.legs.pack_legs` rows.
     """
-    tie = _T if packed else None
+    tie = _t() if packed else None
     source = pack_legs(legs) if packed else legs
     df = with_set_id(source).withColumn("pipe_ctr_orig", F.count(F.lit(1)).over(set_window()).cast("bigint"))
     df = df.withColumn("_rule1", F.coalesce(F.col("initiationmethod") == DISCONNECT, F.lit(False)))
@@ -411,7 +415,7 @@ def build_calls_v0(legs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     promoted = (F.col("_n_clean") > 1) & is_transfer
     df = df.withColumn(CALL, F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)))
     keys = (SET_ID, CALL)
-    df = df.withColumn("_rn", F.row_number().over(ordered_window(*keys, tie=_T)))
+    df = df.withColumn("_rn", F.row_number().over(ordered_window(*keys, tie=_t())))
     pipe_first = ["pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", LEG]
     calls = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_legs"),
