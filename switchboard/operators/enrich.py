@@ -229,14 +229,49 @@ def without_conflicts(lookups: LookupSet) -> LookupSet:
     return LookupSet(**out)
 
 
+# Call columns that meet a lookup key; calls copy them unchanged from their legs.
+CALL_KEY_COLUMNS = ["agent_username", "attributes_formember", "queue_name", "systemendpoint_address"]
+
+
+def _raise_on_fanout(keys: DataFrame, lookups: LookupSet, null_safe: bool, what: str) -> None:
+    with_agents = join_agents(keys, lookups.agents, null_safe)
+    bad = guard_join_fanout(with_agents, lookups, null_safe, agent_member_role=True)
+    if not bad.isEmpty():
+        sample = [(r["lookup"], r["key"]) for r in bad.limit(5).collect()]
+        raise FanoutError(f"lookups repeat keys that {what} use: {sample}")
+
+
+def check_fanout(calls: DataFrame, lookups: LookupSet, null_safe: bool = True,
+                 legs: DataFrame | None = None) -> None:
+    """Raise :class:`FanoutError` when a key some call uses is held by two or more lookup rows.
+
+    When the calls' ``legs`` are given they are checked first: every key a
+    call carries is copied from one of its legs, so when no leg uses a
+    repeated key no call can, and the check ends with a column-pruned scan
+    of the legs filtered against the few repeated keys (broadcast, no
+    shuffle).  Only when some leg does use one are the calls themselves
+    checked, which is exact but recomputes the call plan.
+    """
+    if legs is not None:
+        try:
+            _raise_on_fanout(legs.select(*CALL_KEY_COLUMNS), lookups, null_safe, "legs")
+            return
+        except FanoutError:
+            pass
+    _raise_on_fanout(calls.select(*CALL_KEY_COLUMNS), lookups, null_safe, "calls")
+
+
 def enrich_calls(calls: DataFrame, lookups: LookupSet, semantics: str = "reference",
-                 date: str = "pipe_when_date", on_conflict: str = "stop") -> DataFrame:
+                 date: str = "pipe_when_date", on_conflict: str = "stop",
+                 legs: DataFrame | None = None) -> DataFrame:
     """Every lookup attribute added with eight left joins; the row count is unchanged.
 
     Exact copies of lookup rows are removed first.  When a key that calls
     use still holds two or more differing rows, ``on_conflict="stop"``
     raises :class:`FanoutError` before joining; ``"unmatched"`` leaves the
-    calls on such keys without that lookup's attributes.
+    calls on such keys without that lookup's attributes.  Passing the
+    calls' source ``legs`` lets the check avoid recomputing the calls when
+    the lookups are clean (see :func:`check_fanout`).
     """
     if on_conflict not in ("stop", "unmatched"):
         raise ValueError(f"on_conflict must be 'stop' or 'unmatched', not {on_conflict!r}")
@@ -246,11 +281,9 @@ def enrich_calls(calls: DataFrame, lookups: LookupSet, semantics: str = "referen
         lookups = without_conflicts(lookups)
     if date not in calls.columns:
         calls = calls.withColumn(date, date_of_text("initiationtimestamp"))
+    if on_conflict == "stop":
+        check_fanout(calls, lookups, null_safe, legs)
     with_agents = join_agents(calls, lookups.agents, null_safe)
-    bad = guard_join_fanout(with_agents, lookups, null_safe, agent_member_role=True)
-    if not bad.isEmpty():
-        sample = [(r["lookup"], r["key"]) for r in bad.limit(5).collect()]
-        raise FanoutError(f"lookups repeat keys that calls use: {sample}")
     out = join_members(with_agents, lookups.members)
     out = join_phone_service(out, lookups.phone, date=date)
     out = join_transfer_service(out, lookups.phone, date=date)

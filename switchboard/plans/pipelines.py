@@ -40,20 +40,25 @@ def build_calls(legs: DataFrame, rule_set: str = "v2", semantics: str = "referen
 
 
 def analysis_table(calls: DataFrame, lookups: LookupSet, flags: dict[str, str], semantics: str = "reference",
-                   rule_set: str = "v2", on_conflict: str = "stop") -> DataFrame:
-    """Derived measures, lookup attributes and service flags, in the analysis layout."""
+                   rule_set: str = "v2", on_conflict: str = "stop", legs: DataFrame | None = None) -> DataFrame:
+    """Derived measures, lookup attributes and service flags, in the analysis layout.
+
+    ``legs``, the calls' source legs, make the fan-out check cheap (see
+    :func:`~switchboard.operators.enrich.check_fanout`).
+    """
     derived = derive_analysis(calls, semantics, rule_set)
-    enriched = enrich_calls(derived, lookups, semantics, on_conflict=on_conflict)
+    enriched = enrich_calls(derived, lookups, semantics, on_conflict=on_conflict, legs=legs)
     return analysis_layout(service_flags(enriched, flags), flags)
 
 
 def analysis_from_tables(tables, rule_set: str = "v2", semantics: str = "reference",
                          as_of: _dt.date | str = DEFAULT_AS_OF, on_conflict: str = "stop") -> DataFrame:
     """The analysis table of every leg in a table folder."""
-    calls = build_calls(tables.legs(), rule_set, semantics)
+    legs = tables.legs()
+    calls = build_calls(legs, rule_set, semantics)
     lookups = LookupSet.from_tables(tables, as_of)
     flags = service_flag_map(tables.service_catalog)
-    return analysis_table(calls, lookups, flags, semantics, rule_set, on_conflict)
+    return analysis_table(calls, lookups, flags, semantics, rule_set, on_conflict, legs)
 
 
 # ---------------------------------------------------------------------------
@@ -108,7 +113,7 @@ def monthly_call_refresh(spark: SparkSession, legs: DataFrame, lookups: LookupSe
             continue
         month_legs = staged.filter(F.col(MONTH) == month).select(*LEG_COLUMNS)
         calls = build_calls(month_legs, rule_set, semantics)
-        table = (analysis_table(calls, lookups, flags, semantics, rule_set, on_conflict)
+        table = (analysis_table(calls, lookups, flags, semantics, rule_set, on_conflict, month_legs)
                  .withColumn(MONTH, F.lit(month)))
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(out_path))

@@ -368,32 +368,44 @@ def guard_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
 def service_flags(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
     """Per call row: each catalogue flag set by its dialled number's or its queue's service.
 
-    Services are resolved once per distinct (number, date, queue) and joined
-    back, so each flag appears once per call row even when periods overlap.
+    The calls are never shuffled.  Dialled-number periods are expanded to
+    one row per number and day holding the set of services of that day
+    (overlapping periods merge there, so each flag appears once per call
+    row), and queues to one row per queue; both are small and joined by
+    size-checked broadcast.  Services map to flags through the catalogue,
+    a bounded vocabulary read once.
     """
     t = Tables(spark, folder)
     calls = t.legs().select("contactid", "systemendpoint_address", "queue_name",
                             date_of_text("initiationtimestamp").alias("pipe_when_date"))
-    keys = calls.select("systemendpoint_address", "pipe_when_date", "queue_name").distinct()
-    periods = K.broadcast_checked(_phone_periods(spark, folder, as_of))
-    queues = K.broadcast_checked(t.queue_lookup)
-    catalog = K.broadcast_checked(t.service_catalog.filter(F.col("flag_name").isNotNull()))
-    with_phone = E.join_phone_service(keys, periods)
-    with_both = E._left_lookup(with_phone, queues, "queue_name", "ref_queue", {"ref_queue_service": "ref_queue_service"},
-                               null_safe=False)
-    flagged = with_both.join(catalog, (F.col("valid_service") == F.col("ref_phone_service"))
-                             | (F.col("valid_service") == F.col("ref_queue_service")), "inner")
-    key_flags = flagged.select("systemendpoint_address", "pipe_when_date", "queue_name", "flag_name").distinct()
-    cond = [calls[c].eqNullSafe(key_flags[c]) for c in ("systemendpoint_address", "pipe_when_date", "queue_name")]
-    return calls.join(key_flags, cond[0] & cond[1] & cond[2], "inner").select(calls["contactid"], "flag_name")
+    phone_days = (K.expand_phone_validity(t.phone_lookup, as_of)
+                  .groupBy("ref_phone", "ref_phone_date")
+                  .agg(F.collect_set("ref_phone_service").alias("_phone_services")))
+    queues = (t.queue_lookup.filter(F.col("ref_queue_service").isNotNull())
+              .groupBy("ref_queue").agg(F.collect_set("ref_queue_service").alias("_queue_services")))
+    flag_of = K.service_flag_map(t.service_catalog)
+    if not flag_of:
+        return calls.select("contactid", F.lit(None).cast("string").alias("flag_name")).limit(0)
+    service_to_flag = F.create_map(*[F.lit(x) for flag, service in flag_of.items() for x in (service, flag)])
+    joined = (calls
+              .join(K.broadcast_checked(phone_days),
+                    (calls["systemendpoint_address"] == phone_days["ref_phone"])
+                    & (calls["pipe_when_date"] == phone_days["ref_phone_date"]), "left")
+              .join(K.broadcast_checked(queues), calls["queue_name"] == queues["ref_queue"], "left"))
+    services = F.array_union(F.coalesce(F.col("_phone_services"), F.array().cast("array<string>")),
+                             F.coalesce(F.col("_queue_services"), F.array().cast("array<string>")))
+    flags = F.array_distinct(F.filter(F.transform(services, lambda s: F.try_element_at(service_to_flag, s)),
+                                      lambda f: f.isNotNull()))
+    return joined.select("contactid", F.explode(flags).alias("flag_name"))
 
 
 def enrich_calls(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF,
                  on_conflict: str = "stop") -> DataFrame:
     """Second-rule-set calls with every lookup attribute, guarded against fan-out."""
     t = Tables(spark, folder)
-    calls = C.build_calls_v2(t.legs()).withColumn("pipe_when_date", date_of_text("initiationtimestamp"))
-    return E.enrich_calls(calls, E.LookupSet.from_tables(t, as_of), on_conflict=on_conflict)
+    legs = t.legs()
+    calls = C.build_calls_v2(legs).withColumn("pipe_when_date", date_of_text("initiationtimestamp"))
+    return E.enrich_calls(calls, E.LookupSet.from_tables(t, as_of), on_conflict=on_conflict, legs=legs)
 
 
 def analysis_table(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF,
