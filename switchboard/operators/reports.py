@@ -166,18 +166,23 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None, elem_max: i
         "_r", F.row_number().over(Window.partitionBy("pos", "_b").orderBy(*rank_order))).filter(F.col("_r") <= elem_max)
     top = local.withColumn("_r", F.row_number().over(Window.partitionBy("pos").orderBy(*rank_order))) \
         .filter(F.col("_r") <= elem_max)
-    elements = top.join(uniques.select("pos", "n"), "pos").select(
-        "pos", "source", F.col("_r").alias("_sub"), F.lit("element").alias("info"), F.col("value").alias("dataset"),
+    # Summary and element rows come from one joined table (a column's first
+    # element also yields its summary), so the counts are shuffled once and
+    # the plan reuses that exchange for the per-column totals.
+    joined = top.join(F.broadcast(uniques), ["pos", "source"])
+    element = F.struct(
+        F.col("_r").alias("_sub"), F.lit("element").alias("info"), F.col("value").alias("dataset"),
         F.col("total").cast("bigint").alias("total"),
         F.concat(F.bround(F.col("total") * 100.0 / F.col("n"), 0).cast("bigint").cast("string"), F.lit(" %"))
         .alias("pcent"))
-    summary = uniques.select(
-        "pos", "source", F.lit(0).alias("_sub"),
+    summary = F.struct(
+        F.lit(0).alias("_sub"),
         F.concat(F.lit("summary - datatype :character, uniques : "), F.col("uniques").cast("string"),
                  F.when(F.col("uniques") > elem_max, F.lit(f", max printed : {elem_max}")).otherwise(F.lit("")))
         .alias("info"),
         F.lit("").alias("dataset"), F.col("uniques").cast("bigint").alias("total"), F.lit("").alias("pcent"))
-    allrows = summary.unionByName(elements)
+    lines = F.when(F.col("_r") == 1, F.array(summary, element)).otherwise(F.array(element))
+    allrows = joined.select("pos", "source", F.inline(lines))
     w = Window.orderBy("pos", "_sub")
     return allrows.select(F.row_number().over(w).cast("bigint").alias("seq"), "source", "info", "dataset", "total",
                           "pcent")
