@@ -42,6 +42,7 @@ from switchboard.operators.legs import (
     is_disconnect_or_unknown,
     leg_key,
     ordered_window,
+    whole_set,
     pack_legs,
     position,
     set_window,
@@ -100,7 +101,7 @@ def type_and_deduplicate_v2(legs: DataFrame) -> DataFrame:
     """
     df = with_set_id(pack_legs(legs))
     df = df.withColumns({
-        "pipe_ctr_orig": F.count(F.lit(1)).over(set_window()).cast("bigint"),
+        "pipe_ctr_orig": F.count(F.lit(1)).over(whole_set(tie=_t())).cast("bigint"),
         "pipe_call_type": first_leg_method(tie=_t()),
     })
     df = df.filter(F.col("pipe_call_type").isin(INBOUND, OUTBOUND))
@@ -125,11 +126,11 @@ def collapse_v2(clean: DataFrame) -> DataFrame:
         "_out": is_out,
     })
     keys = (SET_ID, CALL)
-    n = F.count(F.lit(1)).over(set_window(*keys))
+    n = F.count(F.lit(1)).over(whole_set(*keys, tie=_t()))
     rn = F.row_number().over(ordered_window(*keys, tie=_t()))
     df = df.withColumns({"_n": n, "_rn": rn, "_label": leg_label()})
     df = df.withColumn(
-        "_exit", F.max(F.when((F.col("_rn") == F.col("_n")) & (F.col("_n") > 1), F.col("_label"))).over(set_window(*keys)))
+        "_exit", F.max(F.when((F.col("_rn") == F.col("_n")) & (F.col("_n") > 1), F.col("_label"))).over(whole_set(*keys, tie=_t())))
     keep = F.when(F.col("_out"), F.col("_rn") == 1).otherwise(~is_disconnect_or_unknown())
     kept = df.filter(keep)
 
@@ -284,10 +285,10 @@ def build_calls_v1(legs: DataFrame, semantics: str = "reference") -> DataFrame:
             .when(F.col("pipe_call_type") == OUTBOUND, "out").otherwise("in"))
     df = df.withColumns({CALL: F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)), "_kind": kind})
     keys = (SET_ID, CALL)
-    n = F.count(F.lit(1)).over(set_window(*keys))
+    n = F.count(F.lit(1)).over(whole_set(*keys, tie=_t()))
     rn = F.row_number().over(ordered_window(*keys, tie=_t()))
     df = df.withColumns({"_n": n, "_rn": rn, "_label": F.col("pipe_inout_first")})
-    exit_label = F.max(F.when((F.col("_rn") == F.col("_n")) & (F.col("_n") > 1), F.col("_label"))).over(set_window(*keys))
+    exit_label = F.max(F.when((F.col("_rn") == F.col("_n")) & (F.col("_n") > 1), F.col("_label"))).over(whole_set(*keys, tie=_t()))
     df = df.withColumn("_exit", F.when(F.col("_kind") == "single", F.lit("")).otherwise(exit_label))
     keep = (F.when(F.col("_kind") == "single", F.lit(True))
             .when(F.col("_kind") == "out", F.col("_rn") == 1)

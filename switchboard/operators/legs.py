@@ -57,7 +57,7 @@ def _tie(tie: Column | None) -> Column:
 
 def leg_order(tie: Column | None = None) -> list[Column]:
     """Sort columns of the leg order (ascending)."""
-    return [F.col(START).isNull().asc(), F.col(START).asc(), F.col("contactid").asc(), _tie(tie).asc()]
+    return [F.col(START).asc_nulls_last(), F.col("contactid").asc(), _tie(tie).asc()]
 
 
 def leg_key(tie: Column | None = None) -> Column:
@@ -76,6 +76,16 @@ def ordered_window(*keys: str, tie: Column | None = None) -> WindowSpec:
     return set_window(*keys).orderBy(*leg_order(tie))
 
 
+def whole_set(*keys: str, tie: Column | None = None) -> WindowSpec:
+    """The whole call set as a frame, in leg order.
+
+    Aggregates over it equal those over :func:`set_window`, but share the
+    leg-order sort with the ordered windows of the same set, so a chain of
+    windows sorts each partition once instead of once per ordering.
+    """
+    return ordered_window(*keys, tie=tie).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def position(n: Column, rn: Column) -> Column:
     """``only``, ``first``, ``final`` or ``middle`` from set size and leg number."""
     return (F.when(n == 1, "only").when(rn == 1, "first").when(rn == n, "final").otherwise("middle"))
@@ -86,7 +96,7 @@ def number_legs(legs: DataFrame, *keys: str, orig: str | None = "pipe_ctr_orig",
                 tie: Column | None = None) -> DataFrame:
     """Add set size, 1-based leg number and position within the set."""
     keys = keys or (SET_ID,)
-    n = F.count(F.lit(1)).over(set_window(*keys))
+    n = F.count(F.lit(1)).over(whole_set(*keys, tie=tie))
     rn = F.row_number().over(ordered_window(*keys, tie=tie))
     out = legs.withColumns({"_n": n, "_rn": rn})
     cols = {}
@@ -131,7 +141,7 @@ def drop_adjacent_duplicates(legs: DataFrame, *keys: str, tie: Column | None = N
     keys = keys or (SET_ID,)
     out = legs.withColumn("dup_check", fingerprint())
     out = out.withColumn("_dup", repeats_previous(*keys, tie=tie))
-    w = set_window(*keys)
+    w = whole_set(*keys, tie=tie)
     out = out.withColumns({
         "dup_dropped": F.sum(F.col("_dup").cast("bigint")).over(w),
     }).withColumn("dup_set", F.col("dup_dropped") > 0)
