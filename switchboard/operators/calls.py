@@ -407,7 +407,15 @@ def build_calls_v0(legs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     Returns ``(calls, clean_legs, junk_legs)``: the calls, the legs that
     survived quarantine, and the quarantined legs with their reasons.
     """
-    marked = mark_junk_v0(legs, packed=True)
+    return calls_from_marked_v0(mark_junk_v0(legs, packed=True))
+
+
+def calls_from_marked_v0(marked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(calls, clean_legs, junk_legs)`` from packed legs marked by :func:`mark_junk_v0`.
+
+    A job that writes all three should stage ``marked`` first, so the leg
+    shuffle and the quarantine rules run once rather than once per output.
+    """
     junk = marked.filter(F.col("reason").isNotNull())
     clean = marked.filter(F.col("reason").isNull())
     n_clean = F.count(F.lit(1)).over(set_window())

@@ -213,8 +213,9 @@ def quarantine_junk_v0(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_calls_v0(spark: SparkSession, folder: str) -> DataFrame:
     """Calls under the oldest rule set; clean and quarantined legs are staged alongside."""
-    calls, clean, junk = C.build_calls_v0(_legs(spark, folder))
     root = fresh_dir(spark, "calls-v0")
+    marked = SL.stage(C.mark_junk_v0(_legs(spark, folder), packed=True), f"{root}/marked_legs")
+    calls, clean, junk = C.calls_from_marked_v0(marked)
     SL.stage(clean, f"{root}/clean_legs")
     SL.stage(junk, f"{root}/junk_legs")
     return SL.stage(calls, f"{root}/calls")
