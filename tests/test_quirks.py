@@ -3,7 +3,6 @@
 Every input row below is made up for the test.
 """
 
-import pytest
 from pyspark.sql import functions as F
 
 from switchboard.functions.prompts import clean_prompt
