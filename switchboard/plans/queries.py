@@ -221,11 +221,6 @@ def build_calls_v0(spark: SparkSession, folder: str) -> DataFrame:
     return SL.stage(calls, f"{root}/calls")
 
 
-def classify_and_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit of the cleaning stages of the second rule set."""
-    return R.stage_counts(_legs(spark, folder))
-
-
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Legs and sets kept and dropped at each cleaning stage of the second rule set."""
     return R.stage_counts(_legs(spark, folder))
