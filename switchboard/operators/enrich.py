@@ -16,7 +16,8 @@ runs before the joins and enrichment stops when it finds any.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,6 @@ from switchboard.functions.dates import date_of_text
 from switchboard.functions.numbers import flag
 from switchboard.operators.lookups import (
     BROADCAST_MAX_ROWS,
-    LookupCheckError,
     load_phone_lookup,
     load_queue_lookup,
     member_lookup,
@@ -35,6 +35,8 @@ from switchboard.operators.lookups import (
 )
 from switchboard.schema import ANALYSIS_COLUMNS
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class LookupSet:
@@ -47,6 +49,11 @@ class LookupSet:
     advice_groups: DataFrame
     single_queues: DataFrame
     sub_services: DataFrame
+    # Lookups whose size was checked small enough to ship to every task;
+    # the others are left to Spark's own join planning.
+    small: frozenset[str] = field(default=frozenset(), compare=False)
+
+    NAMES = ("phone", "queues", "agents", "members", "advice_groups", "single_queues", "sub_services")
 
     @classmethod
     def from_tables(cls, tables, as_of: _dt.date | str, max_rows: int = BROADCAST_MAX_ROWS) -> "LookupSet":
@@ -63,15 +70,28 @@ class LookupSet:
         return raw.broadcast(max_rows)
 
     def broadcast(self, max_rows: int = BROADCAST_MAX_ROWS) -> "LookupSet":
-        """Mark every lookup for broadcast after checking all their sizes in one job."""
-        names = list(self.__dataclass_fields__)
+        """Mark each lookup of at most ``max_rows`` rows for broadcast, sizing all in one job.
+
+        Each count reads at most ``max_rows + 1`` rows.  A larger lookup is
+        left unmarked, so its joins shuffle both sides on the key instead.
+        """
         sized = [getattr(self, n).limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).withColumn("lookup", F.lit(n))
-                 for n in names]
+                 for n in self.NAMES]
         counts = {r["lookup"]: r["n"] for r in reduce(DataFrame.unionByName, sized).collect()}
-        too_big = [n for n in names if counts[n] > max_rows]
+        too_big = frozenset(n for n in self.NAMES if counts[n] > max_rows)
         if too_big:
-            raise LookupCheckError(f"lookups {too_big} exceed {max_rows} rows; join them with a shuffle instead")
-        return LookupSet(**{n: F.broadcast(getattr(self, n)) for n in names})
+            log.warning("lookups %s exceed %d rows and are joined with a shuffle", sorted(too_big), max_rows)
+        small = frozenset(self.NAMES) - too_big
+        return replace(self, small=small).with_frames(**{n: getattr(self, n) for n in self.NAMES})
+
+    def with_frames(self, **frames: DataFrame) -> "LookupSet":
+        """A copy with some lookups replaced; those checked small are marked for broadcast.
+
+        Replacements only ever shrink a lookup (copies or conflicts removed),
+        so a size checked before still bounds it.
+        """
+        hinted = {n: F.broadcast(df) if n in self.small else df for n, df in frames.items()}
+        return replace(self, **hinted)
 
 
 def _match(left: Column, right: Column, null_safe: bool) -> Column:
@@ -208,8 +228,7 @@ def without_copies(lookups: LookupSet) -> LookupSet:
     really differ are left for the fan-out guard.  Lookups are small, so the
     distinct is a cheap shuffle of the dimension only, never of the calls.
     """
-    return LookupSet(**{n: (F.broadcast(getattr(lookups, n).distinct()) if n in KEYED_LOOKUPS else getattr(lookups, n))
-                        for n in lookups.__dataclass_fields__})
+    return lookups.with_frames(**{n: getattr(lookups, n).distinct() for n in KEYED_LOOKUPS})
 
 
 def without_conflicts(lookups: LookupSet) -> LookupSet:
@@ -218,15 +237,12 @@ def without_conflicts(lookups: LookupSet) -> LookupSet:
     Calls on such a key then match nothing and keep null attributes, so the
     row count stays unchanged without choosing between conflicting rows.
     """
-    out = {}
-    for n in lookups.__dataclass_fields__:
+    frames = {}
+    for n, key in KEYED_LOOKUPS.items():
         df = getattr(lookups, n)
-        if n in KEYED_LOOKUPS:
-            key = KEYED_LOOKUPS[n]
-            dups = F.broadcast(repeated_keys(df, key).select(F.col("key").alias(key)))
-            df = F.broadcast(df.join(dups, key, "left_anti"))
-        out[n] = df
-    return LookupSet(**out)
+        dups = F.broadcast(repeated_keys(df, key).select(F.col("key").alias(key)))
+        frames[n] = df.join(dups, key, "left_anti")
+    return lookups.with_frames(**frames)
 
 
 # Call columns that meet a lookup key; calls copy them unchanged from their legs.

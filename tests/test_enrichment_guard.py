@@ -75,3 +75,11 @@ def test_repeated_key_used_only_by_a_dropped_leg_passes(spark, calls):
 def test_unknown_policy_is_refused(spark, calls):
     with pytest.raises(ValueError):
         E.enrich_calls(calls, _lookups(spark, [("M1", "One", "ONE")]), on_conflict="first")
+
+
+def test_lookups_over_the_size_limit_are_not_broadcast(spark, calls):
+    lookups = _lookups(spark, [("M1", "One", "ONE"), ("M2", "Two", "TWO")]).broadcast(max_rows=1)
+    assert "members" not in lookups.small and "phone" in lookups.small
+    out = E.enrich_calls(calls, lookups)
+    names = {r["contactid"]: r["ref_lss_fullname"] for r in out.collect()}
+    assert names == {"c1": "One", "c2": "Two"}
