@@ -45,6 +45,23 @@ def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("bigint").alias("rank"), "value", "n")
 
 
+def largest_call_sets(legs: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` call sets with the most legs: ``rank, pipe_ctr_setid, legs, share``.
+
+    A call set is one telephone call, so its legs are few; a set id holding a
+    large share of all legs points at an export that files unrelated legs
+    under one id, and every rule set would hand that whole set to one task.
+    Counting combines map-side, and only the top ``k`` rows are ordered.
+    ``share`` is the set's legs as a fraction of all legs.
+    """
+    counts = with_set_id(legs).groupBy(SET_ID).agg(F.count(F.lit(1)).alias("legs"))
+    total = legs.count()
+    top = counts.orderBy(F.col("legs").desc(), F.col(SET_ID).asc()).limit(k)
+    w = Window.orderBy(F.col("legs").desc(), F.col(SET_ID).asc())
+    return top.select(F.row_number().over(w).cast("bigint").alias("rank"), SET_ID, "legs",
+                      (F.col("legs") / F.lit(max(total, 1))).alias("share"))
+
+
 def first_calls(legs: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` smallest set ids with their leg counts, for inspection."""
     sets = with_set_id(legs).groupBy(SET_ID).agg(F.count(F.lit(1)).alias("legs"))

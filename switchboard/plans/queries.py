@@ -544,6 +544,11 @@ def crosstab(spark: SparkSession, folder: str, side: str = "initiationmethod",
     return R.crosstab(_legs(spark, folder), side, header)
 
 
+def largest_call_sets(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The call sets with the most legs and their share of all legs."""
+    return R.largest_call_sets(_legs(spark, folder), k)
+
+
 def profile_columns(spark: SparkSession, folder: str, elem_max: int = 20) -> DataFrame:
     """Profile of every leg column."""
     return R.profile_columns(_legs(spark, folder).select(*LEG_COLUMNS), elem_max=elem_max)
