@@ -28,7 +28,8 @@ from switchboard.schema import LEG_COLUMNS, SET_ID
 from switchboard.session import fresh_dir
 from switchboard.sources import legs as SL
 from switchboard.sources import lookups as SK
-from switchboard.sources.tables import Tables
+from switchboard.sources.tables import LEG_TABLE, Tables, table_path
+from switchboard.streaming import legs as ST
 
 AS_OF = P.DEFAULT_AS_OF
 
@@ -523,6 +524,19 @@ def ingest_legs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*LEG_COLUMNS, "month")
 
 
+def stream_ingest_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """The leg table built by the incremental stream over the folder's leg dataset; read back.
+
+    Every leg file present is ingested once, exactly as :func:`ingest_legs`
+    does in batch; a later run would pick up only files that arrived since.
+    """
+    root = fresh_dir(spark, "legs-stream")
+    table, checkpoint = f"{root}/legs", f"{root}/checkpoint"
+    landing = ST.dataset_pattern(table_path(folder, LEG_TABLE))
+    ST.ingest_arrived_legs(spark, landing, table, checkpoint, fmt="parquet")
+    return spark.read.parquet(table).select(*LEG_COLUMNS, "month")
+
+
 # ---------------------------------------------------------------------------
 # Reports
 
