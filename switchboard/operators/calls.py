@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.numbers import whole_number
 from switchboard.functions.text import leg_label
+from switchboard.operators.hot_sets import HOT_SET_ROWS, per_set, rank_legs, split_by_heat
 from switchboard.operators.legs import (
     any_method_type,
     drop_adjacent_duplicates,
@@ -73,15 +74,27 @@ def _t() -> Column:
     return F.col(TIE)
 
 
-def _ordered_list(value: str, order: str = "_rn") -> Column:
-    """Values of a call's legs in leg order joined by ``, ``, null written ``NA``."""
-    return F.expr(f"listagg(coalesce({value}, 'NA'), ', ') WITHIN GROUP (ORDER BY {order})")
+def _ordered_list(value: str, order: str = "_rn", keep: str | None = None) -> Column:
+    """Values of a call's legs in leg order joined by ``, ``, null written ``NA``.
 
+    With ``keep`` (a boolean column name) only the legs where it holds count.
+    """
+    item = f"coalesce({value}, 'NA')"
+    if keep:
+        item = f"CASE WHEN {keep} THEN {item} END"
+    return F.expr(f"listagg({item}, ', ') WITHIN GROUP (ORDER BY {order})")
+
+
+def _total_wait(value: str = "queue_duration", keep: Column | None = None) -> Column:
+    """Sum of the legs' whole-second waits; null when any wait is missing.
 
-def _total_wait(value: str = "queue_duration") -> Column:
-    """Sum of the legs' whole-second waits; null when any wait is missing."""
+    With ``keep`` only the legs where it holds count.
+    """
     wait = whole_number(value)
-    return F.when(F.count(wait) == F.count(F.lit(1)), F.sum(wait))
+    if keep is None:
+        return F.when(F.count(wait) == F.count(F.lit(1)), F.sum(wait))
+    kept_wait = F.when(keep, wait)
+    return F.when(F.count(kept_wait) == F.count(F.when(keep, F.lit(1))), F.sum(kept_wait))
 
 
 def _unpack(struct_col: str, names: list[str]) -> list[Column]:
@@ -134,15 +147,25 @@ def collapse_v2(clean: DataFrame) -> DataFrame:
     keep = F.when(F.col("_out"), F.col("_rn") == 1).otherwise(~is_disconnect_or_unknown())
     kept = df.filter(keep)
 
-    first_cols = ["pipe_call_type", "pipe_ctr_orig", "dup_dropped", "dup_set", "_out", "_label", "_exit", LEG]
     calls = kept.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_legs"),
-        F.min_by(F.struct(*first_cols), F.col("_rn")).alias("_first"),
+        F.min_by(F.struct(*_V2_FIRST), F.col("_rn")).alias("_first"),
+        F.max_by(F.col("_exit"), F.col("_rn")).alias("_exit"),
         F.max_by(F.col(LEG), F.col("_rn")).alias("_final"),
         _ordered_list("queue_name").alias("_hops"),
         _ordered_list("queue_duration").alias("_durations"),
         _total_wait().alias("_total"),
     )
+    return _v2_calls(calls)
+
+
+# Columns of a call's first kept leg carried into the call row.
+_V2_FIRST = ["pipe_call_type", "pipe_ctr_orig", "dup_dropped", "dup_set", "_out", "_label", LEG]
+
+
+def _v2_calls(calls: DataFrame) -> DataFrame:
+    """Call rows of the second rule set from per-call ``_legs``, ``_first``, ``_exit``,
+    ``_final``, ``_hops``, ``_durations`` and ``_total``."""
     out = F.col("_first._out")
     return calls.select(
         F.col(CALL).alias(SET_ID),
@@ -152,7 +175,7 @@ def collapse_v2(clean: DataFrame) -> DataFrame:
         F.col("_first.dup_dropped").alias("pipe_ctr_junk"),
         F.when(F.col("_legs") == 1, "only").otherwise("multiple").alias("pipe_ctr_type"),
         F.col("_first._label").alias("pipe_inout_first"),
-        F.col("_first._exit").alias("pipe_inout_final"),
+        F.col("_exit").alias("pipe_inout_final"),
         F.col("_first.dup_set").alias("dup_set"),
         *_unpack(f"_first.{LEG}", V2_FIRST_LEG_COLUMNS),
         *_unpack("_final", V2_FINAL_LEG_COLUMNS),
@@ -162,9 +185,77 @@ def collapse_v2(clean: DataFrame) -> DataFrame:
     )
 
 
-def build_calls_v2(legs: DataFrame) -> DataFrame:
-    """Legs to calls under the second rule set."""
-    return collapse_v2(type_and_deduplicate_v2(legs))
+def build_calls_v2(legs: DataFrame, route: str = "auto", hot_rows: int = HOT_SET_ROWS) -> DataFrame:
+    """Legs to calls under the second rule set.
+
+    Sets of more than ``hot_rows`` legs are built by :func:`build_calls_v2_ranked`
+    so that no task holds a whole set; ``route`` can force one path for all sets
+    (``"windows"`` or ``"ranked"``).  Both paths give the same calls.
+    """
+    ordinary, hot = split_by_heat(legs, route, hot_rows)
+    built = []
+    if ordinary is not None:
+        built.append(collapse_v2(type_and_deduplicate_v2(ordinary)))
+    if hot is not None:
+        built.append(build_calls_v2_ranked(hot))
+    return built[0] if len(built) == 1 else built[0].unionByName(built[1])
+
+
+def build_calls_v2_ranked(legs: DataFrame) -> DataFrame:
+    """The second rule set without set-wide windows, for sets too large for one task.
+
+    Legs are numbered by a global sort (:func:`rank_legs`).  The set's type is
+    its leg 1's method, a duplicate is found by joining each leg to the leg
+    numbered one lower, and a call's first, final and exit legs are the
+    smallest and largest leg numbers among its legs, taken by aggregates that
+    combine map-side.  Set-level facts are one row per set, broadcast after a
+    size check.
+    """
+    ranked = rank_legs(with_set_id(pack_legs(legs)), tie=_t())
+    types = per_set(ranked.filter(F.col("_rn") == 1)
+                    .select(SET_ID, F.col("initiationmethod").alias("pipe_call_type")))
+    df = (ranked.join(types, SET_ID).filter(F.col("pipe_call_type").isin(INBOUND, OUTBOUND))
+          .withColumns({"pipe_ctr_orig": F.col("_n").cast("bigint"), "dup_check": fingerprint()}))
+    previous = df.select(SET_ID, (F.col("_rn") + 1).alias("_rn"), F.col("dup_check").alias("_prev"))
+    df = (df.join(previous, [SET_ID, "_rn"], "left")
+          .withColumn("_dup", F.coalesce(F.col("dup_check") == F.col("_prev"), F.lit(False))))
+    dropped = per_set(df.groupBy(SET_ID).agg(F.sum(F.col("_dup").cast("bigint")).alias("dup_dropped")))
+    df = (df.join(dropped, SET_ID).withColumn("dup_set", F.col("dup_dropped") > 0)
+          .filter(~F.col("_dup")))
+
+    is_out = F.col("pipe_call_type") == OUTBOUND
+    promoted = ~is_out & F.coalesce(F.col("initiationmethod") == TRANSFER, F.lit(False))
+    df = df.withColumns({
+        CALL: F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)),
+        "pipe_call_type": F.when(promoted, F.lit(TRANSFER)).otherwise(F.col("pipe_call_type")),
+        "_out": is_out,
+        "_label": leg_label(),
+    })
+    # Outbound calls keep their first leg; inbound calls keep every leg but
+    # DISCONNECT (and method-less) legs.
+    df = df.withColumn("_keep", ~F.col("_out") & ~is_disconnect_or_unknown())
+    kept_rn = F.when(F.col("_keep"), F.col("_rn"))
+    calls = df.groupBy(SET_ID, CALL).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.col("_label"), F.col("_rn")).alias("_last_label"),
+        F.min_by(F.struct(*_V2_FIRST), F.col("_rn")).alias("_first_leg"),
+        F.count(kept_rn).alias("_kept"),
+        F.min_by(F.struct(*_V2_FIRST), kept_rn).alias("_first_kept"),
+        F.max_by(F.col(LEG), kept_rn).alias("_final_kept"),
+        _ordered_list("queue_name", keep="_keep").alias("_hops"),
+        _ordered_list("queue_duration", keep="_keep").alias("_durations"),
+        _total_wait(keep=F.col("_keep")).alias("_total"),
+    )
+    out = F.col("_first_leg._out")
+    calls = calls.filter(out | (F.col("_kept") > 0)).select(
+        SET_ID, CALL,
+        F.when(out, F.lit(1)).otherwise(F.col("_kept")).alias("_legs"),
+        F.when(out, F.col("_first_leg")).otherwise(F.col("_first_kept")).alias("_first"),
+        F.when(F.col("_n") > 1, F.col("_last_label")).alias("_exit"),
+        F.when(out, F.col(f"_first_leg.{LEG}")).otherwise(F.col("_final_kept")).alias("_final"),
+        "_hops", "_durations", "_total",
+    )
+    return _v2_calls(calls)
 
 
 def promote_transfers(legs: DataFrame) -> DataFrame:
