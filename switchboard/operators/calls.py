@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.numbers import whole_number
 from switchboard.functions.text import leg_label
-from switchboard.operators.hot_sets import HOT_SET_ROWS, per_set, rank_legs, split_by_heat
+from switchboard.operators.hot_sets import HOT_SET_ROWS, per_set, rank_legs, split_by_heat, union_parts
 from switchboard.operators.legs import (
     any_method_type,
     drop_adjacent_duplicates,
@@ -42,10 +42,12 @@ from switchboard.operators.legs import (
     RULE_COLUMNS,
     is_disconnect_or_unknown,
     leg_key,
+    leg_order,
     ordered_window,
     whole_set,
     pack_legs,
     position,
+    set_id,
     set_window,
     with_set_id,
 )
@@ -192,13 +194,9 @@ def build_calls_v2(legs: DataFrame, route: str = "auto", hot_rows: int = HOT_SET
     so that no task holds a whole set; ``route`` can force one path for all sets
     (``"windows"`` or ``"ranked"``).  Both paths give the same calls.
     """
-    ordinary, hot = split_by_heat(legs, route, hot_rows)
-    built = []
-    if ordinary is not None:
-        built.append(collapse_v2(type_and_deduplicate_v2(ordinary)))
-    if hot is not None:
-        built.append(build_calls_v2_ranked(hot))
-    return built[0] if len(built) == 1 else built[0].unionByName(built[1])
+    ordinary, hot = split_by_heat(legs, set_id(), route, hot_rows)
+    return union_parts(None if ordinary is None else collapse_v2(type_and_deduplicate_v2(ordinary)),
+                       None if hot is None else build_calls_v2_ranked(hot))
 
 
 def build_calls_v2_ranked(legs: DataFrame) -> DataFrame:
@@ -211,7 +209,7 @@ def build_calls_v2_ranked(legs: DataFrame) -> DataFrame:
     combine map-side.  Set-level facts are one row per set, broadcast after a
     size check.
     """
-    ranked = rank_legs(with_set_id(pack_legs(legs)), tie=_t())
+    ranked = rank_legs(with_set_id(pack_legs(legs)), [SET_ID], leg_order(_t()))
     types = per_set(ranked.filter(F.col("_rn") == 1)
                     .select(SET_ID, F.col("initiationmethod").alias("pipe_call_type")))
     df = (ranked.join(types, SET_ID).filter(F.col("pipe_call_type").isin(INBOUND, OUTBOUND))

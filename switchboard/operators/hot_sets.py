@@ -32,9 +32,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchboard.operators.legs import leg_order, set_id
 from switchboard.operators.lookups import broadcast_checked
-from switchboard.schema import SET_ID
 from switchboard.session import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -53,74 +51,84 @@ MIN_SUPPORT = 1e-4
 ROUTES = ("auto", "windows", "ranked")
 
 
-def find_hot_sets(legs: DataFrame, min_rows: int = HOT_SET_ROWS) -> list[str]:
-    """Set ids holding more than ``min_rows`` legs.
+def find_hot_sets(legs: DataFrame, key: Column, min_rows: int = HOT_SET_ROWS) -> list:
+    """Values of ``key`` (a set id) held by more than ``min_rows`` legs.
 
     A table with no more than ``min_rows`` legs cannot hold such a set, so
     only its row count is taken.  Otherwise a frequent-items pass with
     support ``min_rows / legs`` (at least :data:`MIN_SUPPORT`) names at most
     ``1 / support`` candidates, which are then counted exactly.
     """
-    ids = legs.select(set_id().alias(SET_ID))
+    ids = legs.select(key.alias("_key"))
     total = ids.count()
     if total <= min_rows:
         return []
     support = min(1.0, max(MIN_SUPPORT, min_rows / total))
-    found = ids.stat.freqItems([SET_ID], support).first()
+    found = ids.stat.freqItems(["_key"], support).first()
     candidates = [c for c in (found[0] if found else []) if c is not None]
     if not candidates:
         return []
-    counted = (ids.filter(F.col(SET_ID).isin(candidates)).groupBy(SET_ID)
+    counted = (ids.filter(F.col("_key").isin(candidates)).groupBy("_key")
                .agg(F.count(F.lit(1)).alias("legs")).filter(F.col("legs") > min_rows))
-    hot = [r[SET_ID] for r in counted.collect()]
+    hot = [r["_key"] for r in counted.collect()]
     if hot:
         log.warning("%d call sets hold more than %d legs each; they are ranked by a global sort",
                     len(hot), min_rows)
     return sorted(hot)
 
 
-def split_by_heat(legs: DataFrame, route: str = "auto",
+def split_by_heat(legs: DataFrame, key: Column, route: str = "auto",
                   min_rows: int = HOT_SET_ROWS) -> tuple[DataFrame | None, DataFrame | None]:
-    """``(ordinary legs, hot legs)``; either side is ``None`` when it holds no set."""
+    """``(ordinary legs, hot legs)`` by the set id ``key``; a side is ``None`` when it holds no set."""
     if route not in ROUTES:
         raise ValueError(f"route must be one of {ROUTES}, not {route!r}")
     if route == "windows":
         return legs, None
     if route == "ranked":
         return None, legs
-    hot = find_hot_sets(legs, min_rows)
+    hot = find_hot_sets(legs, key, min_rows)
     if not hot:
         return legs, None
-    is_hot = set_id().isin(hot)
+    is_hot = key.isin(hot)
     return legs.filter(~is_hot), legs.filter(is_hot)
 
 
-def rank_legs(legs: DataFrame, tie: Column | None = None, partitions: int | None = None) -> DataFrame:
-    """Add ``_rn`` (leg number in leg order) and ``_n`` (legs in the set) without a set-wide task.
+def union_parts(*parts: DataFrame | None) -> DataFrame:
+    """The union (by column name) of the parts that are not ``None``."""
+    present = [p for p in parts if p is not None]
+    out = present[0]
+    for p in present[1:]:
+        out = out.unionByName(p)
+    return out
 
-    ``legs`` must carry ``pipe_ctr_setid``.  The sorted, task-numbered legs
+
+def rank_legs(legs: DataFrame, keys: list[str], order: list[Column],
+              partitions: int | None = None) -> DataFrame:
+    """Add ``_rn`` (row number by ``order`` within ``keys``) and ``_n`` (rows in the group).
+
+    Equal to ``row_number`` and ``count`` over a window partitioned by
+    ``keys``, but no task holds a whole group.  The sorted, task-numbered rows
     are staged in the shared checkpoint folder, so the per-task counts and the
-    legs they are added to come from the same materialised rows.
+    rows they are added to come from the same materialised rows.
     """
     spark = legs.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(SET_ID).asc(), *leg_order(tie)]
-    numbered = (legs.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    sort = [*(F.col(k).asc() for k in keys), *order]
+    numbered = (legs.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
                 .withColumns({"_task": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}))
     staged = cut_lineage(numbered)
-    blocks = staged.groupBy("_task", SET_ID).agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_start"))
-    per_set = Window.partitionBy(SET_ID)
+    blocks = staged.groupBy("_task", *keys).agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_start"))
+    group = Window.partitionBy(*keys)
     blocks = blocks.withColumns({
-        "_before": F.coalesce(F.sum("_rows").over(per_set.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)),
+        "_before": F.coalesce(F.sum("_rows").over(group.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0)),
-        "_n": F.sum("_rows").over(per_set),
+        "_n": F.sum("_rows").over(group),
     })
-    # One row per (task, set): sets are contiguous in the sorted order, so at
-    # most tasks + sets - 1 rows, whatever the number of legs.
-    blocks = broadcast_checked(blocks.select("_task", SET_ID, "_before", "_start", "_n"))
-    return (staged.join(blocks, ["_task", SET_ID])
-            .withColumn("_rn", F.col("_before") + (F.col("_pos") - F.col("_start")) + 1)
-            .drop("_task", "_pos", "_before", "_start"))
+    # One row per (task, group): groups are contiguous in the sorted order, so
+    # at most tasks + groups - 1 rows, whatever the number of legs.
+    blocks = broadcast_checked(blocks.select("_task", *keys, "_before", "_start", "_n"))
+    return (staged.join(blocks, ["_task", *keys])
+            .select(*legs.columns, (F.col("_before") + (F.col("_pos") - F.col("_start")) + 1).alias("_rn"), "_n"))
 
 
 def per_set(facts: DataFrame) -> DataFrame:

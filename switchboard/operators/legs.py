@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from switchboard.functions.text import paste
+from switchboard.operators.hot_sets import HOT_SET_ROWS, rank_legs, split_by_heat, union_parts
 from switchboard.schema import INBOUND, LEG_COLUMNS, OUTBOUND, OTHER, SET_ID
 
 START = "initiationtimestamp"
@@ -93,12 +94,23 @@ def position(n: Column, rn: Column) -> Column:
 
 def number_legs(legs: DataFrame, *keys: str, orig: str | None = "pipe_ctr_orig",
                 legid: str | None = "pipe_ctr_legid", kind: str | None = "pipe_ctr_type",
-                tie: Column | None = None) -> DataFrame:
-    """Add set size, 1-based leg number and position within the set."""
+                tie: Column | None = None, route: str = "auto", hot_rows: int = HOT_SET_ROWS) -> DataFrame:
+    """Add set size, 1-based leg number and position within the set.
+
+    Sets of more than ``hot_rows`` legs are numbered by a global sort
+    (:func:`~switchboard.operators.hot_sets.rank_legs`) instead of a window, so
+    no task holds a whole set; ``route`` can force one way for all sets.
+    """
     keys = keys or (SET_ID,)
-    n = F.count(F.lit(1)).over(whole_set(*keys, tie=tie))
-    rn = F.row_number().over(ordered_window(*keys, tie=tie))
-    out = legs.withColumns({"_n": n, "_rn": rn})
+    if len(keys) > 1 and route == "auto":
+        route = "windows"
+    ordinary, hot = split_by_heat(legs, F.col(keys[0]), route, hot_rows)
+    windowed = None
+    if ordinary is not None:
+        windowed = ordinary.withColumns({"_n": F.count(F.lit(1)).over(whole_set(*keys, tie=tie)),
+                                         "_rn": F.row_number().over(ordered_window(*keys, tie=tie))})
+    ranked = None if hot is None else rank_legs(hot, list(keys), leg_order(tie))
+    out = union_parts(windowed, ranked)
     cols = {}
     if orig:
         cols[orig] = F.col("_n").cast("bigint")

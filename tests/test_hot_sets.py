@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from switchboard.operators import calls as C
 from switchboard.operators.hot_sets import find_hot_sets, rank_legs
-from switchboard.operators.legs import leg_order, with_set_id
+from switchboard.operators.legs import leg_order, number_legs, set_id, with_set_id
 from switchboard.schema import LEG_COLUMNS, SET_ID
 from switchboard.sources.tables import Tables
 from tests.scenarios import scenario_rows
@@ -61,13 +61,13 @@ def _bag(df):
 
 
 def test_only_the_large_set_is_hot(mixed_legs):
-    assert find_hot_sets(mixed_legs, min_rows=500) == ["hot-00000"]
-    assert find_hot_sets(mixed_legs, min_rows=HOT_LEGS) == []
+    assert find_hot_sets(mixed_legs, set_id(), min_rows=500) == ["hot-00000"]
+    assert find_hot_sets(mixed_legs, set_id(), min_rows=HOT_LEGS) == []
 
 
 def test_ranks_equal_the_window_row_number_across_tasks(mixed_legs):
     legs = with_set_id(mixed_legs)
-    ranked = rank_legs(legs, partitions=8).select("contactid", "_rn", "_n")
+    ranked = rank_legs(legs, [SET_ID], leg_order(), partitions=8).select("contactid", "_rn", "_n")
     w = Window.partitionBy(SET_ID).orderBy(*leg_order())
     expected = legs.select("contactid", F.row_number().over(w).alias("_rn"),
                            F.count(F.lit(1)).over(Window.partitionBy(SET_ID)).alias("_n"))
@@ -82,6 +82,13 @@ def test_hot_set_routing_gives_the_window_calls(mixed_legs):
     assert routed.filter(F.col("pipe_ctr_setid_orig") == "hot-00000").count() > 1
 
 
+def test_leg_numbers_of_a_hot_set_equal_the_window_numbers(mixed_legs):
+    legs = with_set_id(mixed_legs)
+    routed = number_legs(legs, hot_rows=500)
+    assert routed.columns == number_legs(legs, route="windows").columns
+    assert _bag(routed) == _bag(number_legs(legs, route="windows"))
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_ranked_route_matches_windows_on_tables(spark, data_root, folder):
     legs = Tables(spark, os.path.join(data_root, folder)).legs()
