@@ -318,6 +318,11 @@ def split_v1(legs: DataFrame, tie: Column | None = None) -> DataFrame:
     rn = F.row_number().over(ordered_window(tie=tie))
     df = df.withColumns({"pipe_ctr_orig": n.cast("bigint"), "pipe_ctr_legid": rn.cast("bigint"),
                          "_leg1": first_leg_method(tie=tie)})
+    return _type_v1(df)
+
+
+def _type_v1(df: DataFrame) -> DataFrame:
+    """Position, split, type and entry label from ``pipe_ctr_orig``, ``pipe_ctr_legid`` and ``_leg1``."""
     single = F.col("pipe_ctr_orig") == 1
     return df.withColumns({
         "pipe_ctr_type": position(F.col("pipe_ctr_orig"), F.col("pipe_ctr_legid")),
@@ -337,14 +342,8 @@ def mark_junk_v1(split: DataFrame, tie: Column | None = None) -> DataFrame:
     leg's fingerprint, else a later OUTBOUND leg, is junk.  Adds ``_junk``
     (the leg's reason or ''), ``pipe_ctr_junk`` and ``pipe_ctr_junk_reason``.
     """
-    single = F.col("pipe_ctr_orig") == 1
     prev = F.lag(fingerprint()).over(ordered_window(tie=tie))
-    reason = (F.when(single, F.when(F.col("initiationmethod") == DISCONNECT, V1_JUNK_SINGLE_DISCONNECT).otherwise(""))
-              .when(F.coalesce(fingerprint() == prev, F.lit(False)), V1_JUNK_DUPLICATE)
-              .when((F.col("pipe_ctr_legid") > 1) & F.coalesce(F.col("initiationmethod") == OUTBOUND, F.lit(False)),
-                    V1_JUNK_OUTBOUND)
-              .otherwise(""))
-    df = split.withColumn("_junk", reason)
+    df = split.withColumn("_junk", _junk_reason_v1(prev))
     w = set_window()
     return df.withColumns({
         "pipe_ctr_junk": F.sum((F.col("_junk") != "").cast("bigint")).over(w),
@@ -352,6 +351,16 @@ def mark_junk_v1(split: DataFrame, tie: Column | None = None) -> DataFrame:
     })
 
 
+def _junk_reason_v1(prev: Column) -> Column:
+    """A leg's junk reason under the first rule set, given the previous leg's fingerprint."""
+    single = F.col("pipe_ctr_orig") == 1
+    return (F.when(single, F.when(F.col("initiationmethod") == DISCONNECT, V1_JUNK_SINGLE_DISCONNECT).otherwise(""))
+            .when(F.coalesce(fingerprint() == prev, F.lit(False)), V1_JUNK_DUPLICATE)
+            .when((F.col("pipe_ctr_legid") > 1) & F.coalesce(F.col("initiationmethod") == OUTBOUND, F.lit(False)),
+                  V1_JUNK_OUTBOUND)
+            .otherwise(""))
+
+
 def remove_junk_v1(legs: DataFrame) -> DataFrame:
     """Kept legs of the first rule set with their set's junk count and reason."""
     df = mark_junk_v1(split_v1(legs)).filter(F.col("_junk") == "")
@@ -359,20 +368,42 @@ def remove_junk_v1(legs: DataFrame) -> DataFrame:
     return df.withColumn("split", F.when(n_kept == 1, "single").otherwise("multiple")).drop("_junk")
 
 
-def build_calls_v1(legs: DataFrame, semantics: str = "reference") -> DataFrame:
+def build_calls_v1(legs: DataFrame, semantics: str = "reference", route: str = "auto",
+                   hot_rows: int = HOT_SET_ROWS) -> DataFrame:
     """Legs to calls under the first rule set, with junk counts and reasons.
 
     ``semantics='corrected'`` fills the queue path of an inbound call left
-    with one leg from that leg, instead of leaving it null.
+    with one leg from that leg, instead of leaving it null.  Sets of more than
+    ``hot_rows`` legs are built by :func:`build_calls_v1_ranked`; ``route``
+    can force one path for all sets.  Both paths give the same calls.
+    """
+    ordinary, hot = split_by_heat(legs, set_id(), route, hot_rows)
+    return union_parts(None if ordinary is None else _build_calls_v1_windows(ordinary, semantics),
+                       None if hot is None else build_calls_v1_ranked(hot, semantics))
+
+
+def _kind_v1(df: DataFrame) -> DataFrame:
+    """Call id ``_call`` and collapse kind ``_kind`` of kept legs, from ``_n_kept`` per set.
+
+    A set left with one leg, or an inbound TRANSFER leg in a larger set (a
+    call of its own), is ``single``; other legs of outbound sets are ``out``
+    and the rest ``in``.
     """
-    df = mark_junk_v1(split_v1(pack_legs(legs), tie=_t()), tie=_t()).filter(F.col("_junk") == "").drop("_junk")
-    n_kept = F.count(F.lit(1)).over(set_window())
-    df = df.withColumn("_n_kept", n_kept)
     promoted = ((F.col("_n_kept") > 1) & (F.col("pipe_call_type") == INBOUND)
                 & F.coalesce(F.col("initiationmethod") == TRANSFER, F.lit(False)))
     kind = (F.when(F.col("_n_kept") == 1, "single").when(promoted, "single")
             .when(F.col("pipe_call_type") == OUTBOUND, "out").otherwise("in"))
-    df = df.withColumns({CALL: F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)), "_kind": kind})
+    return df.withColumns({CALL: F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)), "_kind": kind})
+
+
+# Columns of a call's first kept leg carried into the call row.
+_V1_FIRST = ["pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", "pipe_ctr_junk_reason", "pipe_ctr_legid",
+             "pipe_inout_first", "_kind", LEG]
+
+
+def _build_calls_v1_windows(legs: DataFrame, semantics: str) -> DataFrame:
+    df = mark_junk_v1(split_v1(pack_legs(legs), tie=_t()), tie=_t()).filter(F.col("_junk") == "").drop("_junk")
+    df = _kind_v1(df.withColumn("_n_kept", F.count(F.lit(1)).over(set_window())))
     keys = (SET_ID, CALL)
     n = F.count(F.lit(1)).over(whole_set(*keys, tie=_t()))
     rn = F.row_number().over(ordered_window(*keys, tie=_t()))
@@ -383,17 +414,73 @@ def build_calls_v1(legs: DataFrame, semantics: str = "reference") -> DataFrame:
             .when(F.col("_kind") == "out", F.col("_rn") == 1)
             .otherwise(~is_disconnect_or_unknown()))
     kept = df.filter(keep)
-
-    pipe_first = ["pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", "pipe_ctr_junk_reason", "pipe_ctr_legid",
-                  "pipe_inout_first", "_exit", "_kind", LEG]
     calls = kept.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_legs"),
-        F.min_by(F.struct(*pipe_first), F.col("_rn")).alias("_first"),
+        F.min_by(F.struct(*_V1_FIRST), F.col("_rn")).alias("_first"),
+        F.max_by(F.col("_exit"), F.col("_rn")).alias("_exit"),
         F.max_by(F.col(LEG), F.col("_rn")).alias("_final"),
         _ordered_list("queue_name").alias("_hops"),
         _ordered_list("queue_duration").alias("_durations"),
         _total_wait().alias("_total"),
     )
+    return _v1_calls(calls, semantics)
+
+
+def build_calls_v1_ranked(legs: DataFrame, semantics: str = "reference") -> DataFrame:
+    """The first rule set without set-wide windows, for sets too large for one task.
+
+    Legs are numbered by a global sort (:func:`rank_legs`); leg 1's method,
+    the junk count and the last leg's junk reason are one row per set,
+    broadcast after a size check; a duplicate is found by joining each leg to
+    the leg numbered one lower.  Leg numbers within a call keep the set's leg
+    order, so a call's first, final and exit legs are its smallest and largest
+    leg numbers, taken by aggregates that combine map-side.
+    """
+    ranked = rank_legs(with_set_id(pack_legs(legs)), [SET_ID], leg_order(_t()))
+    leg1 = per_set(ranked.filter(F.col("_rn") == 1).select(SET_ID, F.col("initiationmethod").alias("_leg1")))
+    df = _type_v1(ranked.join(leg1, SET_ID).withColumns({
+        "pipe_ctr_orig": F.col("_n").cast("bigint"), "pipe_ctr_legid": F.col("_rn").cast("bigint"),
+        "_fp": fingerprint()}))
+    previous = df.select(SET_ID, (F.col("_rn") + 1).alias("_rn"), F.col("_fp").alias("_prev"))
+    df = df.join(previous, [SET_ID, "_rn"], "left").withColumn("_junk", _junk_reason_v1(F.col("_prev")))
+    junk = per_set(df.groupBy(SET_ID).agg(
+        F.sum((F.col("_junk") != "").cast("bigint")).alias("pipe_ctr_junk"),
+        F.max_by(F.col("_junk"), F.col("_rn")).alias("pipe_ctr_junk_reason")))
+    df = (df.join(junk, SET_ID).filter(F.col("_junk") == "")
+          .withColumn("_n_kept", F.col("pipe_ctr_orig") - F.col("pipe_ctr_junk")))
+    df = _kind_v1(df).withColumn("_label", F.col("pipe_inout_first"))
+    # Single calls keep their one leg; inbound calls keep every leg but
+    # DISCONNECT (and method-less) legs; outbound calls keep their first leg.
+    df = df.withColumn("_keep", (F.col("_kind") == "single")
+                       | ((F.col("_kind") == "in") & ~is_disconnect_or_unknown()))
+    kept_rn = F.when(F.col("_keep"), F.col("_rn"))
+    calls = df.groupBy(SET_ID, CALL).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.col("_label"), F.col("_rn")).alias("_last_label"),
+        F.min_by(F.struct(*_V1_FIRST), F.col("_rn")).alias("_first_leg"),
+        F.count(kept_rn).alias("_kept"),
+        F.min_by(F.struct(*_V1_FIRST), kept_rn).alias("_first_kept"),
+        F.max_by(F.col(LEG), kept_rn).alias("_final_kept"),
+        _ordered_list("queue_name", keep="_keep").alias("_hops"),
+        _ordered_list("queue_duration", keep="_keep").alias("_durations"),
+        _total_wait(keep=F.col("_keep")).alias("_total"),
+    )
+    out = F.col("_first_leg._kind") == "out"
+    single = F.col("_first_leg._kind") == "single"
+    calls = calls.filter(out | (F.col("_kept") > 0)).select(
+        SET_ID, CALL,
+        F.when(out, F.lit(1)).otherwise(F.col("_kept")).alias("_legs"),
+        F.when(out, F.col("_first_leg")).otherwise(F.col("_first_kept")).alias("_first"),
+        F.when(single, F.lit("")).when(F.col("_n") > 1, F.col("_last_label")).alias("_exit"),
+        F.when(out, F.col(f"_first_leg.{LEG}")).otherwise(F.col("_final_kept")).alias("_final"),
+        "_hops", "_durations", "_total",
+    )
+    return _v1_calls(calls, semantics)
+
+
+def _v1_calls(calls: DataFrame, semantics: str) -> DataFrame:
+    """Call rows of the first rule set from per-call ``_legs``, ``_first``, ``_exit``,
+    ``_final``, ``_hops``, ``_durations`` and ``_total``."""
     kind_col = F.col("_first._kind")
     one_leg = F.col("_legs") == 1
     from_leg = (kind_col != "in") | F.lit(semantics == "corrected")
@@ -410,7 +497,7 @@ def build_calls_v1(legs: DataFrame, semantics: str = "reference") -> DataFrame:
         F.col("_first.pipe_ctr_legid").alias("pipe_ctr_legid"),
         F.when(one_leg, "only").otherwise("multiple").alias("pipe_ctr_type"),
         F.col("_first.pipe_inout_first").alias("pipe_inout_first"),
-        F.col("_first._exit").alias("pipe_inout_final"),
+        F.col("_exit").alias("pipe_inout_final"),
         *_unpack(f"_first.{LEG}", V1_FIRST_LEG_COLUMNS),
         *_unpack("_final", V1_FINAL_LEG_COLUMNS),
         hops.alias("pipe_queue_hops"),

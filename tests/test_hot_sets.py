@@ -74,9 +74,18 @@ def test_ranks_equal_the_window_row_number_across_tasks(mixed_legs):
     assert _bag(ranked) == _bag(expected)
 
 
-def test_hot_set_routing_gives_the_window_calls(mixed_legs):
-    routed = C.build_calls_v2(mixed_legs, hot_rows=500)
-    windows = C.build_calls_v2(mixed_legs, route="windows")
+BUILDERS = {
+    "v2": C.build_calls_v2,
+    "v1": C.build_calls_v1,
+    "v1 corrected": lambda legs, **kw: C.build_calls_v1(legs, semantics="corrected", **kw),
+}
+
+
+@pytest.mark.parametrize("rule_set", sorted(BUILDERS))
+def test_hot_set_routing_gives_the_window_calls(mixed_legs, rule_set):
+    build = BUILDERS[rule_set]
+    routed = build(mixed_legs, hot_rows=500)
+    windows = build(mixed_legs, route="windows")
     assert routed.columns == windows.columns
     assert _bag(routed) == _bag(windows)
     assert routed.filter(F.col("pipe_ctr_setid_orig") == "hot-00000").count() > 1
@@ -89,10 +98,12 @@ def test_leg_numbers_of_a_hot_set_equal_the_window_numbers(mixed_legs):
     assert _bag(routed) == _bag(number_legs(legs, route="windows"))
 
 
+@pytest.mark.parametrize("rule_set", sorted(BUILDERS))
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_ranked_route_matches_windows_on_tables(spark, data_root, folder):
+def test_ranked_route_matches_windows_on_tables(spark, data_root, folder, rule_set):
+    build = BUILDERS[rule_set]
     legs = Tables(spark, os.path.join(data_root, folder)).legs()
-    assert _bag(C.build_calls_v2(legs, route="ranked")) == _bag(C.build_calls_v2(legs, route="windows"))
+    assert _bag(build(legs, route="ranked")) == _bag(build(legs, route="windows"))
 
 
 def test_unknown_route_is_refused(mixed_legs):
