@@ -524,7 +524,8 @@ V0_JUNK_TRANSFER_DISCONNECT = "INBOUND TRANSFER TO CONTACT_FLOW_DISCONNECT"
 V0_TRANSFER_END_REASONS = ("CONTACT_FLOW_DISCONNECT", "CUSTOMER_DISCONNECT")
 
 
-def mark_junk_v0(legs: DataFrame, packed: bool = False) -> DataFrame:
+def mark_junk_v0(legs: DataFrame, packed: bool = False, route: str = "auto",
+                 hot_rows: int = HOT_SET_ROWS) -> DataFrame:
     """Every leg with its set, type and quarantine reason (null when clean).
 
     Rule 1 quarantines DISCONNECT legs.  In sets that still hold two or more
@@ -533,43 +534,81 @@ def mark_junk_v0(legs: DataFrame, packed: bool = False) -> DataFrame:
     with no agent and no queue in an INBOUND set, a TRANSFER with no agent in
     an OUTBOUND set, and a TRANSFER in an OUTBOUND set ended by the flow or
     the customer.  With ``packed`` the legs are carried as
-    :func:`~switchboard.operators.legs.pack_legs` rows.
+    :func:`~switchboard.operators.legs.pack_legs` rows.  ``_rn`` numbers the
+    legs in leg order among the set's DISCONNECT legs and, apart, among the
+    rest.  Sets of more than ``hot_rows`` legs are numbered by a global sort
+    instead of a window; ``route`` can force one way for all sets.
     """
     tie = _t() if packed else None
     source = pack_legs(legs) if packed else legs
-    df = with_set_id(source).withColumn("pipe_ctr_orig", F.count(F.lit(1)).over(set_window()).cast("bigint"))
-    df = df.withColumn("_rule1", F.coalesce(F.col("initiationmethod") == DISCONNECT, F.lit(False)))
-    # DISCONNECT legs and the remaining legs are ranked in separate groups of the
-    # same set, so the later rules only ever see the remaining legs.
-    rest_keys = (SET_ID, "_rule1")
+    df = with_set_id(source).withColumn("_rule1", F.coalesce(F.col("initiationmethod") == DISCONNECT, F.lit(False)))
+    carried = [*RULE_COLUMNS, LEG, TIE] if packed else LEG_COLUMNS
+    ordinary, hot = split_by_heat(df, F.col(SET_ID), route, hot_rows)
+    return union_parts(None if ordinary is None else _mark_v0_windows(ordinary, tie, carried),
+                       None if hot is None else _mark_v0_ranked(hot, tie, carried))
+
+
+# DISCONNECT legs and the remaining legs are ranked in separate groups of the
+# same set, so the later rules only ever see the remaining legs.
+_V0_GROUP = (SET_ID, "_rule1")
+
+
+def _mark_v0_windows(df: DataFrame, tie: Column | None, carried: list[str]) -> DataFrame:
+    df = df.withColumn("pipe_ctr_orig", F.count(F.lit(1)).over(set_window()).cast("bigint"))
     df = df.withColumns({
-        "_junk1": F.sum(F.col("_rule1").cast("bigint")).over(set_window()),
-        "_legs": F.count(F.lit(1)).over(set_window(*rest_keys)),
-        "_rn": F.row_number().over(ordered_window(*rest_keys, tie=tie)),
-        "_type": any_method_type(*rest_keys),
-        "_prev": F.lag(fingerprint()).over(ordered_window(*rest_keys, tie=tie)),
+        "_legs": F.count(F.lit(1)).over(set_window(*_V0_GROUP)),
+        "_rn": F.row_number().over(ordered_window(*_V0_GROUP, tie=tie)),
+        "_type": any_method_type(*_V0_GROUP),
+        "_prev": F.lag(fingerprint()).over(ordered_window(*_V0_GROUP, tie=tie)),
     })
+    df = df.withColumns({"reason": _junk_reason_v0(), "pipe_call_type": F.when(~F.col("_rule1"), F.col("_type"))})
+    df = df.withColumn("pipe_ctr_junk", F.sum(F.col("reason").isNotNull().cast("bigint")).over(set_window()))
+    return df.select(SET_ID, "pipe_ctr_orig", "pipe_ctr_junk", "pipe_call_type", "reason", "_rn", *carried)
+
+
+def _mark_v0_ranked(df: DataFrame, tie: Column | None, carried: list[str]) -> DataFrame:
+    """:func:`mark_junk_v0` for sets too large for one task: no set-wide window.
+
+    Legs are numbered by a global sort within (set, DISCONNECT or not); a
+    group's size and type and the set's size are one row per group, and the
+    previous remaining leg is found by joining on the leg number.
+    """
+    ranked = rank_legs(df, list(_V0_GROUP), leg_order(tie))
+    method = F.col("initiationmethod")
+    groups = ranked.groupBy(*_V0_GROUP).agg(
+        F.max((method == INBOUND).cast("int")).alias("_any_in"),
+        F.max((method == OUTBOUND).cast("int")).alias("_any_out"),
+        F.count(F.lit(1)).alias("_group_legs"))
+    groups = per_set(groups.select(
+        *_V0_GROUP,
+        F.sum("_group_legs").over(set_window()).cast("bigint").alias("pipe_ctr_orig"),
+        F.when(F.col("_any_in") == 1, INBOUND).when(F.col("_any_out") == 1, OUTBOUND).otherwise(OTHER).alias("_type")))
+    df = ranked.join(groups, list(_V0_GROUP)).withColumns({"_legs": F.col("_n"), "_fp": fingerprint()})
+    previous = df.select(*_V0_GROUP, (F.col("_rn") + 1).alias("_rn"), F.col("_fp").alias("_prev"))
+    df = df.join(previous, [*_V0_GROUP, "_rn"], "left")
+    df = df.withColumns({"reason": _junk_reason_v0(), "pipe_call_type": F.when(~F.col("_rule1"), F.col("_type"))})
+    junk = per_set(df.groupBy(SET_ID).agg(F.sum(F.col("reason").isNotNull().cast("bigint")).alias("pipe_ctr_junk")))
+    return df.join(junk, SET_ID).select(SET_ID, "pipe_ctr_orig", "pipe_ctr_junk", "pipe_call_type", "reason", "_rn",
+                                        *carried)
+
+
+def _junk_reason_v0() -> Column:
+    """A leg's quarantine reason from ``_rule1``, its group's ``_legs`` and ``_type``,
+    its ``_rn`` and the previous remaining leg's fingerprint ``_prev``."""
     multi = F.col("_legs") > 1
     method = F.col("initiationmethod")
     is_transfer = F.coalesce(method == TRANSFER, F.lit(False))
     in_set = F.col("_type") == INBOUND
     out_set = F.col("_type") == OUTBOUND
-    reason = (F.when(F.col("_rule1"), V0_JUNK_DISCONNECT)
-              .when(multi & out_set & is_transfer
-                    & F.coalesce(F.col("disconnectreason").isin(*V0_TRANSFER_END_REASONS), F.lit(False)),
-                    V0_JUNK_TRANSFER_DISCONNECT)
-              .when(multi & out_set & is_transfer & F.col("agent_username").isNull(), V0_JUNK_OUTBOUND_BLANK)
-              .when(multi & in_set & is_transfer & F.col("agent_username").isNull() & F.col("queue_name").isNull(),
-                    V0_JUNK_INBOUND_BLANK)
-              .when(multi & (F.col("_rn") > 1) & F.coalesce(method == OUTBOUND, F.lit(False)), V0_JUNK_OUTBOUND)
-              .when(multi & F.coalesce(fingerprint() == F.col("_prev"), F.lit(False)), V0_JUNK_DUPLICATE))
-    df = df.withColumns({
-        "reason": reason,
-        "pipe_call_type": F.when(~F.col("_rule1"), F.col("_type")),
-    })
-    df = df.withColumn("pipe_ctr_junk", F.sum(F.col("reason").isNotNull().cast("bigint")).over(set_window()))
-    carried = [*RULE_COLUMNS, LEG, TIE] if packed else LEG_COLUMNS
-    return df.select(SET_ID, "pipe_ctr_orig", "pipe_ctr_junk", "pipe_call_type", "reason", *carried)
+    return (F.when(F.col("_rule1"), V0_JUNK_DISCONNECT)
+            .when(multi & out_set & is_transfer
+                  & F.coalesce(F.col("disconnectreason").isin(*V0_TRANSFER_END_REASONS), F.lit(False)),
+                  V0_JUNK_TRANSFER_DISCONNECT)
+            .when(multi & out_set & is_transfer & F.col("agent_username").isNull(), V0_JUNK_OUTBOUND_BLANK)
+            .when(multi & in_set & is_transfer & F.col("agent_username").isNull() & F.col("queue_name").isNull(),
+                  V0_JUNK_INBOUND_BLANK)
+            .when(multi & (F.col("_rn") > 1) & F.coalesce(method == OUTBOUND, F.lit(False)), V0_JUNK_OUTBOUND)
+            .when(multi & F.coalesce(fingerprint() == F.col("_prev"), F.lit(False)), V0_JUNK_DUPLICATE))
 
 
 def quarantine_v0(marked: DataFrame) -> DataFrame:
@@ -577,32 +616,44 @@ def quarantine_v0(marked: DataFrame) -> DataFrame:
     return marked.filter(F.col("reason").isNotNull()).select("contactid", SET_ID, "reason")
 
 
-def build_calls_v0(legs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def build_calls_v0(legs: DataFrame, route: str = "auto",
+                   hot_rows: int = HOT_SET_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Legs to calls under the oldest rule set.
 
     Returns ``(calls, clean_legs, junk_legs)``: the calls, the legs that
     survived quarantine, and the quarantined legs with their reasons.
     """
-    return calls_from_marked_v0(mark_junk_v0(legs, packed=True))
+    return calls_from_marked_v0(mark_junk_v0(legs, packed=True, route=route, hot_rows=hot_rows),
+                                route=route, hot_rows=hot_rows)
 
 
-def calls_from_marked_v0(marked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def calls_from_marked_v0(marked: DataFrame, route: str = "auto",
+                         hot_rows: int = HOT_SET_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(calls, clean_legs, junk_legs)`` from packed legs marked by :func:`mark_junk_v0`.
 
     A job that writes all three should stage ``marked`` first, so the leg
     shuffle and the quarantine rules run once rather than once per output.
+    Clean legs are never DISCONNECT legs, so their ``_rn`` keeps the set's leg
+    order; sets with more than ``hot_rows`` clean legs are collapsed from it
+    without a set-wide window.
     """
     junk = marked.filter(F.col("reason").isNotNull())
     clean = marked.filter(F.col("reason").isNull())
-    n_clean = F.count(F.lit(1)).over(set_window())
-    df = clean.withColumn("_n_clean", n_clean)
+    ordinary, hot = split_by_heat(clean, F.col(SET_ID), route, hot_rows)
+    calls = union_parts(None if ordinary is None else _calls_v0_windows(ordinary),
+                        None if hot is None else _calls_v0_ranked(hot))
+    clean_legs = clean.select(SET_ID, "pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", *_unpack(LEG, LEG_COLUMNS))
+    junk_legs = junk.select(SET_ID, "reason", *_unpack(LEG, LEG_COLUMNS))
+    return calls, clean_legs, junk_legs
+
+
+def _calls_v0(df: DataFrame) -> DataFrame:
+    """Call rows of the oldest rule set from clean legs with ``_n_clean``, in ``_rn`` order."""
     is_transfer = F.coalesce(F.col("initiationmethod") == TRANSFER, F.lit(False))
     promoted = (F.col("_n_clean") > 1) & is_transfer
     df = df.withColumn(CALL, F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)))
-    keys = (SET_ID, CALL)
-    df = df.withColumn("_rn", F.row_number().over(ordered_window(*keys, tie=_t())))
     pipe_first = ["pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", LEG]
-    calls = df.groupBy(*keys).agg(
+    calls = df.groupBy(SET_ID, CALL).agg(
         F.count(F.lit(1)).alias("_legs"),
         F.min_by(F.struct(*pipe_first), F.col("_rn")).alias("_first"),
         F.max_by(F.col(LEG), F.col("_rn")).alias("_final"),
@@ -611,7 +662,7 @@ def calls_from_marked_v0(marked: DataFrame) -> tuple[DataFrame, DataFrame, DataF
         _total_wait().alias("_total"),
     )
     one_leg = F.col("_legs") == 1
-    calls = calls.select(
+    return calls.select(
         F.col(CALL).alias(SET_ID),
         F.col(SET_ID).alias(ORIG_SET),
         F.col("_first.pipe_call_type").alias("pipe_call_type"),
@@ -624,6 +675,13 @@ def calls_from_marked_v0(marked: DataFrame) -> tuple[DataFrame, DataFrame, DataF
         F.when(one_leg, F.col("_final.queue_duration")).otherwise(F.col("_durations")).alias("pipe_queue_duration"),
         F.when(one_leg, whole_number(F.col("_final.queue_duration"))).otherwise(F.col("_total")).alias("pipe_queue_total"),
     )
-    clean_legs = clean.select(SET_ID, "pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", *_unpack(LEG, LEG_COLUMNS))
-    junk_legs = junk.select(SET_ID, "reason", *_unpack(LEG, LEG_COLUMNS))
-    return calls, clean_legs, junk_legs
+
+
+def _calls_v0_windows(clean: DataFrame) -> DataFrame:
+    return _calls_v0(clean.withColumn("_n_clean", F.count(F.lit(1)).over(set_window())))
+
+
+def _calls_v0_ranked(clean: DataFrame) -> DataFrame:
+    """Calls of sets too large for one task: the set's clean-leg count is one row per set."""
+    sizes = per_set(clean.groupBy(SET_ID).agg(F.count(F.lit(1)).alias("_n_clean")))
+    return _calls_v0(clean.join(sizes, SET_ID))

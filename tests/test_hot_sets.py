@@ -106,6 +106,22 @@ def test_ranked_route_matches_windows_on_tables(spark, data_root, folder, rule_s
     assert _bag(build(legs, route="ranked")) == _bag(build(legs, route="windows"))
 
 
+def _v0_bags(legs, **kw):
+    return [_bag(df) for df in C.build_calls_v0(legs, **kw)]
+
+
+def test_oldest_rule_set_routes_a_hot_set_to_the_same_outputs(mixed_legs):
+    calls, clean, junk = _v0_bags(mixed_legs, hot_rows=500)
+    assert [calls, clean, junk] == _v0_bags(mixed_legs, route="windows")
+    assert sum(junk.values()) > 0 and sum(calls.values()) > 1
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_oldest_rule_set_ranked_route_matches_windows_on_tables(spark, data_root, folder):
+    legs = Tables(spark, os.path.join(data_root, folder)).legs()
+    assert _v0_bags(legs, route="ranked") == _v0_bags(legs, route="windows")
+
+
 def test_unknown_route_is_refused(mixed_legs):
     with pytest.raises(ValueError):
         C.build_calls_v2(mixed_legs, route="fastest")
