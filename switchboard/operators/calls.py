@@ -120,7 +120,7 @@ def type_and_deduplicate_v2(legs: DataFrame) -> DataFrame:
         "pipe_call_type": first_leg_method(tie=_t()),
     })
     df = df.filter(F.col("pipe_call_type").isin(INBOUND, OUTBOUND))
-    return drop_adjacent_duplicates(df, tie=_t())
+    return drop_adjacent_duplicates(df, tie=_t(), route="windows")
 
 
 def collapse_v2(clean: DataFrame) -> DataFrame:
@@ -305,20 +305,32 @@ V1_JUNK_DUPLICATE = "DUPLICATE OF PREVIOUS CTR"
 V1_JUNK_OUTBOUND = "OUTBOUND NOT CTR 1"
 
 
-def split_v1(legs: DataFrame, tie: Column | None = None) -> DataFrame:
+def split_v1(legs: DataFrame, tie: Column | None = None, route: str = "auto",
+             hot_rows: int = HOT_SET_ROWS) -> DataFrame:
     """Split legs into one-leg and multi-leg sets and type them (first rule set).
 
     Adds ``pipe_ctr_orig``, ``pipe_ctr_legid``, ``pipe_ctr_type``, ``split``,
     ``pipe_call_type`` and ``pipe_inout_first``.  A one-leg set keeps its own
     method as its type; a multi-leg set is INBOUND or OUTBOUND by its first
-    leg, else OTHER.
+    leg, else OTHER.  Sets of more than ``hot_rows`` legs are numbered by a
+    global sort instead of a window.
     """
     df = with_set_id(legs)
-    n = F.count(F.lit(1)).over(set_window())
-    rn = F.row_number().over(ordered_window(tie=tie))
-    df = df.withColumns({"pipe_ctr_orig": n.cast("bigint"), "pipe_ctr_legid": rn.cast("bigint"),
-                         "_leg1": first_leg_method(tie=tie)})
-    return _type_v1(df)
+    ordinary, hot = split_by_heat(df, F.col(SET_ID), route, hot_rows)
+    windowed = None
+    if ordinary is not None:
+        n = F.count(F.lit(1)).over(set_window())
+        rn = F.row_number().over(ordered_window(tie=tie))
+        windowed = ordinary.withColumns({"pipe_ctr_orig": n.cast("bigint"), "pipe_ctr_legid": rn.cast("bigint"),
+                                         "_leg1": first_leg_method(tie=tie)})
+    ranked = None
+    if hot is not None:
+        ranked = rank_legs(hot, [SET_ID], leg_order(tie))
+        leg1 = per_set(ranked.filter(F.col("_rn") == 1).select(SET_ID, F.col("initiationmethod").alias("_leg1")))
+        ranked = ranked.join(leg1, SET_ID).select(
+            *df.columns, F.col("_n").cast("bigint").alias("pipe_ctr_orig"),
+            F.col("_rn").cast("bigint").alias("pipe_ctr_legid"), "_leg1")
+    return _type_v1(union_parts(windowed, ranked))
 
 
 def _type_v1(df: DataFrame) -> DataFrame:
@@ -363,7 +375,7 @@ def _junk_reason_v1(prev: Column) -> Column:
 
 def remove_junk_v1(legs: DataFrame) -> DataFrame:
     """Kept legs of the first rule set with their set's junk count and reason."""
-    df = mark_junk_v1(split_v1(legs)).filter(F.col("_junk") == "")
+    df = mark_junk_v1(split_v1(legs, route="windows")).filter(F.col("_junk") == "")
     n_kept = F.count(F.lit(1)).over(set_window())
     return df.withColumn("split", F.when(n_kept == 1, "single").otherwise("multiple")).drop("_junk")
 
@@ -402,7 +414,8 @@ _V1_FIRST = ["pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", "pipe_ctr_junk_
 
 
 def _build_calls_v1_windows(legs: DataFrame, semantics: str) -> DataFrame:
-    df = mark_junk_v1(split_v1(pack_legs(legs), tie=_t()), tie=_t()).filter(F.col("_junk") == "").drop("_junk")
+    df = mark_junk_v1(split_v1(pack_legs(legs), tie=_t(), route="windows"), tie=_t())
+    df = df.filter(F.col("_junk") == "").drop("_junk")
     df = _kind_v1(df.withColumn("_n_kept", F.count(F.lit(1)).over(set_window())))
     keys = (SET_ID, CALL)
     n = F.count(F.lit(1)).over(whole_set(*keys, tie=_t()))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from switchboard.functions.text import paste
-from switchboard.operators.hot_sets import HOT_SET_ROWS, rank_legs, split_by_heat, union_parts
+from switchboard.operators.hot_sets import HOT_SET_ROWS, per_set, rank_legs, split_by_heat, union_parts
 from switchboard.schema import INBOUND, LEG_COLUMNS, OUTBOUND, OTHER, SET_ID
 
 START = "initiationtimestamp"
@@ -144,20 +144,79 @@ def repeats_previous(*keys: str, fp: str = "dup_check", tie: Column | None = Non
     return F.coalesce(F.col(fp) == F.lag(F.col(fp)).over(ordered_window(*keys, tie=tie)), F.lit(False))
 
 
-def drop_adjacent_duplicates(legs: DataFrame, *keys: str, tie: Column | None = None) -> DataFrame:
+def first_method(tie: Column | None = None) -> Column:
+    """Aggregate: the method of the set's first leg (null if that is null)."""
+    return F.min_by(F.col("initiationmethod"), leg_key(tie))
+
+
+def with_set_facts(legs: DataFrame, facts: dict[str, Column], key: str = SET_ID, route: str = "auto",
+                   hot_rows: int = HOT_SET_ROWS) -> DataFrame:
+    """Add per-set aggregates (``name -> aggregate``) to every leg.
+
+    Ordinary sets take them as window aggregates over the set, which shares
+    the set-id shuffle with other set windows.  Sets of more than
+    ``hot_rows`` legs are grouped instead (the aggregates combine map-side)
+    and their one row per set is broadcast back after a size check.
+    """
+    ordinary, hot = split_by_heat(legs, F.col(key), route, hot_rows)
+    windowed = None
+    if ordinary is not None:
+        windowed = ordinary.withColumns({name: agg.over(Window.partitionBy(key)) for name, agg in facts.items()})
+    joined = None
+    if hot is not None:
+        table = per_set(hot.groupBy(key).agg(*[agg.alias(name) for name, agg in facts.items()]))
+        joined = hot.join(table, key).select(*legs.columns, *facts)
+    return union_parts(windowed, joined)
+
+
+def with_previous(legs: DataFrame, value: str, name: str, key: str = SET_ID, tie: Column | None = None,
+                  route: str = "auto", hot_rows: int = HOT_SET_ROWS) -> DataFrame:
+    """Add ``name``: column ``value`` of the leg before, in leg order (null for leg 1).
+
+    Ordinary sets use ``lag`` over the ordered set; sets of more than
+    ``hot_rows`` legs are numbered by a global sort and joined to the leg
+    numbered one lower, so no task holds a whole set.
+    """
+    ordinary, hot = split_by_heat(legs, F.col(key), route, hot_rows)
+    lagged = None if ordinary is None else ordinary.withColumn(
+        name, F.lag(F.col(value)).over(ordered_window(key, tie=tie)))
+    joined = None
+    if hot is not None:
+        ranked = rank_legs(hot, [key], leg_order(tie))
+        before = ranked.select(key, (F.col("_rn") + 1).alias("_rn"), F.col(value).alias(name))
+        joined = ranked.join(before, [key, "_rn"], "left").select(*legs.columns, name)
+    return union_parts(lagged, joined)
+
+
+def drop_adjacent_duplicates(legs: DataFrame, *keys: str, tie: Column | None = None, route: str = "auto",
+                             hot_rows: int = HOT_SET_ROWS) -> DataFrame:
     """Drop legs repeating the fingerprint of the leg just before them.
 
     Adds ``dup_check``, ``dup_set`` (the set lost a leg) and ``dup_dropped``
     (how many it lost).  ``A, A, A`` keeps one leg; ``A, B, A`` keeps three.
+    Sets of more than ``hot_rows`` legs are handled without set-wide windows
+    (:func:`with_previous`, :func:`with_set_facts`).
     """
     keys = keys or (SET_ID,)
-    out = legs.withColumn("dup_check", fingerprint())
+    if len(keys) > 1 and route == "auto":
+        route = "windows"
+    ordinary, hot = split_by_heat(legs, F.col(keys[0]), route, hot_rows)
+    ranked = None
+    if hot is not None:
+        out = with_previous(hot.withColumn("dup_check", fingerprint()), "dup_check", "_prev", keys[0], tie,
+                            route="ranked")
+        out = out.withColumn("_dup", F.coalesce(F.col("dup_check") == F.col("_prev"), F.lit(False))).drop("_prev")
+        out = with_set_facts(out, {"dup_dropped": F.sum(F.col("_dup").cast("bigint"))}, keys[0], route="ranked")
+        ranked = out.withColumn("dup_set", F.col("dup_dropped") > 0).filter(~F.col("_dup")).drop("_dup")
+    if ordinary is None:
+        return ranked
+    out = ordinary.withColumn("dup_check", fingerprint())
     out = out.withColumn("_dup", repeats_previous(*keys, tie=tie))
     w = whole_set(*keys, tie=tie)
     out = out.withColumns({
         "dup_dropped": F.sum(F.col("_dup").cast("bigint")).over(w),
     }).withColumn("dup_set", F.col("dup_dropped") > 0)
-    return out.filter(~F.col("_dup")).drop("_dup")
+    return union_parts(out.filter(~F.col("_dup")).drop("_dup"), ranked)
 
 
 def is_disconnect_or_unknown() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.dates import date_of_text
 from switchboard.functions.numbers import zero_filled
-from switchboard.operators.legs import fingerprint, first_leg_method, number_legs, repeats_previous, with_set_id
+from switchboard.operators.legs import fingerprint, first_method, number_legs, with_previous, with_set_id
 from switchboard.schema import INBOUND, LEG_COLUMNS, OUTBOUND, RESPONSE_COLUMNS, SET_ID
 
 POSITIONS = ("only", "first", "middle", "final")
@@ -103,13 +103,12 @@ def stage_counts(legs: DataFrame) -> DataFrame:
     Each set is summarised once (its legs, whether it is typed, its legs left
     after deduplication), then the per-set rows are added up.
     """
-    df = with_set_id(legs)
-    df = df.withColumns({"_type": first_leg_method(), "dup_check": fingerprint()})
-    df = df.withColumn("_dup", repeats_previous())
+    df = with_previous(with_set_id(legs).withColumn("dup_check", fingerprint()), "dup_check", "_prev")
+    dup = F.coalesce(F.col("dup_check") == F.col("_prev"), F.lit(False))
     per_set = df.groupBy(SET_ID).agg(
         F.count(F.lit(1)).alias("raw"),
-        F.first(F.col("_type").isin(INBOUND, OUTBOUND), ignorenulls=True).alias("typed"),
-        F.sum((~F.col("_dup")).cast("bigint")).alias("dedup"),
+        first_method().isin(INBOUND, OUTBOUND).alias("typed"),
+        F.sum((~dup).cast("bigint")).alias("dedup"),
     ).withColumn("typed", F.coalesce(F.col("typed"), F.lit(False)))
     totals = per_set.agg(
         F.sum("raw").alias("raw_legs"), F.count(F.lit(1)).alias("raw_sets"),

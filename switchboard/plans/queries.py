@@ -56,7 +56,7 @@ def fingerprint_legs(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_call_types(spark: SparkSession, folder: str) -> DataFrame:
     """Legs of sets whose first leg is INBOUND or OUTBOUND, with that type."""
-    df = L.with_set_id(_legs(spark, folder)).withColumn("pipe_call_type", L.first_leg_method())
+    df = L.with_set_facts(L.with_set_id(_legs(spark, folder)), {"pipe_call_type": L.first_method()})
     return df.filter(F.col("pipe_call_type").isin("INBOUND", "OUTBOUND")).select("contactid", SET_ID, "pipe_call_type")
 
 
@@ -68,7 +68,7 @@ def drop_adjacent_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_by_direction(spark: SparkSession, folder: str) -> DataFrame:
     """Legs of inbound and outbound sets with direction, leg number and position."""
-    df = L.with_set_id(_legs(spark, folder)).withColumn("direction", L.first_leg_method())
+    df = L.with_set_facts(L.with_set_id(_legs(spark, folder)), {"direction": L.first_method()})
     df = L.number_legs(df.filter(F.col("direction").isin("INBOUND", "OUTBOUND")), orig=None)
     return df.select("contactid", SET_ID, "direction", "pipe_ctr_legid", "pipe_ctr_type")
 
@@ -120,7 +120,8 @@ def classify_call_type(spark: SparkSession, folder: str) -> DataFrame:
 def carry_call_start(spark: SparkSession, folder: str) -> DataFrame:
     """Each leg with the start time of its set's first leg."""
     df = L.with_set_id(_legs(spark, folder))
-    return df.select("contactid", SET_ID, F.min("initiationtimestamp").over(L.set_window()).alias("call_start"))
+    df = L.with_set_facts(df, {"call_start": F.min("initiationtimestamp")})
+    return df.select("contactid", SET_ID, "call_start")
 
 
 def distinct_call_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,10 +156,10 @@ def promote_transfers(spark: SparkSession, folder: str) -> DataFrame:
 def queue_path(spark: SparkSession, folder: str) -> DataFrame:
     """Per set: ordered queues, their waits and the total wait, DISCONNECT legs ignored."""
     df = L.with_set_id(_legs(spark, folder)).filter(~L.is_disconnect_or_unknown())
-    df = df.withColumn("_rn", F.row_number().over(L.ordered_window()))
+    df = df.withColumn("_order", L.leg_key())
     return df.groupBy(SET_ID).agg(
-        C._ordered_list("queue_name").alias("pipe_queue_hops"),
-        C._ordered_list("queue_duration").alias("pipe_queue_duration"),
+        C._ordered_list("queue_name", order="_order").alias("pipe_queue_hops"),
+        C._ordered_list("queue_duration", order="_order").alias("pipe_queue_duration"),
         C._total_wait().alias("pipe_queue_total"))
 
 

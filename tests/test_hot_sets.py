@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from switchboard.operators import calls as C
 from switchboard.operators.hot_sets import find_hot_sets, rank_legs
-from switchboard.operators.legs import leg_order, number_legs, set_id, with_set_id
+from switchboard.operators.legs import (
+    drop_adjacent_duplicates,
+    first_method,
+    leg_order,
+    number_legs,
+    set_id,
+    with_previous,
+    with_set_facts,
+    with_set_id,
+)
 from switchboard.schema import LEG_COLUMNS, SET_ID
 from switchboard.sources.tables import Tables
 from tests.scenarios import scenario_rows
@@ -106,6 +115,24 @@ def test_ranked_route_matches_windows_on_tables(spark, data_root, folder, rule_s
     assert _bag(build(legs, route="ranked")) == _bag(build(legs, route="windows"))
 
 
+LEG_STEPS = {
+    "set facts": lambda legs, **kw: with_set_facts(
+        legs, {"first": first_method(), "start": F.min("initiationtimestamp"), "legs": F.count(F.lit(1))}, **kw),
+    "previous leg": lambda legs, **kw: with_previous(legs, "initiationmethod", "before", **kw),
+    "adjacent duplicates": lambda legs, **kw: drop_adjacent_duplicates(legs, **kw),
+    "first rule set split": lambda legs, **kw: C.split_v1(legs, **kw),
+}
+
+
+@pytest.mark.parametrize("step", sorted(LEG_STEPS))
+def test_leg_steps_route_a_hot_set_to_the_window_result(mixed_legs, step):
+    legs = with_set_id(mixed_legs)
+    routed = LEG_STEPS[step](legs, hot_rows=500)
+    windows = LEG_STEPS[step](legs, route="windows")
+    assert sorted(routed.columns) == sorted(windows.columns)
+    assert _bag(routed.select(*windows.columns)) == _bag(windows)
+
+
 def _v0_bags(legs, **kw):
     return [_bag(df) for df in C.build_calls_v0(legs, **kw)]
 
