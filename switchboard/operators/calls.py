@@ -37,6 +37,7 @@ from switchboard.operators.legs import (
     drop_adjacent_duplicates,
     fingerprint,
     first_leg_method,
+    first_method,
     LEG,
     TIE,
     RULE_COLUMNS,
@@ -49,6 +50,7 @@ from switchboard.operators.legs import (
     position,
     set_id,
     set_window,
+    with_set_facts,
     with_set_id,
 )
 from switchboard.schema import (
@@ -256,23 +258,23 @@ def build_calls_v2_ranked(legs: DataFrame) -> DataFrame:
     return _v2_calls(calls)
 
 
-def promote_transfers(legs: DataFrame) -> DataFrame:
+def promote_transfers(legs: DataFrame, route: str = "auto", hot_rows: int = HOT_SET_ROWS) -> DataFrame:
     """Legs of INBOUND-typed sets with each TRANSFER leg made a call of its own.
 
     Returns ``contactid``, ``pipe_ctr_setid_orig``, ``pipe_ctr_setid`` (the
     call id), ``pipe_call_type`` and ``pipe_ctr_orig``.
     """
-    df = with_set_id(legs).withColumns({
-        "pipe_ctr_orig": F.count(F.lit(1)).over(set_window()).cast("bigint"),
-        "_type": first_leg_method(),
-    }).filter(F.col("_type") == INBOUND)
+    df = with_set_facts(with_set_id(legs), {
+        "pipe_ctr_orig": F.count(F.lit(1)),
+        "_type": first_method(),
+    }, route=route, hot_rows=hot_rows).filter(F.col("_type") == INBOUND)
     promoted = F.coalesce(F.col("initiationmethod") == TRANSFER, F.lit(False))
     return df.select(
         "contactid",
         F.col(SET_ID).alias(ORIG_SET),
         F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)).alias(SET_ID),
         F.when(promoted, F.lit(TRANSFER)).otherwise(F.lit(INBOUND)).alias("pipe_call_type"),
-        "pipe_ctr_orig",
+        F.col("pipe_ctr_orig").cast("bigint").alias("pipe_ctr_orig"),
     )
 
 
@@ -373,11 +375,49 @@ def _junk_reason_v1(prev: Column) -> Column:
             .otherwise(""))
 
 
-def remove_junk_v1(legs: DataFrame) -> DataFrame:
-    """Kept legs of the first rule set with their set's junk count and reason."""
-    df = mark_junk_v1(split_v1(legs, route="windows")).filter(F.col("_junk") == "")
-    n_kept = F.count(F.lit(1)).over(set_window())
-    return df.withColumn("split", F.when(n_kept == 1, "single").otherwise("multiple")).drop("_junk")
+def remove_junk_v1(legs: DataFrame, route: str = "auto", hot_rows: int = HOT_SET_ROWS) -> DataFrame:
+    """Kept legs of the first rule set with their set's junk count and reason.
+
+    Sets of more than ``hot_rows`` legs go through :func:`_kept_legs_v1_ranked`.
+    """
+    ordinary, hot = split_by_heat(legs, set_id(), route, hot_rows)
+    windowed = None
+    if ordinary is not None:
+        df = mark_junk_v1(split_v1(ordinary, route="windows")).filter(F.col("_junk") == "")
+        n_kept = F.count(F.lit(1)).over(set_window())
+        windowed = df.withColumn("split", F.when(n_kept == 1, "single").otherwise("multiple")).drop("_junk")
+    ranked = None
+    if hot is not None:
+        kept = _kept_legs_v1_ranked(with_set_id(hot), tie=None)
+        ranked = kept.withColumn("split", F.when(F.col("_n_kept") == 1, "single").otherwise("multiple"))
+        columns = windowed.columns if windowed is not None else [
+            *hot.columns, SET_ID, "pipe_ctr_orig", "pipe_ctr_legid", "pipe_ctr_type", "split", "pipe_call_type",
+            "pipe_inout_first", "pipe_ctr_junk", "pipe_ctr_junk_reason"]
+        ranked = ranked.select(*columns)
+    return union_parts(windowed, ranked)
+
+
+def _kept_legs_v1_ranked(df: DataFrame, tie: Column | None) -> DataFrame:
+    """Legs (with set id) left after the first rule set's junk rules, without set-wide windows.
+
+    Legs are numbered by a global sort; leg 1's method, the junk count and
+    the last leg's junk reason are one row per set, broadcast after a size
+    check; a duplicate is found by joining each leg to the leg numbered one
+    lower.  Adds the typing columns of :func:`split_v1`, ``pipe_ctr_junk``,
+    ``pipe_ctr_junk_reason``, ``_n_kept`` and the leg number ``_rn``.
+    """
+    ranked = rank_legs(df, [SET_ID], leg_order(tie))
+    leg1 = per_set(ranked.filter(F.col("_rn") == 1).select(SET_ID, F.col("initiationmethod").alias("_leg1")))
+    df = _type_v1(ranked.join(leg1, SET_ID).withColumns({
+        "pipe_ctr_orig": F.col("_n").cast("bigint"), "pipe_ctr_legid": F.col("_rn").cast("bigint"),
+        "_fp": fingerprint()}))
+    previous = df.select(SET_ID, (F.col("_rn") + 1).alias("_rn"), F.col("_fp").alias("_prev"))
+    df = df.join(previous, [SET_ID, "_rn"], "left").withColumn("_junk", _junk_reason_v1(F.col("_prev")))
+    junk = per_set(df.groupBy(SET_ID).agg(
+        F.sum((F.col("_junk") != "").cast("bigint")).alias("pipe_ctr_junk"),
+        F.max_by(F.col("_junk"), F.col("_rn")).alias("pipe_ctr_junk_reason")))
+    return (df.join(junk, SET_ID).filter(F.col("_junk") == "")
+            .withColumn("_n_kept", F.col("pipe_ctr_orig") - F.col("pipe_ctr_junk")))
 
 
 def build_calls_v1(legs: DataFrame, semantics: str = "reference", route: str = "auto",
@@ -449,18 +489,7 @@ def build_calls_v1_ranked(legs: DataFrame, semantics: str = "reference") -> Data
     order, so a call's first, final and exit legs are its smallest and largest
     leg numbers, taken by aggregates that combine map-side.
     """
-    ranked = rank_legs(with_set_id(pack_legs(legs)), [SET_ID], leg_order(_t()))
-    leg1 = per_set(ranked.filter(F.col("_rn") == 1).select(SET_ID, F.col("initiationmethod").alias("_leg1")))
-    df = _type_v1(ranked.join(leg1, SET_ID).withColumns({
-        "pipe_ctr_orig": F.col("_n").cast("bigint"), "pipe_ctr_legid": F.col("_rn").cast("bigint"),
-        "_fp": fingerprint()}))
-    previous = df.select(SET_ID, (F.col("_rn") + 1).alias("_rn"), F.col("_fp").alias("_prev"))
-    df = df.join(previous, [SET_ID, "_rn"], "left").withColumn("_junk", _junk_reason_v1(F.col("_prev")))
-    junk = per_set(df.groupBy(SET_ID).agg(
-        F.sum((F.col("_junk") != "").cast("bigint")).alias("pipe_ctr_junk"),
-        F.max_by(F.col("_junk"), F.col("_rn")).alias("pipe_ctr_junk_reason")))
-    df = (df.join(junk, SET_ID).filter(F.col("_junk") == "")
-          .withColumn("_n_kept", F.col("pipe_ctr_orig") - F.col("pipe_ctr_junk")))
+    df = _kept_legs_v1_ranked(with_set_id(pack_legs(legs)), tie=_t())
     df = _kind_v1(df).withColumn("_label", F.col("pipe_inout_first"))
     # Single calls keep their one leg; inbound calls keep every leg but
     # DISCONNECT (and method-less) legs; outbound calls keep their first leg.

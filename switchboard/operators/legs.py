@@ -151,7 +151,7 @@ def first_method(tie: Column | None = None) -> Column:
 
 def with_set_facts(legs: DataFrame, facts: dict[str, Column], key: str = SET_ID, route: str = "auto",
                    hot_rows: int = HOT_SET_ROWS) -> DataFrame:
-    """Add per-set aggregates (``name -> aggregate``) to every leg.
+    """Add per-set aggregates (``name -> aggregate``, each a bare aggregate call) to every leg.
 
     Ordinary sets take them as window aggregates over the set, which shares
     the set-id shuffle with other set windows.  Sets of more than

@@ -121,6 +121,8 @@ LEG_STEPS = {
     "previous leg": lambda legs, **kw: with_previous(legs, "initiationmethod", "before", **kw),
     "adjacent duplicates": lambda legs, **kw: drop_adjacent_duplicates(legs, **kw),
     "first rule set split": lambda legs, **kw: C.split_v1(legs, **kw),
+    "first rule set junk removal": lambda legs, **kw: C.remove_junk_v1(legs, **kw),
+    "transfer promotion": lambda legs, **kw: C.promote_transfers(legs, **kw),
 }
 
 
