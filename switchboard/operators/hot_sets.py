@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.operators.lookups import broadcast_checked
-from switchboard.session import cut_lineage
+from switchboard.session import fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -108,15 +108,18 @@ def rank_legs(legs: DataFrame, keys: list[str], order: list[Column],
 
     Equal to ``row_number`` and ``count`` over a window partitioned by
     ``keys``, but no task holds a whole group.  The sorted, task-numbered rows
-    are staged in the shared checkpoint folder, so the per-task counts and the
-    rows they are added to come from the same materialised rows.
+    are written as Parquet under the shared checkpoint folder and read back,
+    so the per-task counts and the rows they are added to come from the same
+    materialised rows (and the counts read three columns, not whole legs).
     """
     spark = legs.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [*(F.col(k).asc() for k in keys), *order]
     numbered = (legs.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
                 .withColumns({"_task": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}))
-    staged = cut_lineage(numbered)
+    path = fresh_dir(spark, "ranked-legs")
+    numbered.write.parquet(path)
+    staged = spark.read.parquet(path)
     blocks = staged.groupBy("_task", *keys).agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_start"))
     group = Window.partitionBy(*keys)
     blocks = blocks.withColumns({
