@@ -1,4 +1,4 @@
-"""Column contracts of the leg table, the call tables and the analysis layout.
+"""Column layouts of the leg table, the call tables and the analysis layout.
 
 Exported contact trace records arrive with nested names flattened; every ``.``
 of the export is written as ``_`` so Spark never reads a name as struct access.
