@@ -84,6 +84,10 @@ class LookupSet:
         small = frozenset(self.NAMES) - too_big
         return replace(self, small=small).with_frames(**{n: getattr(self, n) for n in self.NAMES})
 
+    def bounded_by(self, name: str, derived: DataFrame) -> DataFrame:
+        """``derived`` (no more rows than lookup ``name``) hinted for broadcast when that lookup is small."""
+        return F.broadcast(derived) if name in self.small else derived
+
     def with_frames(self, **frames: DataFrame) -> "LookupSet":
         """A copy with some lookups replaced; those checked small are marked for broadcast.
 
@@ -193,12 +197,13 @@ def guard_join_fanout(calls: DataFrame, lookups: LookupSet, null_safe: bool = Tr
                       agent_member_role: bool = False) -> DataFrame:
     """Lookup keys listed twice or more that some call uses: ``lookup, key, lookup_rows, calls``.
 
-    Repeated keys are few (bounded by the lookup), so they are broadcast and
-    the calls are counted per key after a map-side partial aggregation.
+    Repeated keys are few: they cannot outnumber the rows of their lookup, so
+    they are broadcast whenever the lookup was checked small.  The calls are
+    counted per key after a map-side partial aggregation.
     """
     parts = []
     for name, call_key, lookup, key in fanout_pairs(lookups, agent_member_role):
-        dups = F.broadcast(repeated_keys(lookup, key).withColumnRenamed("n", "lookup_rows"))
+        dups = lookups.bounded_by(name, repeated_keys(lookup, key).withColumnRenamed("n", "lookup_rows"))
         used = calls.select(F.col(call_key).alias("_k"))
         hit = used.join(dups, _match(used["_k"], dups["key"], null_safe), "inner")
         parts.append(hit.groupBy("key", "lookup_rows").agg(F.count(F.lit(1)).alias("calls"))
@@ -240,7 +245,7 @@ def without_conflicts(lookups: LookupSet) -> LookupSet:
     frames = {}
     for n, key in KEYED_LOOKUPS.items():
         df = getattr(lookups, n)
-        dups = F.broadcast(repeated_keys(df, key).select(F.col("key").alias(key)))
+        dups = lookups.bounded_by(n, repeated_keys(df, key).select(F.col("key").alias(key)))
         frames[n] = df.join(dups, key, "left_anti")
     return lookups.with_frames(**frames)
 

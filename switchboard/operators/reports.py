@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from switchboard.functions.dates import date_of_text
 from switchboard.functions.numbers import zero_filled
 from switchboard.operators.legs import fingerprint, first_method, number_legs, with_previous, with_set_id
+from switchboard.operators.lookups import broadcast_checked
 from switchboard.schema import INBOUND, LEG_COLUMNS, OUTBOUND, RESPONSE_COLUMNS, SET_ID
 
 POSITIONS = ("only", "first", "middle", "final")
@@ -82,12 +83,11 @@ def trace_calls(legs: DataFrame, ids: list[str] | DataFrame | None = None) -> Da
     spark = legs.sparkSession
     df = with_set_id(legs)
     if ids is None:
-        chosen = df.select(F.col(SET_ID).alias("id")).distinct().orderBy("id").limit(3)
+        chosen = F.broadcast(df.select(F.col(SET_ID).alias("id")).distinct().orderBy("id").limit(3))
     elif isinstance(ids, DataFrame):
-        chosen = ids.toDF("id")
+        chosen = broadcast_checked(ids.toDF("id").distinct())
     else:
-        chosen = spark.createDataFrame([(i,) for i in ids], "id string")
-    chosen = F.broadcast(chosen.distinct())
+        chosen = F.broadcast(spark.createDataFrame([(i,) for i in sorted(set(ids))], "id string"))
     by_set = df.join(chosen, df[SET_ID] == chosen["id"], "left_semi").select(SET_ID)
     by_leg = df.join(chosen, df["contactid"] == chosen["id"], "left_semi").select(SET_ID)
     sets = by_set.unionByName(by_leg).distinct()

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.dates import as_date, is_real_date
+from switchboard.operators.lookups import broadcast_checked
 
 _STR = "string"
 
@@ -95,7 +96,7 @@ def find_overlaps(sheet: DataFrame, spec: SheetSpec) -> DataFrame:
 def check_vocabulary(sheet: DataFrame, spec: SheetSpec, service_catalog: DataFrame) -> DataFrame:
     """Each distinct service of the sheet with status ``ok`` (exactly permitted) or ``new``."""
     services = normalise_headers(sheet).select(F.col("service")).distinct()
-    valid = F.broadcast(service_catalog.select(F.col("valid_service")).distinct())
+    valid = broadcast_checked(service_catalog.select(F.col("valid_service")).distinct())
     joined = services.join(valid, services["service"] == valid["valid_service"], "left")
     return joined.select(F.lit(spec.lookup).alias("lookup"), F.col("service"),
                          F.when(F.col("valid_service").isNotNull(), "ok").otherwise("new").alias("status"))
