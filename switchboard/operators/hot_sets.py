@@ -28,6 +28,7 @@ decides how the work is spread.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,6 +94,18 @@ def split_by_heat(legs: DataFrame, key: Column, route: str = "auto",
     return legs.filter(~is_hot), legs.filter(is_hot)
 
 
+def by_heat(legs: DataFrame, key: Column, build: Callable[[DataFrame, str], DataFrame], route: str = "auto",
+            min_rows: int = HOT_SET_ROWS) -> DataFrame:
+    """Split once by heat and build each side with its route fixed (``"windows"`` or ``"ranked"``).
+
+    For multi-step jobs: later steps see a subset of the same sets, so one
+    detection on the input serves them all.
+    """
+    ordinary, hot = split_by_heat(legs, key, route, min_rows)
+    return union_parts(None if ordinary is None else build(ordinary, "windows"),
+                       None if hot is None else build(hot, "ranked"))
+
+
 def union_parts(*parts: DataFrame | None) -> DataFrame:
     """The union (by column name) of the parts that are not ``None``."""
     present = [p for p in parts if p is not None]

@@ -18,6 +18,7 @@ from switchboard.functions.dates import date_of_text
 from switchboard.functions.text import leg_label
 from switchboard.operators import calls as C
 from switchboard.operators import enrich as E
+from switchboard.operators import hot_sets as H
 from switchboard.operators import legs as L
 from switchboard.operators import lookups as K
 from switchboard.operators import measures as M
@@ -68,9 +69,11 @@ def drop_adjacent_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_by_direction(spark: SparkSession, folder: str) -> DataFrame:
     """Legs of inbound and outbound sets with direction, leg number and position."""
-    df = L.with_set_facts(L.with_set_id(_legs(spark, folder)), {"direction": L.first_method()})
-    df = L.number_legs(df.filter(F.col("direction").isin("INBOUND", "OUTBOUND")), orig=None)
-    return df.select("contactid", SET_ID, "direction", "pipe_ctr_legid", "pipe_ctr_type")
+    def build(legs: DataFrame, route: str) -> DataFrame:
+        df = L.with_set_facts(legs, {"direction": L.first_method()}, route=route)
+        df = L.number_legs(df.filter(F.col("direction").isin("INBOUND", "OUTBOUND")), orig=None, route=route)
+        return df.select("contactid", SET_ID, "direction", "pipe_ctr_legid", "pipe_ctr_type")
+    return H.by_heat(L.with_set_id(_legs(spark, folder)), F.col(SET_ID), build)
 
 
 def split_by_leg_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,10 +85,12 @@ def split_by_leg_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_disconnect_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Legs left after removing DISCONNECT (and method-less) legs, with positions recomputed."""
-    df = L.number_legs(L.with_set_id(_legs(spark, folder)), orig=None, kind=None)
-    df = df.filter(~L.is_disconnect_or_unknown())
-    df = L.number_legs(df, orig=None, legid=None, kind="pipe_ctr_type")
-    return df.select("contactid", SET_ID, "pipe_ctr_legid", "pipe_ctr_type")
+    def build(legs: DataFrame, route: str) -> DataFrame:
+        df = L.number_legs(legs, orig=None, kind=None, route=route)
+        df = df.filter(~L.is_disconnect_or_unknown())
+        df = L.number_legs(df, orig=None, legid=None, kind="pipe_ctr_type", route=route)
+        return df.select("contactid", SET_ID, "pipe_ctr_legid", "pipe_ctr_type")
+    return H.by_heat(L.with_set_id(_legs(spark, folder)), F.col(SET_ID), build)
 
 
 def entry_labels(spark: SparkSession, folder: str) -> DataFrame:

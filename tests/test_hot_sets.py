@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from switchboard.operators import calls as C
-from switchboard.operators.hot_sets import find_hot_sets, rank_legs
+from switchboard.operators.hot_sets import by_heat, find_hot_sets, rank_legs
 from switchboard.operators.legs import (
     drop_adjacent_duplicates,
     first_method,
@@ -151,6 +151,14 @@ def test_oldest_rule_set_ranked_route_matches_windows_on_tables(spark, data_root
     assert _v0_bags(legs, route="ranked") == _v0_bags(legs, route="windows")
 
 
+def test_one_split_sends_each_set_down_one_route(mixed_legs):
+    legs = with_set_id(mixed_legs)
+    routed = by_heat(legs, F.col(SET_ID), lambda df, route: df.withColumn("route", F.lit(route)), min_rows=500)
+    seen = {(r[SET_ID] == "hot-00000", r["route"]) for r in routed.select(SET_ID, "route").distinct().collect()}
+    assert seen == {(True, "ranked"), (False, "windows")}
+    assert routed.count() == legs.count()
+
+
 def test_unknown_route_is_refused(mixed_legs):
     with pytest.raises(ValueError):
         C.build_calls_v2(mixed_legs, route="fastest")
