@@ -51,8 +51,9 @@ def largest_call_sets(legs: DataFrame, k: int = 20) -> DataFrame:
 
     A call set is one telephone call, so its legs are few; a set id holding a
     large share of all legs points at an export that files unrelated legs
-    under one id, and every rule set would hand that whole set to one task.
-    Counting combines map-side, and only the top ``k`` rows are ordered.
+    under one id (the rule sets build such a set by a global sort rather than
+    in one task, but its calls are still suspect).  Counting combines
+    map-side, and only the top ``k`` rows are ordered.
     ``share`` is the set's legs as a fraction of all legs.
     """
     counts = with_set_id(legs).groupBy(SET_ID).agg(F.count(F.lit(1)).alias("legs"))
