@@ -664,9 +664,13 @@ def build_calls_v0(legs: DataFrame, route: str = "auto",
 
     Returns ``(calls, clean_legs, junk_legs)``: the calls, the legs that
     survived quarantine, and the quarantined legs with their reasons.
+    Oversized sets are found once, on the legs, and each side is marked and
+    collapsed with its route fixed.
     """
-    return calls_from_marked_v0(mark_junk_v0(legs, packed=True, route=route, hot_rows=hot_rows),
-                                route=route, hot_rows=hot_rows)
+    ordinary, hot = split_by_heat(legs, set_id(), route, hot_rows)
+    built = [calls_from_marked_v0(mark_junk_v0(part, packed=True, route=side), route=side)
+             for part, side in ((ordinary, "windows"), (hot, "ranked")) if part is not None]
+    return tuple(union_parts(*(outputs[i] for outputs in built)) for i in range(3))
 
 
 def calls_from_marked_v0(marked: DataFrame, route: str = "auto",
