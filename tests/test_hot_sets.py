@@ -74,9 +74,10 @@ def test_only_the_large_set_is_hot(mixed_legs):
     assert find_hot_sets(mixed_legs, set_id(), min_rows=HOT_LEGS) == []
 
 
-def test_ranks_equal_the_window_row_number_across_tasks(mixed_legs):
+@pytest.mark.parametrize("partitions", [1, 8, 40])
+def test_ranks_equal_the_window_row_number_across_tasks(mixed_legs, partitions):
     legs = with_set_id(mixed_legs)
-    ranked = rank_legs(legs, [SET_ID], leg_order(), partitions=8).select("contactid", "_rn", "_n")
+    ranked = rank_legs(legs, [SET_ID], leg_order(), partitions=partitions).select("contactid", "_rn", "_n")
     w = Window.partitionBy(SET_ID).orderBy(*leg_order())
     expected = legs.select("contactid", F.row_number().over(w).alias("_rn"),
                            F.count(F.lit(1)).over(Window.partitionBy(SET_ID)).alias("_n"))
