@@ -1,0 +1,44 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from switchboard.llm.staging import stage
+
+
+def _to_least_neighbour(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the least node among its neighbours and itself."""
+    both = edges.union(edges.select("b", "a")).toDF("a", "b")
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _to_least_below(edges: DataFrame) -> DataFrame:
+    """Link every node, and its smaller neighbours, to the least of those neighbours."""
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    across = down.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return across.union(least)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The component of every node that has an edge, as ``(node, root)``; the root is the least node.
+
+    ``edges`` has two columns of one ordered type. Nulls and loops are ignored; repeated edges and
+    either direction are allowed; no edges give an empty table. Edges are re-pointed at ever
+    smaller nodes until each component is a star, which takes a number of rounds logarithmic in
+    its size. Each round is staged in the shared folder; only its size and checksum reach the
+    driver.
+    """
+    now = stage(edges.toDF("a", "b").where("a <> b").distinct(), "links")
+    seen = None
+    while True:
+        mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if mark[0] == 0 or mark == seen:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+                now.select("b", "b")).distinct()
+        seen = mark
+        wide = _to_least_neighbour(now).where("a <> b").distinct()
+        now = stage(_to_least_below(wide).where("a <> b").distinct(), "links")
