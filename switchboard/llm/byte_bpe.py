@@ -191,13 +191,13 @@ def decode(tokens: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Encode and decode every document, and return what shows whether both are right.
+    """Encode every document, decode its ids again, and return what shows whether both are right.
 
-    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids in decimal, joined by commas) and
-    ``decoded_sha256`` (of the decoded bytes, equal to that of the text in UTF-8). An empty table
-    gives an empty result.
+    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids in decimal, joined by commas),
+    ``decoded_sha256`` (of the decoded bytes, equal to that of the text in UTF-8) and ``ids``. An
+    empty table gives an empty result.
     """
     return decode(encode(docs, ranks_path), ranks_path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"))
+        F.sha2("data", 256).alias("decoded_sha256"), "ids")
