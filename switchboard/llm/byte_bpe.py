@@ -23,33 +23,38 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of pieces that one encoding query takes, and ids that one decoding query takes.
-QUERY_BYTES = 4_000_000
-QUERY_IDS = 1_000_000
+QUERY_BYTES = 1_000_000
+QUERY_IDS = 300_000
 #: Characters of text whose new pieces are gathered for a query.
-BATCH_CHARS = 16_000_000
+BATCH_CHARS = 3_000_000
 #: Pieces whose ids a Python worker remembers; its memory is emptied when it is full.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
+#: Rows know their right neighbour. A pair's rank and place make one number, so its minimum is the
+#: leftmost pair of least rank; ids are below 2^31 and places below 2^32.
 ENCODE = """
 WITH RECURSIVE tokens AS (
-    SELECT piece, pos, id, 0 AS step FROM start
+    SELECT piece, pos, id, lead(pos) OVER w AS next_pos, lead(id) OVER w AS next_id, 0 AS step
+    FROM start WINDOW w AS (PARTITION BY piece ORDER BY pos)
     UNION ALL
     (
-        WITH pairs AS (
-            SELECT piece, pos, id, lead(id) OVER w AS next_id, lead(pos) OVER w AS next_pos
-            FROM tokens WINDOW w AS (PARTITION BY piece ORDER BY pos)
-        ),
-        best AS (
-            SELECT piece, min(merged) AS merged, arg_min(pos, (merged, pos)) AS kept, arg_min(next_pos, (merged, pos)) AS gone
-            FROM pairs JOIN merges ON id = left_id AND next_id = right_id
+        WITH best AS (
+            SELECT piece, min(merged * 4294967296 + pos) AS pick, arg_min(next_pos, merged * 4294967296 + pos) AS gone
+            FROM tokens JOIN merges ON id = left_id AND next_id = right_id
             GROUP BY piece
+        ),
+        contracted AS (
+            SELECT piece, pick % 4294967296 AS kept, (pick // 4294967296)::INT AS merged, gone,
+                   next_pos AS after_pos, next_id AS after_id
+            FROM tokens JOIN best USING (piece) WHERE pos = gone
         )
-        SELECT piece, pos, CASE WHEN pos = kept THEN merged ELSE id END, step + 1
-        FROM tokens JOIN best USING (piece) WHERE pos <> gone
+        SELECT piece, pos, CASE WHEN pos = kept THEN merged ELSE id END,
+               CASE WHEN pos = kept THEN after_pos ELSE next_pos END,
+               CASE WHEN pos = kept THEN after_id WHEN next_pos = kept THEN merged ELSE next_id END, step + 1
+        FROM tokens JOIN contracted USING (piece) WHERE pos <> gone
     )
 )
-SELECT piece, pos, id FROM tokens
-QUALIFY step = max(step) OVER (PARTITION BY piece)
+SELECT piece, pos, id FROM tokens JOIN (SELECT piece, max(step) AS step FROM tokens GROUP BY piece) USING (piece, step)
 ORDER BY piece, pos
 """
 
@@ -191,13 +196,23 @@ def decode(tokens: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Encode every document, decode its ids again, and return what shows whether both are right.
+    """Encode every document, decode its ids in the same task, and return what shows whether both are right.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids in decimal, joined by commas),
     ``decoded_sha256`` (of the decoded bytes, equal to that of the text in UTF-8) and ``ids``. An
     empty table gives an empty result.
     """
-    return decode(encode(docs, ranks_path), ranks_path).select(
+    path = ranks_path or default_ranks_path()
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
+
+    def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = _tokenizer(path, ranks.value)
+        for batch in batches:
+            ids = tokenizer.encode(batch["text"].fillna("").tolist())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "data": tokenizer.decode(ids)})
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInPandas(mapped, "doc_id long, ids array<int>, data binary").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"), "ids")

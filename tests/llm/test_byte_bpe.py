@@ -15,7 +15,7 @@ def reference():
     return tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_ids_match_the_library_and_decode_to_the_text(spark, reference, monkeypatch):
+def test_ids_match_the_library_and_decode_to_the_text(spark, reference):
     texts = [*ODD_TEXTS, *(babble(i, 300) for i in range(20)), "aaaaaaaaaaaaaaaaaaaaab" * 40, "we'll  \n\n go <|endoftext|>",
              "Überraschung ١٢٣ ½ 東京　タワー \U0001f469‍\U0001f4bb", "x" * 5000]
     got = {r["doc_id"]: r for r in byte_bpe.round_trip(documents(spark, texts)).collect()}
@@ -25,6 +25,12 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, reference, monkeypa
         assert (got[i]["n_tokens"], got[i]["ids_sha256"], got[i]["decoded_sha256"]) == want
 
 
+def test_steps_alone_match_the_round_trip(spark):
+    docs = documents(spark, ODD_TEXTS)
+    got = byte_bpe.decode(byte_bpe.encode(docs)).collect()
+    assert {r["doc_id"]: bytes(r["data"]).decode() for r in got} == {i: t or "" for i, t in enumerate(ODD_TEXTS)}
+
+
 def test_small_queries_and_memory_change_nothing(reference, monkeypatch):
     for name, value in {"QUERY_BYTES": 50, "QUERY_IDS": 7, "BATCH_CHARS": 100, "REMEMBERED": 5}.items():
         monkeypatch.setattr(byte_bpe, name, value)
