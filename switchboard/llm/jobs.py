@@ -7,8 +7,9 @@ as Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from switchboard.llm import byte_bpe, decontamination, exact_dedup, html_text, simhash, toxicity
+from switchboard.llm import byte_bpe, decontamination, exact_dedup, html_text, licences, repeated_text, simhash, toxicity
 from switchboard.sources.tables import read_table
 
 
@@ -40,3 +41,14 @@ def group_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its fingerprint and its group of near duplicates."""
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices that documents hold, line by line."""
+    return licences.scan(read_table(spark, folder, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings that a document with a smaller id has, as a digest."""
+    cleaned = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
