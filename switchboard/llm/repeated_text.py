@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from switchboard.llm.staging import stage
 
@@ -24,7 +25,11 @@ GRAM = 16
 #: Suffixes at most that one block of text stands for.
 BLOCK_SUFFIXES = 64
 #: Text per group of documents, which sets how many groups there are.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 8_000_000
+#: Documents whose grams are put together before they are sent.
+SENT_TOGETHER = 4_000
+#: Groups of text blocks for each group of documents.
+FINER = 4
 #: Eight-byte words that the quicksort looks at, and the size from which it leaves a range to a plain sort.
 SHALLOW_WORDS = 2
 SMALL_RANGE = 2_000
@@ -136,6 +141,14 @@ def _texts(docs: DataFrame, groups: int, id_col: str, text_col: str) -> DataFram
     return rows.withColumn("tag", F.xxhash64("data")).withColumn("docs", F.pmod(F.xxhash64("doc_id", "tag"), F.lit(groups)).cast("int"))
 
 
+def _short(grams: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The group that each gram is dealt to, and 32 bits that tell it from others there.
+
+    Two grams may look alike. That only brings together text that the sort then tells apart.
+    """
+    return (grams % np.uint64(groups)).astype(np.int64), (grams // np.uint64(groups)).astype(np.uint32)
+
+
 def _dealt(keys: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
     """The places of the keys that go to each group, by their remainder."""
     dealt = (keys % np.uint64(groups)).astype(np.int64)
@@ -145,9 +158,9 @@ def _dealt(keys: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _shared_grams(texts: DataFrame, groups: int) -> DataFrame:
-    """``(docs, grams)``: for each group of documents, the grams it holds that occur in two documents or more."""
+    """``(docs, dealt, grams)``: the grams of a group of documents that occur in two documents or more."""
     def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[i:i + SENT_TOGETHER] for b in batches for i in range(0, len(b), SENT_TOGETHER)):
             own = [np.unique(gram_runs(np.frombuffer(data, np.uint8))[0]) for data in batch["data"]]
             grams = np.concatenate([np.zeros(0, np.uint64), *own])
             docs = np.repeat(batch["docs"].to_numpy(np.int32), [len(x) for x in own])
@@ -156,23 +169,29 @@ def _shared_grams(texts: DataFrame, groups: int) -> DataFrame:
             grams, docs = grams[order], docs[order]
             same = np.r_[False, (grams[1:] == grams[:-1]) & (docs[1:] == docs[:-1])]
             kept = ~(same & np.r_[False, same[:-1]])
-            grams, docs = grams[kept], docs[kept]
-            for group, rows in _dealt(grams, groups):
-                yield pd.DataFrame({"dealt": [group], "grams": [grams[rows].tobytes()], "docs": [docs[rows].tobytes()]})
+            dealt, short = _short(grams[kept], groups)
+            docs = docs[kept]
+            for group, rows in _dealt(dealt.astype(np.uint64), groups):
+                rows = rows[np.argsort(docs[rows], kind="stable")]
+                found, counts = np.unique(docs[rows], return_counts=True)
+                yield pd.DataFrame({"dealt": [group], "grams": [short[rows].tobytes()], "docs": [found.tobytes()],
+                                    "counts": [counts.astype(np.int32).tobytes()]})
 
     def shared(batch: pd.DataFrame) -> pd.DataFrame:
-        grams, docs = (np.frombuffer(b"".join(batch[c]), kind) for c, kind in (("grams", np.uint64), ("docs", np.int32)))
+        grams, docs, counts = (np.frombuffer(b"".join(batch[c]), kind) for c, kind in (
+            ("grams", np.uint32), ("docs", np.int32), ("counts", np.int32)))
+        docs = np.repeat(docs, counts)
         order = np.lexsort((docs, grams))
         grams, docs = grams[order], docs[order]
         same = grams[1:] == grams[:-1]
         kept = np.r_[False, same] | np.r_[same, False]
         kept &= np.r_[True, ~(same & (docs[1:] == docs[:-1]))]
         grams, docs = grams[kept], docs[kept]
-        parts = list(_dealt(docs.astype(np.uint64), groups))
-        return pd.DataFrame({"docs": np.array([g for g, _ in parts], np.int32), "grams": [grams[rows].tobytes() for _, rows in parts]})
+        parts = [(group, batch["dealt"].iloc[0], grams[rows].tobytes()) for group, rows in _dealt(docs.astype(np.uint64), groups)]
+        return pd.DataFrame(parts, columns=["docs", "dealt", "grams"])
 
-    sent = texts.select("docs", "data").mapInPandas(held, "dealt int, grams binary, docs binary")
-    return sent.groupBy("dealt").applyInPandas(shared, "docs int, grams binary")
+    sent = texts.select("docs", "data").mapInPandas(held, "dealt int, grams binary, docs binary, counts binary")
+    return sent.groupBy("dealt").applyInPandas(shared, "docs int, dealt int, grams binary")
 
 
 def _copies(texts: DataFrame) -> DataFrame:
@@ -191,33 +210,44 @@ def _row_keys(own: pd.DataFrame) -> list[tuple[int, int]]:
 def _blocks(texts: DataFrame, known: DataFrame, groups: int) -> DataFrame:
     """The text around each shared gram, dealt by the gram.
 
-    The columns of ``rows`` are gram, group of documents, document, tag, first suffix, number of
-    suffixes, and the number of the block within ``data``, which holds equal blocks once. Whole
-    copies of smaller documents are left out.
+    ``owners`` lists documents and their tags. ``rows`` has the number of the owner, the first suffix,
+    the number of suffixes, and the number of the block in the compressed ``data``, which holds equal blocks once;
+    ``grams`` has the gram of each block. Whole copies of smaller documents are left out.
     """
     def cut(own: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        shared = np.unique(np.frombuffer(b"".join(known["grams"].dropna()), np.uint64))
+        held = known[known["grams"].notna()]
+        shared = np.sort(np.concatenate([np.zeros(0, np.uint64), *(
+            np.frombuffer(grams, np.uint32).astype(np.uint64) * np.uint64(groups) + np.uint64(dealt)
+            for dealt, grams in zip(held["dealt"], held["grams"]))]))
         copies = set(_row_keys(known[known["grams"].isna()]))
-        rows, pieces = [], []
-        for (doc, tag), data in zip(_row_keys(own), own["data"]):
-            if not len(shared) or (doc, tag) in copies:
+        owners = _row_keys(own)
+        rows, found, pieces = [], [], []
+        for number, (owner, data) in enumerate(zip(owners, own["data"])):
+            if not len(shared) or owner in copies:
                 continue
             least, starts, ends = gram_runs(np.frombuffer(data, np.uint8))
-            kept = shared[np.minimum(np.searchsorted(shared, least), len(shared) - 1)] == least
+            dealt, short = _short(least, groups)
+            key = short.astype(np.uint64) * np.uint64(groups) + dealt.astype(np.uint64)
+            kept = shared[np.minimum(np.searchsorted(shared, key), len(shared) - 1)] == key
             starts, ends = starts[kept], ends[kept]
             pieces += [data[a:b] for a, b in zip(starts.tolist(), (ends + LENGTH - 1).tolist())]
-            rows.append(np.stack([least[kept].view(np.int64), np.full(len(starts), own["docs"].iloc[0]), np.full(len(starts), doc),
-                                  np.full(len(starts), tag), starts, ends - starts]))
-        out = []
+            found.append(key[kept])
+            rows.append(np.stack([np.full(len(starts), number), starts, ends - starts]).astype(np.int32))
+        out, packer = [], ZstdCompressor(level=1)
         if pieces:
-            table = np.concatenate(rows, axis=1)
-            for group, at in _dealt(table[0].view(np.uint64), groups):
+            table, keys, named = np.concatenate(rows, axis=1), np.concatenate(found), np.array(owners, np.int64)
+            for group, at in _dealt(keys, FINER * groups):
                 names: dict[bytes, int] = {}
-                block = [names.setdefault(pieces[i], len(names)) for i in at.tolist()]
-                out.append((group, np.vstack([table[:, at], block]).tobytes(), b"".join(names)))
-        return pd.DataFrame(out, columns=["dealt", "rows", "data"])
+                block = np.array([names.setdefault(pieces[i], len(names)) for i in at.tolist()], np.int32)
+                grams = np.zeros(len(names), np.uint32)
+                grams[block] = keys[at] // np.uint64(FINER * groups)
+                used, owner = np.unique(table[0, at], return_inverse=True)
+                out.append((group, own["docs"].iloc[0], named[used].tobytes(), np.vstack([owner, table[1:, at], block]).astype(np.int32).tobytes(),
+                            grams.tobytes(), packer.compress(b"".join(names))))
+        return pd.DataFrame(out, columns=["dealt", "docs", "owners", "rows", "grams", "data"])
 
-    return texts.groupBy("docs").cogroup(known.groupBy("docs")).applyInPandas(cut, "dealt int, rows binary, data binary")
+    return texts.groupBy("docs").cogroup(known.groupBy("docs")).applyInPandas(
+        cut, "dealt int, docs int, owners binary, rows binary, grams binary, data binary")
 
 
 def _repeats(blocks: DataFrame) -> DataFrame:
@@ -225,28 +255,39 @@ def _repeats(blocks: DataFrame) -> DataFrame:
     def sort(batch: pd.DataFrame) -> pd.DataFrame:
         # Equal blocks hold equal suffixes: one of them is sorted, for the smallest of their documents.
         names: dict[bytes, int] = {}
-        tables = []
-        for packed, data in zip(batch["rows"], batch["data"]):
-            table = np.frombuffer(packed, np.int64).reshape(7, -1).copy()
-            first = np.unique(table[6], return_index=True)[1]
-            ends = np.cumsum(table[5, first] + LENGTH - 1).tolist()
-            table[6] = np.array([names.setdefault(data[a:b], len(names)) for a, b in zip([0, *ends], ends)])[table[6]]
+        tables, owners, groups, known = [], [], [], 0
+        block_grams: list[np.ndarray] = []
+        unpacker = ZstdDecompressor()
+        for docs, owner, packed, grams, data in zip(*(batch[c] for c in ("docs", "owners", "rows", "grams", "data"))):
+            table = np.frombuffer(packed, np.int32).reshape(4, -1).astype(np.int64)
+            first = np.unique(table[3], return_index=True)[1]
+            ends = np.cumsum(table[2, first] + LENGTH - 1).tolist()
+            before, data = len(names), unpacker.decompress(data)
+            number = np.array([names.setdefault(data[a:b], len(names)) for a, b in zip([0, *ends], ends)])
+            block_grams.append(np.frombuffer(grams, np.uint32)[number >= before])
+            table[3] = number[table[3]]
+            table[0] += known
+            owners.append(np.frombuffer(owner, np.int64).reshape(-1, 2))
+            groups.append(np.full(len(owners[-1]), docs))
+            known += len(owners[-1])
             tables.append(table)
-        gram, docs, doc, tag, first, count, block = np.concatenate(tables, axis=1)
-        sizes, grams = np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
-        sizes[block], grams[block] = count, gram
+        owner, first, count, block = np.concatenate(tables, axis=1)
+        doc, tag = np.concatenate(owners)[owner].T
+        docs, grams = np.concatenate(groups)[owner], np.concatenate(block_grams)
+        sizes = np.zeros(len(names), np.int64)
+        sizes[block] = count
         least = np.full(len(names), LAST)
         np.minimum.at(least, block, doc)
         offsets = np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(names)), sizes)
-        lowest = least[owner]
+        holder = np.repeat(np.arange(len(names)), sizes)
+        lowest = least[holder]
         # A block whose gram no other block has shares its suffixes with none.
         _, inverse, times = np.unique(grams, return_inverse=True, return_counts=True)
-        met = np.flatnonzero((times[inverse] > 1)[owner])
+        met = np.flatnonzero((times[inverse] > 1)[holder])
         if len(met):
             text = np.frombuffer(b"".join(names), np.uint8)
             begins = np.cumsum(sizes + LENGTH - 1) - sizes - LENGTH + 1
-            at = begins[owner[met]] + met - offsets[owner[met]]
+            at = begins[holder[met]] + met - offsets[holder[met]]
             lowest[met] = least_owners(np.lib.stride_tricks.sliding_window_view(text, LENGTH)[at], lowest[met])
 
         each = np.repeat(np.arange(len(doc)), count)
