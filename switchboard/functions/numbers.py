@@ -15,9 +15,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Decimal numbers as exports write them, with the whole part on its own where there is no exponent.
+WHOLE = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
+DECIMAL = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+
+
 def whole_number(c: str | Column) -> Column:
-    """Text read as a number and truncated to a long; null when not a number."""
-    return _col(c).try_cast("double").try_cast("bigint")
+    """Text read as a decimal number and truncated to a long; null when not a number.
+
+    Suffixes and hexadecimal forms that a plain cast accepts (``12d``, ``0x1p3``) are not numbers
+    here, and whole numbers keep every digit.
+    """
+    text = _col(c).cast("string")
+    return (F.when(text.rlike(WHOLE), F.regexp_extract(text, WHOLE, 1).try_cast("bigint"))
+            .when(text.rlike(DECIMAL), text.try_cast("double").try_cast("bigint")))
 
 
 def zero_filled(c: str | Column) -> Column:

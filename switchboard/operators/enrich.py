@@ -314,16 +314,16 @@ def enrich_calls(calls: DataFrame, lookups: LookupSet, semantics: str = "referen
     return join_sub_service(out, lookups.sub_services, null_safe)
 
 
-def service_flags(calls: DataFrame, flags: dict[str, str], phone: str = "ref_phone_service",
+def service_flags(calls: DataFrame, flags: dict[str, list[str]], phone: str = "ref_phone_service",
                   queue: str = "ref_queue_service") -> DataFrame:
-    """``pipe_dataset_<flag>`` = 1 when the phone's or the queue's service is the flag's service."""
+    """``pipe_dataset_<flag>`` = 1 when the phone's or the queue's service sets the flag."""
     return calls.withColumns({
-        f"pipe_dataset_{name}": flag((F.col(phone) == service) | (F.col(queue) == service))
-        for name, service in flags.items()
+        f"pipe_dataset_{name}": flag(F.coalesce(F.col(phone).isin(services), F.lit(False)) | F.col(queue).isin(services))
+        for name, services in flags.items()
     })
 
 
-def analysis_layout(df: DataFrame, flags: dict[str, str]) -> DataFrame:
+def analysis_layout(df: DataFrame, flags: dict[str, list[str]]) -> DataFrame:
     """The analysis table's columns in reading order; raises naming any that are missing."""
     wanted = ANALYSIS_COLUMNS + [f"pipe_dataset_{name}" for name in flags]
     missing = [c for c in wanted if c not in df.columns]

@@ -120,14 +120,13 @@ def expand_phone_validity(phone_lookup: DataFrame, as_of: _dt.date | str) -> Dat
             .select(F.explode(days).alias("ref_phone_date"), "ref_phone", "ref_phone_service"))
 
 
-def service_flag_map(service_catalog: DataFrame, max_services: int = 10_000) -> dict[str, str]:
-    """``{flag_name: service}`` for catalogue services that set a flag.
+def service_flag_map(service_catalog: DataFrame) -> dict[str, list[str]]:
+    """``{flag_name: services}`` for catalogue services that set a flag; several may set the same one.
 
-    The catalogue is the vocabulary of permitted services, a small bounded
-    table; it is read once to lay out one flag column per service.
+    The catalogue is the vocabulary of permitted services. It is read once, since each flag is a
+    column of the analysis table.
     """
-    rows = (service_catalog.filter(F.col("flag_name").isNotNull())
-            .select("flag_name", "valid_service").limit(max_services + 1).collect())
-    if len(rows) > max_services:
-        raise LookupCheckError(f"service catalogue has more than {max_services} flagged services")
-    return {r["flag_name"]: r["valid_service"] for r in sorted(rows, key=lambda r: r["flag_name"])}
+    rows = (service_catalog.filter(F.col("flag_name").isNotNull() & F.col("valid_service").isNotNull())
+            .groupBy("flag_name").agg(F.sort_array(F.collect_set("valid_service")).alias("services"))
+            .orderBy("flag_name").collect())
+    return {r["flag_name"]: list(r["services"]) for r in rows}

@@ -127,38 +127,19 @@ def stage_counts(legs: DataFrame) -> DataFrame:
         F.coalesce(F.col("dropped_legs"), F.lit(0)).cast("bigint").alias("dropped_legs"))
 
 
-def crosstab(df: DataFrame, side: str, header: str, na_text: str = "N/A", sort_side_by_count: bool = False,
-             sort_header_by_count: bool = False, max_header_values: int = 500) -> DataFrame:
-    """Two-way counts with a total row and column and an ``na_text`` row/column for nulls.
-
-    Output columns: ``side``, ``row_kind``, ``TOTAL``, then
-    ``<header>_<value>`` per header value (as text, sorted as text unless
-    ``sort_header_by_count``; ``na_text`` last).  Rows: ``TOTAL`` first, then
-    side values (sorted in their own type, or by falling count), then
-    ``na_text``; ``row_kind`` is 0, 1 and 2 for these and the result is sorted.  Totals come from ``cube`` and
-    ``grouping()``, so data equal to ``TOTAL`` or ``na_text`` cannot be
-    mistaken for them.
+def crosstab(df: DataFrame, side: str, header: str, na_text: str = "N/A") -> DataFrame:
+    """Two-way counts with totals and an ``na_text`` row and column for nulls, one row per cell.
+
+    Output: ``side`` and ``header`` as text, ``side_kind``, ``header_kind`` and ``n``. A kind is 0 for a
+    total, 1 for a value and 2 for null, so values that read ``TOTAL`` or ``na_text`` stay apart from
+    the markers. Cells without rows are absent. Any number of different values fits.
     """
-    cells = df.select(F.col(side).alias("_s"), F.col(header).cast("string").alias("_h")) \
-        .cube("_s", "_h").agg(F.count(F.lit(1)).alias("n"), F.grouping("_s").alias("_gs"), F.grouping("_h").alias("_gh"))
-    head = cells.filter((F.col("_gs") == 1) & (F.col("_gh") == 0)).select("_h", "n")
-    order = [F.col("n").desc()] if sort_header_by_count else []
-    head_rows = head.orderBy(F.col("_h").isNull(), *order, F.col("_h").asc()).limit(max_header_values + 1).collect()
-    if len(head_rows) > max_header_values:
-        raise ValueError(f"{header} has more than {max_header_values} values; too wide for a crosstab")
-    labels = [(r["_h"], f"{header}_{na_text if r['_h'] is None else r['_h']}") for r in head_rows]
-
-    table = cells.groupBy("_s", "_gs").agg(
-        F.sum(F.when(F.col("_gh") == 1, F.col("n"))).alias("TOTAL"),
-        *[F.sum(F.when((F.col("_gh") == 0) & F.col("_h").eqNullSafe(F.lit(v)), F.col("n")).otherwise(0)).alias(name)
-          for v, name in labels])
-    kind = F.when(F.col("_gs") == 1, 0).when(F.col("_s").isNull(), 2).otherwise(1)
-    side_order = [F.col("TOTAL").desc()] if sort_side_by_count else []
-    label = F.when(F.col("_gs") == 1, F.lit("TOTAL")).when(F.col("_s").isNull(), F.lit(na_text)) \
-        .otherwise(F.col("_s").cast("string"))
-    ordered = table.orderBy(kind, *side_order, F.col("_s").asc())
-    return ordered.select(label.alias(side), kind.alias("row_kind"), F.col("TOTAL").cast("bigint").alias("TOTAL"),
-                          *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for _, name in labels])
+    cells = df.select(F.col(side).cast("string").alias("s"), F.col(header).cast("string").alias("h")).cube("s", "h").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping("s").alias("all_s"), F.grouping("h").alias("all_h"))
+    kind = lambda value, total: F.when(F.col(total) == 1, 0).when(F.col(value).isNull(), 2).otherwise(1)
+    label = lambda value, total: F.when(F.col(total) == 1, F.lit("TOTAL")).otherwise(F.coalesce(value, F.lit(na_text)))
+    return cells.select(label("s", "all_s").alias("side"), kind("s", "all_s").alias("side_kind"),
+                        label("h", "all_h").alias("header"), kind("h", "all_h").alias("header_kind"), "n")
 
 
 def profile_columns(df: DataFrame, columns: list[str] | None = None, elem_max: int = 20, buckets: int = 64) -> DataFrame:

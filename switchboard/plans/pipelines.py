@@ -39,7 +39,7 @@ def build_calls(legs: DataFrame, rule_set: str = "v2", semantics: str = "referen
     raise ValueError(f"unknown rule set {rule_set!r}")
 
 
-def analysis_table(calls: DataFrame, lookups: LookupSet, flags: dict[str, str], semantics: str = "reference",
+def analysis_table(calls: DataFrame, lookups: LookupSet, flags: dict[str, list[str]], semantics: str = "reference",
                    rule_set: str = "v2", on_conflict: str = "stop", legs: DataFrame | None = None) -> DataFrame:
     """Derived measures, lookup attributes and service flags, in the analysis layout.
 
@@ -89,7 +89,7 @@ class RefreshResult:
     status: DataFrame
 
 
-def monthly_call_refresh(spark: SparkSession, legs: DataFrame, lookups: LookupSet, flags: dict[str, str],
+def monthly_call_refresh(spark: SparkSession, legs: DataFrame, lookups: LookupSet, flags: dict[str, list[str]],
                          root: str, rule_set: str = "v2", semantics: str = "reference",
                          on_conflict: str = "stop") -> RefreshResult:
     """Build calls and the analysis table month by month, replacing each month's partition.

@@ -372,33 +372,28 @@ def service_flags(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_O
     """Per call row: each catalogue flag set by its dialled number's or its queue's service.
 
     The calls are never shuffled.  Dialled-number periods are expanded to
-    one row per number and day holding the set of services of that day
+    one row per number and day holding the set of flags of that day
     (overlapping periods merge there, so each flag appears once per call
     row), and queues to one row per queue; both are small and joined by
-    size-checked broadcast.  Services map to flags through the catalogue,
-    a bounded vocabulary read once.
+    size-checked broadcast.  The catalogue is joined to both, so several
+    services may set one flag.
     """
     t = Tables(spark, folder)
     calls = t.legs().select("contactid", "systemendpoint_address", "queue_name",
                             date_of_text("initiationtimestamp").alias("pipe_when_date"))
+    catalog = t.service_catalog.filter(F.col("flag_name").isNotNull()).select("valid_service", "flag_name")
     phone_days = (K.expand_phone_validity(t.phone_lookup, as_of)
-                  .groupBy("ref_phone", "ref_phone_date")
-                  .agg(F.collect_set("ref_phone_service").alias("_phone_services")))
-    queues = (t.queue_lookup.filter(F.col("ref_queue_service").isNotNull())
-              .groupBy("ref_queue").agg(F.collect_set("ref_queue_service").alias("_queue_services")))
-    flag_of = K.service_flag_map(t.service_catalog)
-    if not flag_of:
-        return calls.select("contactid", F.lit(None).cast("string").alias("flag_name")).limit(0)
-    service_to_flag = F.create_map(*[F.lit(x) for flag, service in flag_of.items() for x in (service, flag)])
+                  .join(catalog, F.col("ref_phone_service") == F.col("valid_service"))
+                  .groupBy("ref_phone", "ref_phone_date").agg(F.collect_set("flag_name").alias("_phone_flags")))
+    queues = (t.queue_lookup.join(catalog, F.col("ref_queue_service") == F.col("valid_service"))
+              .groupBy("ref_queue").agg(F.collect_set("flag_name").alias("_queue_flags")))
     joined = (calls
               .join(K.broadcast_checked(phone_days),
                     (calls["systemendpoint_address"] == phone_days["ref_phone"])
                     & (calls["pipe_when_date"] == phone_days["ref_phone_date"]), "left")
               .join(K.broadcast_checked(queues), calls["queue_name"] == queues["ref_queue"], "left"))
-    services = F.array_union(F.coalesce(F.col("_phone_services"), F.array().cast("array<string>")),
-                             F.coalesce(F.col("_queue_services"), F.array().cast("array<string>")))
-    flags = F.array_distinct(F.filter(F.transform(services, lambda s: F.try_element_at(service_to_flag, s)),
-                                      lambda f: f.isNotNull()))
+    none = F.array().cast("array<string>")
+    flags = F.array_union(F.coalesce("_phone_flags", none), F.coalesce("_queue_flags", none))
     return joined.select("contactid", F.explode(flags).alias("flag_name"))
 
 
@@ -517,8 +512,9 @@ def snapshot_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_sub_services(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept seed rows of the sub-service lookup with how often each number is listed."""
-    kept = K.sub_service_lookup(Tables(spark, folder).sub_services)
+    """Save the kept seed rows as the sub-service lookup and return them with how often each number is listed."""
+    saved = SK.write_lookup(K.sub_service_lookup(Tables(spark, folder).sub_services), fresh_dir(spark, "seed"), "sub_services")
+    kept = spark.read.parquet(saved)
     return kept.select("ref_alink_phone", "ref_alink_service",
                        F.count(F.lit(1)).over(L.Window.partitionBy("ref_alink_phone")).alias("n"))
 
@@ -560,7 +556,7 @@ def pivot_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def crosstab(spark: SparkSession, folder: str, side: str = "initiationmethod",
              header: str = "disconnectreason") -> DataFrame:
-    """Two-way counts of two leg columns with totals and N/A for nulls."""
+    """Two-way counts of two leg columns with totals and N/A for nulls, one row per cell."""
     return R.crosstab(_legs(spark, folder), side, header)
 
 
@@ -604,6 +600,11 @@ def reconcile_call_ids(spark: SparkSession, folder: str, semantics: str = "refer
     return R.reconcile_call_ids(legs, C.build_calls_v1(legs), C.build_calls_v2(legs), semantics)
 
 
+def count_call_id_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ids differ between the raw sets and the calls of either rule set."""
+    return R.reconcile_summary(reconcile_call_ids(spark, folder))
+
+
 def daily_queue_service_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and queue: inbound calls queued, answered and abandoned (second rule set)."""
     calls = C.build_calls_v2(_legs(spark, folder))

@@ -48,13 +48,11 @@ def test_outcome_flag_laws(spark, folder):
 
 def test_crosstab_cells_add_up(spark, folder):
     table = Q.crosstab(spark, folder).collect()
-    cells = [c for c in table[0].asDict() if c.startswith("disconnectreason_")]
-    total = next(r for r in table if r["initiationmethod"] == "TOTAL")
-    assert total["TOTAL"] == spark.read.parquet(os.path.join(folder, "ctr_legs.parquet")).count()
-    for r in table:
-        assert sum(r[c] for c in cells) == r["TOTAL"]
-    for c in cells:
-        assert sum(r[c] for r in table if r["initiationmethod"] != "TOTAL") == total[c]
+    legs = spark.read.parquet(os.path.join(folder, "ctr_legs.parquet")).count()
+    for of_side in (True, False):
+        for of_header in (True, False):
+            cells = [r["n"] for r in table if (r["side_kind"] == 0) == of_side and (r["header_kind"] == 0) == of_header]
+            assert sum(cells) == legs
 
 
 def test_stage_counts_add_up(spark, folder):

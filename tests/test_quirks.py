@@ -5,6 +5,10 @@ Every input row below is made up for the test.
 
 from pyspark.sql import functions as F
 
+from switchboard.functions.dates import is_real_date
+from switchboard.functions.numbers import whole_number
+from switchboard.operators.enrich import service_flags
+from switchboard.operators.lookups import service_flag_map
 from switchboard.functions.prompts import clean_prompt
 from switchboard.operators import enrich as E
 from switchboard.operators import measures as M
@@ -77,8 +81,39 @@ def test_month_bounds_are_exclusive(spark):
 
 def test_crosstab_data_equal_to_markers_stays_data(spark):
     df = spark.createDataFrame([("TOTAL", "x"), ("a", None), (None, "x")], "s string, h string")
-    rows = R.crosstab(df, "s", "h").collect()
-    totals = [r for r in rows if r["s"] == "TOTAL"]
-    assert len(totals) == 2
-    assert sorted(r["TOTAL"] for r in totals) == [1, 3]
-    assert any(r["s"] == "N/A" for r in rows)
+    totals = [r for r in R.crosstab(df, "s", "h").collect() if r["side"] == "TOTAL" and r["header_kind"] == 0]
+    assert sorted((r["side_kind"], r["n"]) for r in totals) == [(0, 3), (1, 1)]
+
+
+def test_crosstab_takes_any_number_and_kind_of_values(spark):
+    values = [f"v{i}" for i in range(501)] + ["v1.2", "Yes", "YES", "N/A", None]
+    cells = {(r["header"], r["header_kind"]): r["n"] for r in
+             R.crosstab(spark.createDataFrame([("a", v) for v in values], "s string, h string"), "s", "h").collect() if r["side_kind"] == 1}
+    assert len(cells) == len(values) + 1
+    assert cells["TOTAL", 0] == len(values) and cells["N/A", 1] == cells["N/A", 2] == cells["Yes", 1] == 1
+
+
+def test_text_that_is_not_a_decimal_number_is_null(spark):
+    want = {"37": 37, "37.0": 37, " 5 ": 5, "-2.9": -2, "1e3": 1000, ".5": 0, "9007199254740993": 9007199254740993,
+            "12d": None, "0x1p3": None, "1f": None, "": None, "NaN": None, "Infinity": None, "1 2": None}
+    df = spark.createDataFrame([(k,) for k in want], "t string")
+    assert {r["t"]: r["n"] for r in df.select("t", whole_number("t").alias("n")).collect()} == want
+    dates = spark.createDataFrame([("2026-1d-05",), ("2026-01-05",)], "t string")
+    assert [r[0] for r in dates.orderBy("t").select(is_real_date("t")).collect()] == [True, False]
+
+
+def test_services_that_share_a_flag_both_set_it(spark):
+    catalog = spark.createDataFrame([("A", "f"), ("B", "f"), ("C", None)], "valid_service string, flag_name string")
+    flags = service_flag_map(catalog)
+    assert flags == {"f": ["A", "B"]}
+    calls = spark.createDataFrame([("A", None), (None, "B"), ("C", "C"), (None, None)], "ref_phone_service string, ref_queue_service string")
+    assert [r["pipe_dataset_f"] for r in service_flags(calls, flags).collect()] == [1, 1, 0, 0]
+
+
+def test_a_backup_is_never_replaced(spark):
+    from switchboard.session import fresh_dir
+    from switchboard.sources.lookups import backup_path, publish_with_backup
+    root, tables = fresh_dir(spark, "publish-test"), [spark.range(n) for n in (1, 2, 3)]
+    publish_with_backup(tables[0], tables[1], root, "x", "2026-01-01")
+    publish_with_backup(tables[1], tables[2], root, "x", "2026-01-01")
+    assert spark.read.parquet(backup_path(root, "x", "2026-01-01")).count() == 1
