@@ -23,17 +23,20 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of pieces that one encoding query takes, and ids that one decoding query takes.
-QUERY_BYTES = 1_000_000
-QUERY_IDS = 300_000
+QUERY_BYTES = 300_000
+QUERY_IDS = 100_000
 #: Characters of text whose new pieces are gathered for a query.
-BATCH_CHARS = 3_000_000
+BATCH_CHARS = 1_000_000
+#: Where no piece can straddle: white space after another character.
+CUT = regex.compile(r"(?<=\S)\s")
 #: Pieces whose ids a Python worker remembers; its memory is emptied when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: Rows know their right neighbour. A pair's rank and place make one number, so its minimum is the
-#: leftmost pair of least rank; ids are below 2^31 and places below 2^32.
+#: leftmost pair of least rank; ids are below 2^31 and places below 2^32. Only the latest state of each
+#: position is kept, so a very long word takes no more memory than its bytes.
 ENCODE = """
-WITH RECURSIVE tokens AS (
+WITH RECURSIVE tokens(piece, pos, id, next_pos, next_id, step) USING KEY (piece, pos) AS (
     SELECT piece, pos, id, lead(pos) OVER w AS next_pos, lead(id) OVER w AS next_id, 0 AS step
     FROM start WINDOW w AS (PARTITION BY piece ORDER BY pos)
     UNION ALL
@@ -70,6 +73,16 @@ def read_ranks(path: str) -> pd.DataFrame:
                          "id": lines[:, 1].astype(np.int32)})
 
 
+def parts(text: str) -> Iterator[str]:
+    """A text in order, cut where pieces end, so that a very long one is not split into pieces at once."""
+    begin = 0
+    while begin < len(text):
+        cut = CUT.search(text, begin + BATCH_CHARS)
+        end = cut.start() if cut else len(text)
+        yield text[begin:end]
+        begin = end
+
+
 class Tokenizer:
     """The merge table and vocabulary of a ranks file in an in-memory DuckDB of one task."""
 
@@ -118,20 +131,26 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, in order."""
-        found: list[np.ndarray] = []
-        begin = 0
-        while begin < len(texts):
-            end, chars = begin, 0
-            while end < len(texts) and (end == begin or chars + len(texts[end]) <= BATCH_CHARS):
-                chars += len(texts[end])
-                end += 1
-            split = [self.split.findall(text) for text in texts[begin:end]]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.learn([piece for piece in set().union(*split) if piece not in self.known])
-            found += [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in split]
-            begin = end
-        return found
+        found: list[list[bytes]] = [[] for _ in texts]
+        batch: list[tuple[int, str]] = []
+        chars = 0
+        for owner, text in enumerate(texts):
+            for part in parts(text):
+                batch.append((owner, part))
+                chars += len(part)
+                if chars >= BATCH_CHARS:
+                    self._encode_parts(batch, found)
+                    batch, chars = [], 0
+        self._encode_parts(batch, found)
+        return [np.frombuffer(b"".join(ids), np.int32) for ids in found]
+
+    def _encode_parts(self, batch: list[tuple[int, str]], found: list[list[bytes]]) -> None:
+        split = [self.split.findall(part) for _, part in batch]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.learn([piece for piece in set().union(*split) if piece not in self.known])
+        for (owner, _), pieces in zip(batch, split):
+            found[owner].append(b"".join(map(self.known.__getitem__, pieces)))
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes of each list of ids; long lists are taken in parts."""

@@ -17,7 +17,7 @@ def reference():
 
 def test_ids_match_the_library_and_decode_to_the_text(spark, reference):
     texts = [*ODD_TEXTS, *(babble(i, 300) for i in range(20)), "aaaaaaaaaaaaaaaaaaaaab" * 40, "we'll  \n\n go <|endoftext|>",
-             "Überraschung ١٢٣ ½ 東京　タワー \U0001f469‍\U0001f4bb", "x" * 5000]
+             "Überraschung ١٢٣ ½ 東京　タワー \U0001f469‍\U0001f4bb", "x" * 5000, babble(7, 300_000)]
     got = {r["doc_id"]: r for r in byte_bpe.round_trip(documents(spark, texts)).collect()}
     for i, text in enumerate(texts):
         ids = reference.encode_ordinary(text or "")
