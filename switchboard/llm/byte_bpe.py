@@ -29,8 +29,10 @@ QUERY_IDS = 100_000
 BATCH_CHARS = 1_000_000
 #: Where no piece can straddle: white space after another character.
 CUT = regex.compile(r"(?<=\S)\s")
+#: Rows of an Arrow batch that are worked on, and returned, at once.
+SLICE_ROWS = 500
 #: Pieces whose ids a Python worker remembers; its memory is emptied when it is full.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 #: Rows know their right neighbour. A pair's rank and place make one number, so its minimum is the
 #: leftmost pair of least rank; ids are below 2^31 and places below 2^32. Only the latest state of each
@@ -87,7 +89,7 @@ class Tokenizer:
     """The merge table and vocabulary of a ranks file in an in-memory DuckDB of one task."""
 
     def __init__(self, ranks: pd.DataFrame):
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self.db.execute("CREATE TABLE vocabulary AS SELECT hex, id FROM ranks")
         # Two tokens merge if their bytes together are a token; its rank decides which pair goes first.
         self.db.execute("""
@@ -177,6 +179,12 @@ def _tokenizer(key: str, ranks: pd.DataFrame) -> Tokenizer:
     return _tokenizers[key]
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for begin in range(0, len(batch), SLICE_ROWS):
+            yield batch.iloc[begin:begin + SLICE_ROWS]
+
+
 def default_ranks_path() -> str:
     """The ranks file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
@@ -193,7 +201,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
 
     def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(path, ranks.value)
-        for batch in batches:
+        for batch in _slices(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": tokenizer.encode(batch["text"].fillna("").tolist())})
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -207,7 +215,7 @@ def decode(tokens: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(path, ranks.value)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [np.zeros(0, np.int32) if x is None else np.asarray(x, np.int32) for x in batch["ids"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "data": tokenizer.decode(ids)})
 
@@ -226,7 +234,7 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(path, ranks.value)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = tokenizer.encode(batch["text"].fillna("").tolist())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "data": tokenizer.decode(ids)})
 
