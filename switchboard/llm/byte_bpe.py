@@ -30,9 +30,9 @@ BATCH_CHARS = 1_000_000
 #: Where no piece can straddle: white space after another character.
 CUT = regex.compile(r"(?<=\S)\s")
 #: Rows of an Arrow batch that are worked on, and returned, at once.
-SLICE_ROWS = 500
+SLICE_ROWS = 2_000
 #: Pieces whose ids a Python worker remembers; its memory is emptied when it is full.
-REMEMBERED = 150_000
+REMEMBERED = 800_000
 
 #: Rows know their right neighbour. A pair's rank and place make one number, so its minimum is the
 #: leftmost pair of least rank; ids are below 2^31 and places below 2^32. Only the latest state of each
