@@ -1,23 +1,23 @@
 """Finding benchmark questions in a corpus, also when their numbers, names or units were changed.
 
-Texts are put into canonical form: numbers, units and names become typed slots. Documents are cut
-into windows of consecutive words in that form, one after the other, and joined by hash with the
-benchmark's windows, which start at every word. A question of 13 words or more thus meets a whole
-window wherever it stands. Each match is then compared word by word, and its slots with it: a
-re-parameterised question replaces each value by one other value throughout.
+Texts are put into canonical form: numbers with their units and names become typed slots. Windows of
+consecutive words in that form start at every word of a document and of a question and are joined
+by hash. They span at most half a question, so that one changed word leaves a whole window on one
+side of it. Each match is then compared word by word, and its slots with it: a re-parameterised
+question replaces each value by one other value throughout.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.llm.staging import stage
 
-#: Words in a window; questions of n words, under 13, use windows of (n + 1) / 2.
+#: Words in a window; questions of n words, under 14, use windows of n / 2, and those of 3 words windows of 2.
 WINDOW = 7
+#: Benchmark windows that every executor may hold; more are joined as Spark sees fit.
+HELD_WINDOWS = 2_000_000
 #: Share of a question's words that a document must hold, in their places.
 COVERAGE = 0.7
 
@@ -27,43 +27,33 @@ UNITS = ("%", "km", "cm", "mm", "m", "kg", "mg", "g", "ml", "l", "h", "s", "ms",
          "grams?", "lit(?:er|re)s?", "hours?", "minutes?", "seconds?", "days?", "weeks?", "months?",
          "years?", "dollars?", "euros?", "cents?", "percent")
 
-#: Private-use characters that open a slot.
+#: Private-use characters that open a slot, and the one between a number and its unit.
 NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
 NUMBER_PATTERN = rf"(\d+(?:[.,]\d+)*)(?:\s?({'|'.join(u.replace('$', '[$]') for u in UNITS)})(?![\p{{L}}\d]))?"
 #: A capitalised word inside a sentence.
 NAME_PATTERN = r"(\p{Lu}(?<=[\p{Ll}\d,;:] .)\p{Ll}+)"
-#: White space and punctuation up to U+00BF, but for full stops and commas; other marks stay in their words.
-GAPS = r"\x00-\x20!-+\-/:-@\[-`{-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF"
+#: A slot with its value, or a word: what stands between white space and punctuation up to U+00BF.
+WORD_PATTERN = rf"[{NUMBER}{NAME}][^ ]*+|[^\x00-/:-@\[-`{{-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF{NUMBER}{NAME}]++"
 
 
 def canonical_words(text: Column) -> Column:
     """The words of a text in lower case; those that fill a slot begin with the slot's character.
 
-    Every number is followed by a slot for its unit, which may be empty.
+    A number and its unit fill one slot.
     """
     named = F.regexp_replace(F.coalesce(text, F.lit("")), NAME_PATTERN, f" {NAME}$1 ")
-    slotted = F.regexp_replace(named, NUMBER_PATTERN, f" {NUMBER}$1 {UNIT}$2 ")
-    return F.filter(F.split(F.lower(slotted), rf"(?:[{GAPS}]|[.,](?!\d))+"), lambda word: word != "")
-
-
-def _template(text: Column) -> Column:
-    """The canonical words of a text, parted by spaces, without the values of their slots."""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), NAME_PATTERN, f" {NAME} ")
-    slotted = F.regexp_replace(named, NUMBER_PATTERN, f" {NUMBER} {UNIT} ")
-    return F.regexp_replace(F.lower(slotted), f"[{GAPS}.,]+", " ")
-
+    slotted = F.regexp_replace(named, NUMBER_PATTERN, f" {NUMBER}$1{UNIT}$2 ")
+    return F.regexp_extract_all(F.lower(slotted), F.lit(WORD_PATTERN), F.lit(0))
 
-def _windows(template: Column, width: int) -> Column:
-    """A template cut into runs of so many words; a shorter rest is left out."""
-    return F.regexp_extract_all(template, F.lit(rf"[^ ]++(?: ++[^ ]++){{{width - 1}}}"), F.lit(0))
 
-
-def _window_hash(window: Column) -> Column:
-    return F.xxhash64(F.replace(window, F.lit(" "), F.lit("")))
+def _windows(words: Column) -> Column:
+    """For each word, the run of ``WINDOW`` words that it begins, without the values of slots; shorter at the end."""
+    template = F.concat_ws(" ", F.transform(words, _without_value))
+    return F.regexp_extract_all(template, F.lit(rf"(?=([^ ]++(?: [^ ]++){{0,{WINDOW - 1}}}))[^ ]++"), F.lit(1))
 
 
 def _is_slot(word: Column) -> Column:
-    return word.between(NUMBER, UNIT + "\uffff")
+    return word.between(NUMBER, NAME + "\uffff")
 
 
 def _without_value(word: Column) -> Column:
@@ -71,16 +61,23 @@ def _without_value(word: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The telling windows of each question: at least half of their words are not slots."""
+    """The telling windows of each question: at least half of their words are not slots.
+
+    A question without such a window keeps all that hold a word.
+    """
     items = benchmark.select(F.col(id_col).alias("item_id"), canonical_words(F.col(text_col)).alias("item_words"))
-    items = items.where("size(item_words) > 0").withColumn(
-        "width", F.least(F.floor((F.size("item_words") + 1) / 2), F.lit(WINDOW)).cast("int"))
-    starts = F.sequence(F.lit(0), F.size("item_words") - F.col("width"))
-    found = items.select("item_id", "item_words", "width", F.explode(starts).alias("item_at"))
-    piece = F.slice("item_words", F.col("item_at") + 1, F.col("width"))
-    literal = F.size(F.filter(piece, lambda word: ~_is_slot(word)))
-    return found.where(2 * literal >= F.col("width")).withColumn(
-        "hash", _window_hash(F.concat_ws(" ", F.transform(piece, _without_value))))
+    n = F.size("item_words")
+    items = items.where(n > 0).withColumn(
+        "width", F.when(n <= 3, F.floor((n + 1) / 2)).otherwise(F.least(F.floor(n / 2), F.lit(WINDOW))).cast("int"))
+    windows = F.transform(F.sequence(F.lit(0), n - F.col("width")), lambda at: F.struct(
+        at.alias("item_at"), F.slice("item_words", at + 1, F.col("width")).alias("piece")))
+    literal = lambda window: F.size(F.filter(window["piece"], lambda word: ~_is_slot(word)))
+    items = items.withColumn("worded", F.filter(windows, lambda window: literal(window) > 0))
+    telling = F.filter("worded", lambda window: 2 * literal(window) >= F.col("width"))
+    kept = items.withColumn("telling", telling).select(
+        "item_id", "item_words", "width", F.inline(F.when(F.size("telling") > 0, F.col("telling")).otherwise(F.col("worded"))))
+    return kept.select("item_id", "item_words", "width", "item_at",
+                       F.xxhash64(F.concat_ws(" ", F.transform("piece", _without_value))).alias("hash"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -98,13 +95,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = stage(benchmark_windows(benchmark, item_id_col, item_text_col), "benchmark-windows")
     widths = [row["width"] for row in items.select("width").distinct().collect()]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    templates = texts.select("doc_id", _template(F.col("text")).alias("template"))
-    found = reduce(DataFrame.union, (
-        templates.select("doc_id", F.posexplode(_windows(F.col("template"), n)).alias("at", "window")).select(
-            "doc_id", (F.col("at") * n).alias("at"), F.lit(n).alias("width"), _window_hash(F.col("window")).alias("hash"))
-        for n in widths or [WINDOW]))
-    spots = stage(found.join(items, ["width", "hash"]).select(
-        "doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "benchmark-spots")
+    begun = texts.select("doc_id", F.posexplode(_windows(canonical_words(F.col("text")))).alias("at", "window"))
+    found = begun.select("doc_id", "at", F.explode(F.array(*(
+        F.xxhash64(F.substring_index("window", " ", n)) for n in widths or [WINDOW]))).alias("hash"))
+    known = items.select("hash", "item_id", "item_at")
+    spots = found.join(F.broadcast(known) if known.count() <= HELD_WINDOWS else known, "hash").select(
+        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    questions = items.select("item_id", "item_words").distinct()
+    spots = stage(spots.join(questions, "item_id"), "benchmark-spots")
 
     before = F.array_repeat(F.lit(""), F.greatest(-F.col("shift"), F.lit(0)))
     doc_words = F.slice(F.concat(before, canonical_words(F.col("text"))), F.greatest(F.col("shift"), F.lit(0)) + 1,

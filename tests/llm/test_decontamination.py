@@ -34,6 +34,22 @@ def test_short_questions_match_as_a_whole(spark):
     assert hits(contaminated(docs, benchmark(spark, ["Who wrote Faust?", "7 km"]))) == [(0, 0)]
 
 
+def test_questions_full_of_numbers_are_found_at_every_word(spark):
+    # Made-up questions.
+    items = ["What is 12 plus 30 minus 7 plus 5 times 2?", "Anna buys 12 pens and 30 books, how much is it?",
+             "Add 3, 5, 8, 13, 21, 34, 55, 89", "How fast is 90 km/h or 20 °C or 5 % for 30 minutes, 7 kg and 4 $ each?"]
+    texts = [f"{babble(at, at)}. {item} {babble(-at, 20)}" for item in items for at in range(8)]
+    got = hits(contaminated(documents(spark, texts), benchmark(spark, items)))
+    assert got == [(i, i // 8) for i in range(len(texts))]
+
+
+def test_one_changed_word_hides_no_question(spark):
+    for size in (5, 13, 16):
+        words = babble(size, size).split()
+        texts = [" ".join([babble(at, 9), *words[:at], "zzz", *words[at + 1:], babble(-at, 9)]) for at in range(size)]
+        assert hits(contaminated(documents(spark, texts), benchmark(spark, [" ".join(words)]))) == [(i, 0) for i in range(size)]
+
+
 def test_every_planted_item_is_found_and_nothing_else(spark):
     items = [babble(1000 + i, 15 + i) for i in range(20)]
     texts = [f"{babble(i, 80)} {items[i % 20] if i % 3 == 0 else ''} {babble(-i, 80)}" for i in range(120)]
