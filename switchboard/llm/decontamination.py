@@ -3,8 +3,8 @@
 Texts are put into canonical form: numbers with their units and names become typed slots. Windows of
 consecutive words in that form start at every word of a document and of a question and are joined
 by hash. They span at most half a question, so that one changed word leaves a whole window on one
-side of it. Each match is then compared word by word, and its slots with it: a re-parameterised
-question replaces each value by one other value throughout.
+side of it. Each match is then compared word by word, also where words were added or dropped, and
+its slots with it: a re-parameterised question replaces each value by one value throughout.
 """
 
 from __future__ import annotations
@@ -21,27 +21,32 @@ HELD_WINDOWS = 2_000_000
 #: Share of a question's words that a document must hold, in their places.
 COVERAGE = 0.7
 
+#: Places by which words may have moved within a question, as others were added or dropped before them.
+MOVED = 3
+
 #: Units that may follow a number.
 UNITS = ("%", "km", "cm", "mm", "m", "kg", "mg", "g", "ml", "l", "h", "s", "ms", "min", "mph", "km/h",
          "°C", "°F", "€", "$", "£", "USD", "EUR", "miles?", "feet", "foot", "inch(?:es)?", "met(?:er|re)s?",
          "grams?", "lit(?:er|re)s?", "hours?", "minutes?", "seconds?", "days?", "weeks?", "months?",
          "years?", "dollars?", "euros?", "cents?", "percent")
 
-#: Private-use characters that open a slot, and the one between a number and its unit.
-NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
+#: Private-use characters that open a slot, and those between a number and its unit and between names.
+NUMBER, NAME, UNIT, AND = "\ue000", "\ue001", "\ue002", "\ue003"
 NUMBER_PATTERN = rf"(\d+(?:[.,]\d+)*)(?:\s?({'|'.join(u.replace('$', '[$]') for u in UNITS)})(?![\p{{L}}\d]))?"
 #: A capitalised word inside a sentence.
 NAME_PATTERN = r"(\p{Lu}(?<=[\p{Ll}\d,;:] .)\p{Ll}+)"
-#: A slot with its value, or a word: what stands between white space and punctuation up to U+00BF.
-WORD_PATTERN = rf"[{NUMBER}{NAME}][^ ]*+|[^\x00-/:-@\[-`{{-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF{NUMBER}{NAME}]++"
+#: A slot with its value, or a word in lower case: what stands between white space and punctuation up to U+00BF.
+#: The class names what it takes, as one that names what it leaves out is many times slower.
+WORD_PATTERN = rf"[{NUMBER}{NAME}][^ ]*+|[a-z\xC0-\x{{10FFFF}}0-9\xAA\xB5\xBA]++"
 
 
 def canonical_words(text: Column) -> Column:
     """The words of a text in lower case; those that fill a slot begin with the slot's character.
 
-    A number and its unit fill one slot.
+    A number and its unit fill one slot, and so do names in a row.
     """
     named = F.regexp_replace(F.coalesce(text, F.lit("")), NAME_PATTERN, f" {NAME}$1 ")
+    named = F.replace(named, F.lit(f"   {NAME}"), F.lit(AND))
     slotted = F.regexp_replace(named, NUMBER_PATTERN, f" {NUMBER}$1{UNIT}$2 ")
     return F.regexp_extract_all(F.lower(slotted), F.lit(WORD_PATTERN), F.lit(0))
 
@@ -84,9 +89,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and benchmark question that it holds.
 
-    Returns ``doc_id``, ``item_id``, ``matched`` (words of the question found in their places at the
-    best spot of the document; slots match by type) and ``words`` (those the question has).
-    Questions are reported from ``COVERAGE`` of their words, if their slots are filled consistently.
+    Returns ``doc_id``, ``item_id``, ``matched`` (words of the question found at the best spot of the
+    document; slots match by type) and ``words`` (those the question has). A word counts in its place,
+    or up to ``MOVED`` places off together with a neighbour. Questions are reported from ``COVERAGE`` of
+    their words, if each value in their slots stands for one value of the document.
 
     Null and empty texts hold nothing and are not held by anything; questions made of slots alone
     are never reported. Rows with a null id cannot be named and are left out. Repeated rows are
@@ -95,7 +101,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = stage(benchmark_windows(benchmark, item_id_col, item_text_col), "benchmark-windows")
     widths = [row["width"] for row in items.select("width").distinct().collect()]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    begun = texts.select("doc_id", F.posexplode(_windows(canonical_words(F.col("text")))).alias("at", "window"))
+    # The outer form spares a filter on empty lists, which would cut every text once more.
+    begun = texts.select("doc_id", F.posexplode_outer(_windows(canonical_words(F.col("text")))).alias("at", "window"))
     found = begun.select("doc_id", "at", F.explode(F.array(*(
         F.xxhash64(F.substring_index("window", " ", n)) for n in widths or [WINDOW]))).alias("hash"))
     known = items.select("hash", "item_id", "item_at")
@@ -104,19 +111,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     questions = items.select("item_id", "item_words").distinct()
     spots = stage(spots.join(questions, "item_id"), "benchmark-spots")
 
-    before = F.array_repeat(F.lit(""), F.greatest(-F.col("shift"), F.lit(0)))
-    doc_words = F.slice(F.concat(before, canonical_words(F.col("text"))), F.greatest(F.col("shift"), F.lit(0)) + 1,
-                        F.size("item_words"))
-    pairs = F.arrays_zip(F.col("item_words").alias("ours"), doc_words.alias("theirs"))
-    same = F.filter("pairs", lambda p: _without_value(p["ours"]) == _without_value(p["theirs"]))
-    compared = texts.join(spots, "doc_id").select(
-        "doc_id", "item_id", F.size("item_words").alias("words"), pairs.alias("pairs")).withColumn("same", same)
-    slots = compared.withColumn("slots", F.array_distinct(F.filter("same", lambda p: _is_slot(p["ours"]))))
-    kinds = F.size("slots")
-    consistent = slots.where((F.size(F.array_distinct("slots.ours")) == kinds)
-                             & (F.size(F.array_distinct("slots.theirs")) == kinds))
-    return consistent.groupBy("doc_id", "item_id").agg(
-        F.max(F.size("same")).alias("matched"), F.first("words").alias("words")).where(
+    # The document's words from MOVED places before the question to MOVED places after it.
+    start = F.col("shift") - MOVED
+    before = F.array_repeat(F.lit(""), F.greatest(-start, F.lit(0)).cast("int"))
+    around = F.slice(F.concat(before, canonical_words(F.col("text"))), F.greatest(start, F.lit(0)) + 1, F.size("item_words") + 2 * MOVED)
+    compared = texts.join(spots, "doc_id").select("doc_id", "item_id", "item_words", around.alias("around"))
+    compared = compared.withColumn("ours", F.transform("item_words", _without_value)).withColumn(
+        "theirs", F.transform("around", _without_value))
+    places = F.sequence(F.lit(0), F.size("ours") - 1)
+    met = lambda at, moved: F.coalesce(F.get("ours", at) == F.get("theirs", at + MOVED + moved), F.lit(False))
+    moves = sorted(range(-MOVED, MOVED + 1), key=abs)
+    place = lambda at: F.coalesce(*(F.when(
+        met(at, moved) & (F.lit(moved == 0) | met(at - 1, moved) | met(at + 1, moved)), at + MOVED + moved) for moved in moves))
+    pairs = F.transform(places, lambda at: F.struct(F.get("item_words", at).alias("ours"), F.get("around", place(at)).alias("theirs")))
+    same = compared.select("doc_id", "item_id", F.size("ours").alias("words"),
+                           F.filter(pairs, lambda pair: pair["theirs"].isNotNull()).alias("same"))
+    slots = same.withColumn("slots", F.array_distinct(F.filter("same", lambda pair: _is_slot(pair["ours"]))))
+    # Judged within the aggregate: as a filter it would move below the steps above and repeat them for each use.
+    consistent = F.size(F.array_distinct("slots.ours")) == F.size("slots")
+    return slots.groupBy("doc_id", "item_id").agg(
+        F.max(F.when(consistent, F.size("same"))).alias("matched"), F.first("words").alias("words")).where(
         F.col("matched") >= COVERAGE * F.col("words"))
 
 

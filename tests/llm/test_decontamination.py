@@ -50,6 +50,16 @@ def test_one_changed_word_hides_no_question(spark):
         assert hits(contaminated(documents(spark, texts), benchmark(spark, [" ".join(words)]))) == [(i, 0) for i in range(size)]
 
 
+def test_added_and_dropped_words_longer_names_and_equal_values_hide_no_question(spark):
+    # Made-up reworkings of the question.
+    texts = [QUESTION.replace("apples to his", "apples then to his"), QUESTION.replace("gives 5 apples to", "gives 5 apples"),
+             QUESTION.replace("Anton", "Anna Maria"), QUESTION.replace("12 red", "8 red").replace("5 apples", "8 apples"),
+             QUESTION.replace("a boy", "a small boy").replace("to his", "over to his").replace("now, if", "if")]
+    items = [QUESTION, "If Tom has 12 apples and 5 pears, how many fruits are there?"]
+    texts += [f"{babble(1, 30)}. If Tom has 8 apples and 8 pears, how many fruits are there?"]
+    assert hits(contaminated(documents(spark, texts), benchmark(spark, items))) == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (5, 1)]
+
+
 def test_every_planted_item_is_found_and_nothing_else(spark):
     items = [babble(1000 + i, 15 + i) for i in range(20)]
     texts = [f"{babble(i, 80)} {items[i % 20] if i % 3 == 0 else ''} {babble(-i, 80)}" for i in range(120)]
