@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.llm import byte_bpe, decontamination, exact_dedup, html_text, licences, repeated_text, simhash, toxicity
+from switchboard.llm import byte_bpe, decontamination, exact_dedup, html_text, licences, repeated_text, simhash, toxicity, url_filter
 from switchboard.sources.tables import read_table
 
 
@@ -52,3 +52,8 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings that a document with a smaller id has, as a digest."""
     cleaned = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
     return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def filter_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """For every web page, whether its address is worth reading, and the site rule that says so."""
+    return url_filter.judge(read_table(spark, folder, "pages"))
