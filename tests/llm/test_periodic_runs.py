@@ -19,8 +19,7 @@ def plain_runs(codes):
                 end += 1
             length = end - start + period
             stretch = codes[start:start + length]
-            least = not any(stretch[q:] == stretch[:-q] for q in range(1, period))
-            if end > start and length >= max(6, 4 * period) and least:
+            if length >= max(6, 4 * period) and not any(stretch[q:] == stretch[:-q] for q in range(1, period)):
                 found.append((start, length, period))
             start = max(end, start + 1)
     return sorted(found, key=lambda run: (run[0], run[2]))
