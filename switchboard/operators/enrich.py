@@ -32,6 +32,7 @@ from switchboard.operators.lookups import (
     member_lookup,
     repeated_keys,
     sub_service_lookup,
+    warn_repeated_keys,
 )
 from switchboard.schema import ANALYSIS_COLUMNS
 
@@ -67,6 +68,7 @@ class LookupSet:
             single_queues=tables.single_queues,
             sub_services=sub_service_lookup(tables.sub_services),
         )
+        warn_repeated_keys({name: getattr(raw, name) for name in ("agents", "members", "advice_groups", "single_queues", "sub_services")})
         return raw.broadcast(max_rows)
 
     def broadcast(self, max_rows: int = BROADCAST_MAX_ROWS) -> "LookupSet":

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,12 +105,14 @@ def load_queue_lookup(queue_lookup: DataFrame) -> DataFrame:
     return queue_lookup
 
 
-def warn_repeated_keys(df: DataFrame, name: str) -> DataFrame:
-    """Log a warning when a keyed lookup repeats a key; returns ``df`` unchanged."""
-    dups = repeated_keys(df, LOOKUP_KEYS[name])
-    if not dups.isEmpty():
-        log.warning("lookup %s repeats keys; joins on them will repeat calls", name)
-    return df
+def warn_repeated_keys(lookups: dict[str, DataFrame]) -> list[str]:
+    """Log a warning for each keyed lookup that repeats a key, and return their names; one job for all."""
+    repeated = [repeated_keys(df.where(F.col(LOOKUP_KEYS[name]).isNotNull()), LOOKUP_KEYS[name]).select(F.lit(name).alias("lookup"))
+                for name, df in lookups.items()]
+    names = sorted(row["lookup"] for row in reduce(DataFrame.union, repeated).distinct().collect())
+    for name in names:
+        log.warning("lookup %s repeats keys; joins on them would repeat calls", name)
+    return names
 
 
 def expand_phone_validity(phone_lookup: DataFrame, as_of: _dt.date | str) -> DataFrame:

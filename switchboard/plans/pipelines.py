@@ -8,22 +8,24 @@ and listings of what a rerun has already finished.
 from __future__ import annotations
 
 import datetime as _dt
-import re
+import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.operators.calls import build_calls_v0, build_calls_v1, build_calls_v2
+from switchboard.operators.calls import build_calls_v0, build_calls_v1, build_calls_v2, mark_junk_v0, quarantine_v0
 from switchboard.operators.enrich import LookupSet, analysis_layout, enrich_calls, service_flags
 from switchboard.functions.dates import as_date
-from switchboard.operators.legs import set_window, with_set_id
+from switchboard.operators.legs import with_set_id
 from switchboard.operators.lookups import service_flag_map
 from switchboard.operators.measures import derive_analysis
 from switchboard.operators.validate import SHEETS, count_changes, validate_sheet
-from switchboard.schema import LEG_COLUMNS
+from switchboard.schema import LEG_COLUMNS, SET_ID
 from switchboard.sources.legs import MONTH, stage
 from switchboard.sources.lookups import publish_with_backup, snapshot_lookups
+from switchboard.sources.published import current_versions, publish
 
 # End of the reporting period; open validity periods are closed here.
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)
@@ -65,60 +67,75 @@ def analysis_from_tables(tables, rule_set: str = "v2", semantics: str = "referen
 # Monthly refresh
 
 
-def with_call_month(legs: DataFrame) -> DataFrame:
-    """Legs tagged with the month of their set's first start, so no call is cut at a month edge."""
-    df = with_set_id(legs)
-    first_start = F.min(F.col("initiationtimestamp")).over(set_window())
-    return df.withColumn(MONTH, F.substring(first_start, 1, 7)).select(*LEG_COLUMNS, MONTH)
+ANALYSIS = "analysis/"
 
 
-def listed_months(spark: SparkSession, path: str) -> list[str]:
-    """Months with committed files in a month-partitioned table (from the file listing only)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:  # the table does not exist yet
-        return []
-    months = {m.group(1) for f in files if (m := re.search(r"/month=([^/]+)/", f))}
-    return sorted(months)
+def call_months(legs: DataFrame) -> DataFrame:
+    """Each call set with the month of its first start, its legs and a digest of them that ignores their order.
+
+    A call belongs to one month as a whole, so none is cut at a month's edge.
+    """
+    digest = F.xxhash64(*LEG_COLUMNS).cast("decimal(38,0)")
+    sets = with_set_id(legs.select(*LEG_COLUMNS)).groupBy(SET_ID).agg(
+        F.min("initiationtimestamp").alias("start"), F.count(F.lit(1)).alias("legs"), F.sum(digest).alias("digest"))
+    return sets.select(SET_ID, F.coalesce(F.substring("start", 1, 7), F.lit("unknown")).alias(MONTH), "legs", "digest")
 
 
 @dataclass
 class RefreshResult:
-    staged: str
     output: str
     status: DataFrame
 
 
 def monthly_call_refresh(spark: SparkSession, legs: DataFrame, lookups: LookupSet, flags: dict[str, list[str]],
                          root: str, rule_set: str = "v2", semantics: str = "reference",
-                         on_conflict: str = "stop") -> RefreshResult:
-    """Build calls and the analysis table month by month, replacing each month's partition.
-
-    Legs are first staged partitioned by the month of their call's first
-    leg (one shuffle over all legs).  Each month is then built from its own
-    partition and written with dynamic partition overwrite.  A month whose
-    partition is already committed is skipped, so a rerun after a stop redoes
-    unfinished months only.
+                         on_conflict: str = "stop", redo: Collection[str] = ()) -> RefreshResult:
+    """Bring the analysis table under ``root`` up to date with ``legs``, month by month.
+
+    The log of published tables notes which legs each month was built from. A month is built if it is new, if
+    its legs have changed since (late legs, corrections), or if ``redo`` names it, as after a change of the lookups; a
+    month that has lost all its calls becomes empty. Each month is put in force once it is complete, so after a
+    stop the next run builds what is missing, and readers (see :func:`read_analysis`) never meet half a month.
+
+    ``status`` has one row per month: ``built``, ``skipped`` or ``emptied``.
     """
-    staged_path = f"{root.rstrip('/')}/staged_legs"
-    out_path = f"{root.rstrip('/')}/analysis"
-    if not listed_months(spark, staged_path):
-        stage(with_call_month(legs), staged_path, partition_by=[MONTH])
-    done = set(listed_months(spark, out_path))
-    staged = spark.read.parquet(staged_path)
-    status = []
-    for month in listed_months(spark, staged_path):
-        if month in done:
-            status.append((month, "skipped"))
-            continue
-        month_legs = staged.filter(F.col(MONTH) == month).select(*LEG_COLUMNS)
-        calls = build_calls(month_legs, rule_set, semantics)
-        table = (analysis_table(calls, lookups, flags, semantics, rule_set, on_conflict, month_legs)
-                 .withColumn(MONTH, F.lit(month)))
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(out_path))
-        status.append((month, "built"))
-    return RefreshResult(staged_path, out_path, spark.createDataFrame(status, "month string, status string"))
+    work = f"{root.rstrip('/')}/work-{uuid.uuid4().hex[:12]}"
+    sets = stage(call_months(legs), f"{work}/sets")
+    settings = f"{rule_set} {semantics} {on_conflict}"
+    found = {row[MONTH]: f"{settings} {row['legs']} {row['digest']}" for row in sets.groupBy(MONTH).agg(
+        F.sum("legs").alias("legs"), F.sum("digest").alias("digest")).collect()}
+    versions = current_versions(spark, root).where(F.col("name").startswith(ANALYSIS)).collect()
+    built = {row["name"].removeprefix(ANALYSIS): row["note"] for row in versions}
+    wanted = built.keys() | found.keys()
+    changed = sorted(m for m in wanted if built.get(m) != found.get(m, settings) or m in redo)
+    if changed:
+        moved = with_set_id(legs.select(*LEG_COLUMNS)).join(
+            sets.where(F.col(MONTH).isin(changed)).select(SET_ID, MONTH), SET_ID)
+        staged = stage(moved.select(*LEG_COLUMNS, MONTH), f"{work}/legs", partition_by=[MONTH])
+    for month in changed:
+        month_legs = staged.where(F.col(MONTH) == month).select(*LEG_COLUMNS)
+        table = analysis_table(build_calls(month_legs, rule_set, semantics), lookups, flags, semantics, rule_set, on_conflict, month_legs)
+        publish(table.withColumn(MONTH, F.lit(month)), root, ANALYSIS + month, found.get(month, settings))
+    status = [(m, "skipped" if m not in changed else "built" if m in found else "emptied") for m in sorted(wanted)]
+    return RefreshResult(root, spark.createDataFrame(status, "month string, status string"))
+
+
+def read_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """The analysis table that :func:`monthly_call_refresh` keeps under ``root``: all months in force."""
+    versions = current_versions(spark, root).where(F.col("name").startswith(ANALYSIS)).orderBy("name").collect()
+    if not versions:
+        raise LookupError(f"no month is published under {root}")
+    return spark.read.parquet(*(f"{root.rstrip('/')}/{row['version']}" for row in versions))
+
+
+def quarantine_junk(legs: DataFrame, root: str) -> DataFrame:
+    """Quarantine junk legs under the oldest rule set; returns their contact ids, set ids and reasons.
+
+    All legs are written once, under ``root``: the clean ones in ``legs/quarantined=false``, the junk with its reasons
+    in ``legs/quarantined=true``.
+    """
+    marked = mark_junk_v0(legs).drop("_rn").withColumn("quarantined", F.col("reason").isNotNull())
+    return quarantine_v0(stage(marked, f"{root}/legs", partition_by=["quarantined"]).where("quarantined"))
 
 
 # ---------------------------------------------------------------------------

@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from switchboard.functions.dates import date_of_text
 from switchboard.functions.text import leg_label
@@ -29,6 +30,7 @@ from switchboard.schema import LEG_COLUMNS, SET_ID
 from switchboard.session import fresh_dir
 from switchboard.sources import legs as SL
 from switchboard.sources import lookups as SK
+from switchboard.sources.published import publish
 from switchboard.sources.tables import LEG_TABLE, Tables, table_path
 from switchboard.streaming import legs as ST
 
@@ -214,8 +216,8 @@ def remove_junk_v1(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_junk_v0(spark: SparkSession, folder: str) -> DataFrame:
-    """Legs the oldest rule set quarantines, with their reasons."""
-    return C.quarantine_v0(C.mark_junk_v0(_legs(spark, folder)))
+    """Legs the oldest rule set quarantines, with their reasons; clean and junk legs are kept as tables."""
+    return P.quarantine_junk(_legs(spark, folder), fresh_dir(spark, "quarantine"))
 
 
 def build_calls_v0(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,7 +420,8 @@ def export_analysis_csv(spark: SparkSession, folder: str, as_of: _dt.date | str
     table = P.analysis_from_tables(Tables(spark, folder), "v2", "reference", as_of, on_conflict)
     path = fresh_dir(spark, "analysis-csv")
     SK.export_csv(table, path)
-    return spark.read.option("header", True).option("nullValue", "NA").csv(path)
+    texts = StructType([StructField(name, StringType()) for name in table.columns])
+    return SK.read_exported_csv(spark, path, texts)
 
 
 def monthly_call_refresh(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF,
@@ -513,7 +516,7 @@ def snapshot_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_sub_services(spark: SparkSession, folder: str) -> DataFrame:
     """Save the kept seed rows as the sub-service lookup and return them with how often each number is listed."""
-    saved = SK.write_lookup(K.sub_service_lookup(Tables(spark, folder).sub_services), fresh_dir(spark, "seed"), "sub_services")
+    saved = publish(K.sub_service_lookup(Tables(spark, folder).sub_services), fresh_dir(spark, "seed"), "sub_services")
     kept = spark.read.parquet(saved)
     return kept.select("ref_alink_phone", "ref_alink_service",
                        F.count(F.lit(1)).over(L.Window.partitionBy("ref_alink_phone")).alias("n"))
@@ -523,7 +526,14 @@ def ingest_legs(spark: SparkSession, folder: str) -> DataFrame:
     """The leg extract cleaned and written partitioned by month; returns the table read back."""
     path = fresh_dir(spark, "legs")
     SL.ingest_legs(_legs(spark, folder), path)
-    return spark.read.parquet(path).select(*LEG_COLUMNS, "month")
+    return SL.read_legs(spark, path)
+
+
+def import_leg_csv(spark: SparkSession, extract: str) -> DataFrame:
+    """The CSV extracts of a folder as the clean leg table, written by month and read back without it."""
+    path = fresh_dir(spark, "legs-csv")
+    SL.ingest_legs(SL.read_leg_extract(spark, extract), path)
+    return SL.read_legs(spark, path).select(*LEG_COLUMNS)
 
 
 def stream_ingest_legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -536,7 +546,7 @@ def stream_ingest_legs(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = f"{root}/legs", f"{root}/checkpoint"
     landing = ST.dataset_pattern(table_path(folder, LEG_TABLE))
     ST.ingest_arrived_legs(spark, landing, table, checkpoint, fmt="parquet")
-    return spark.read.parquet(table).select(*LEG_COLUMNS, "month")
+    return SL.read_legs(spark, table)
 
 
 # ---------------------------------------------------------------------------

@@ -1,25 +1,21 @@
 """Incremental leg ingestion with Structured Streaming.
 
-Leg extracts land in a folder over time.  A file-source stream picks up each
-new file once, cleans it exactly as the batch ingest does, and appends it to
-the month-partitioned leg table through the file sink, whose commit log makes
-every file's rows land exactly once even when a run is stopped and restarted.
-The checkpoint must live on shared storage (under ``spark.checkpoint.dir``).
-Run it on a schedule with ``available_now=True`` (process what has arrived,
-then stop) or continuously with a processing-time trigger.
+Leg extracts land in a folder over time. A file stream names each new file once, and every batch of new files is
+read, cleaned and written just as the batch ingest does, as a load of its own in the same leg table. A batch
+that is repeated after a stop replaces what it had written, so each file's rows are in the table exactly once.
+The checkpoint must live on shared storage (under ``spark.checkpoint.dir``). Run it on a schedule (process what has
+arrived, then stop) or continuously with a processing-time trigger.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
-from switchboard.schema import LEG_COLUMNS
-from switchboard.sources.legs import MONTH, clean_extract
+from switchboard.sources.legs import ingest_legs, read_leg_extract
 
-# Every leg column is text as exported.
-RAW_LEG_SCHEMA = StructType([StructField(c, StringType(), True) for c in LEG_COLUMNS])
+#: What a stream of whole files offers; their content is never read through it.
+FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def dataset_pattern(path: str) -> str:
@@ -33,37 +29,37 @@ def dataset_pattern(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_leg_stream(spark: SparkSession, landing: str, fmt: str = "csv",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """New leg extract files of ``landing`` as a stream of all-text rows.
-
-    CSV files need a header with the 54 leg column names (dots of nested
-    export names already written as ``_``); Parquet files need those columns.
-    """
-    reader = spark.readStream.schema(RAW_LEG_SCHEMA)
+def read_new_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The paths of files that land in ``landing``, as a stream."""
+    reader = spark.readStream.format("binaryFile").schema(FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
-    return reader.format(fmt).load(landing)
+    return reader.load(landing).select("path")
+
 
+def start_leg_ingest(files: DataFrame, table: str, checkpoint: str, fmt: str = "csv", name: str = "stream",
+                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Ingest the extracts that ``files`` names into the leg table at ``table``.
+
+    ``name`` tells the loads of this stream from those of others; it belongs to the checkpoint, which counts them.
+    """
+    def ingest(batch: DataFrame, number: int) -> None:
+        paths = sorted(row["path"] for row in batch.collect())
+        if paths:
+            ingest_legs(read_leg_extract(batch.sparkSession, paths, fmt), table, f"{name}-{number}")
 
-def start_leg_ingest(legs: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                     processing_time: str | None = None) -> StreamingQuery:
-    """Clean a leg stream and append it to the month-partitioned table at ``table``."""
-    writer = (clean_extract(legs).writeStream.format("parquet").outputMode("append")
-              .partitionBy(MONTH).option("checkpointLocation", checkpoint))
+    writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(table)
+    return writer.start()
 
 
 def ingest_arrived_legs(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        fmt: str = "csv") -> None:
+                        fmt: str = "csv", name: str = "stream") -> None:
     """Ingest every extract that has arrived in ``landing`` since the last run, then return."""
-    query = start_leg_ingest(read_leg_stream(spark, landing, fmt), table, checkpoint, available_now=True)
+    query = start_leg_ingest(read_new_files(spark, landing), table, checkpoint, fmt, name)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

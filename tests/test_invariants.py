@@ -92,5 +92,5 @@ def test_monthly_refresh_rerun_redoes_nothing(spark, data_root):
     assert statuses == {"built"}
     again = P.monthly_call_refresh(spark, t.legs(), lookups, flags, root)
     assert {r["status"] for r in again.status.collect()} == {"skipped"}
-    written = spark.read.parquet(first.output)
+    written = P.read_analysis(spark, first.output)
     assert written.count() == Q.build_calls_v2(spark, os.path.join(data_root, "sf0.001")).count()

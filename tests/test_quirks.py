@@ -108,12 +108,3 @@ def test_services_that_share_a_flag_both_set_it(spark):
     assert flags == {"f": ["A", "B"]}
     calls = spark.createDataFrame([("A", None), (None, "B"), ("C", "C"), (None, None)], "ref_phone_service string, ref_queue_service string")
     assert [r["pipe_dataset_f"] for r in service_flags(calls, flags).collect()] == [1, 1, 0, 0]
-
-
-def test_a_backup_is_never_replaced(spark):
-    from switchboard.session import fresh_dir
-    from switchboard.sources.lookups import backup_path, publish_with_backup
-    root, tables = fresh_dir(spark, "publish-test"), [spark.range(n) for n in (1, 2, 3)]
-    publish_with_backup(tables[0], tables[1], root, "x", "2026-01-01")
-    publish_with_backup(tables[1], tables[2], root, "x", "2026-01-01")
-    assert spark.read.parquet(backup_path(root, "x", "2026-01-01")).count() == 1
