@@ -17,9 +17,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from switchboard.functions.dates import date_of_text
 from switchboard.functions.text import leg_label
+from switchboard.operators import audits as A
 from switchboard.operators import calls as C
 from switchboard.operators import enrich as E
 from switchboard.operators import hot_sets as H
+from switchboard.operators import journeys as J
 from switchboard.operators import legs as L
 from switchboard.operators import lookups as K
 from switchboard.operators import measures as M
@@ -141,6 +143,11 @@ def first_calls(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return R.first_calls(_legs(spark, folder), n)
 
 
+def link_contact_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contact with the customer journey it belongs to, also across legs that were never exported."""
+    return J.link_contact_journeys(_legs(spark, folder))
+
+
 def trace_calls(spark: SparkSession, folder: str, ids: list[str] | None = None) -> DataFrame:
     """Raw legs of chosen calls (default: the three smallest set ids) with leg numbers."""
     return R.trace_calls(_legs(spark, folder), ids)
@@ -465,6 +472,19 @@ def find_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return V.find_overlaps(t.phone_sheet, V.PHONE_SHEET).unionByName(V.find_overlaps(t.queue_sheet, V.QUEUE_SHEET))
 
 
+def audit_validity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Reversed periods of both sheets, and periods that share a day with any other of their key."""
+    t = Tables(spark, folder)
+    return A.audit_validity_periods(t.phone_sheet, V.PHONE_SHEET).unionByName(
+        A.audit_validity_periods(t.queue_sheet, V.QUEUE_SHEET))
+
+
+def find_unmapped_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers, queues, agents and member centres that legs use but the lookups lack."""
+    t = Tables(spark, folder)
+    return A.find_unmapped_keys(t.legs(), t.phone_lookup, t.queue_lookup, t.agents, t.members)
+
+
 def find_invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet rows whose start or finish is not a real date."""
     t = Tables(spark, folder)
