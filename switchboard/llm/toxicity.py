@@ -94,7 +94,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
     marked = marked.groupBy("id").agg(F.max("toxic").alias("toxic"))
     share = max_rows / max(marked.count(), 1)
     drawn = marked.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(drawn, "id").select("text", "toxic")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        F.broadcast(drawn), "id").select("text", "toxic")  # of about max_rows rows: no other text is moved
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
