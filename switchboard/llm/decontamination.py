@@ -16,8 +16,8 @@ from switchboard.llm.staging import stage
 
 #: Words in a window; questions of n words, under 14, use windows of n / 2, and those of 3 words windows of 2.
 WINDOW = 7
-#: Benchmark windows that every executor may hold; more are joined as Spark sees fit.
-HELD_WINDOWS = 2_000_000
+#: Benchmark windows, or ids of documents with a match, that every executor may hold; more are joined as Spark sees fit.
+HELD_ROWS = 2_000_000
 #: Share of a question's words that a document must hold, in their places.
 COVERAGE = 0.7
 
@@ -85,6 +85,10 @@ def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str) -> DataF
                        F.xxhash64(F.concat_ws(" ", F.transform("piece", _without_value))).alias("hash"))
 
 
+def _held(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= HELD_ROWS else rows
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and benchmark question that it holds.
@@ -106,10 +110,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = begun.select("doc_id", "at", F.explode(F.array(*(
         F.xxhash64(F.substring_index("window", " ", n)) for n in widths or [WINDOW]))).alias("hash"))
     known = items.select("hash", "item_id", "item_at")
-    spots = found.join(F.broadcast(known) if known.count() <= HELD_WINDOWS else known, "hash").select(
+    spots = found.join(_held(known), "hash").select(
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     questions = items.select("item_id", "item_words").distinct()
     spots = stage(spots.join(questions, "item_id"), "benchmark-spots")
+    # Few documents have a match, and only their texts are moved to meet it.
+    texts = texts.join(_held(spots.select("doc_id").distinct()), "doc_id", "left_semi")
 
     # The document's words from MOVED places before the question to MOVED places after it.
     start = F.col("shift") - MOVED
