@@ -15,6 +15,8 @@ including their known oddities; ``'corrected'`` gives the evident intent:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from switchboard.functions.dates import (
     week_of_year_monday,
 )
 from switchboard.functions.numbers import flag, whole_number, zero_filled
-from switchboard.functions.prompts import clean_prompt
+from switchboard.functions.prompts import apply_rules, clean_prompt
 from switchboard.schema import CLOCK_SOURCES, INBOUND, OUTBOUND, QUESTION_COLUMNS, RESPONSE_COLUMNS
 
 VALID_RESPONSES = ("1", "2", "3", "4", "5")
@@ -146,20 +148,24 @@ def survey_flags(df: DataFrame) -> DataFrame:
     return df.withColumn("pipe_flag_survey", flag(F.greatest(*[F.col(q) for q in qs]) > 0))
 
 
-def clean_survey_prompts(df: DataFrame, semantics: str = "reference") -> DataFrame:
-    """Replace the five question texts with their cleaned wording.
+#: Removal rules of survey prompts, as :func:`~switchboard.functions.prompts.read_rules` gives them.
+Rules = Sequence[tuple[str, str]] | None
+
+
+def clean_survey_prompts(df: DataFrame, semantics: str = "reference", rules: Rules = None) -> DataFrame:
+    """Replace the five question texts with their cleaned wording, by ``rules`` or else by the established list.
 
     The rule chain is written once, as a lambda over the array of the five
     texts, rather than five times; that keeps the generated code of the
     projection small enough for whole-stage code generation.
     """
     _check(semantics)
-    cleaned = F.transform(F.array(*[F.col(c) for c in QUESTION_COLUMNS]), lambda x: clean_prompt(x, semantics))
+    cleaned = F.transform(F.array(*[F.col(c) for c in QUESTION_COLUMNS]), lambda x: clean_prompt(x, semantics) if rules is None else apply_rules(x, rules))
     df = df.withColumn("_questions", cleaned)
     return df.withColumns({c: F.col("_questions")[i] for i, c in enumerate(QUESTION_COLUMNS)}).drop("_questions")
 
 
-def derive_analysis(calls: DataFrame, semantics: str = "reference", rule_set: str = "v2") -> DataFrame:
+def derive_analysis(calls: DataFrame, semantics: str = "reference", rule_set: str = "v2", rules: Rules = None) -> DataFrame:
     """All derived columns of the analysis table; row count unchanged.
 
     In reference mode the second rule set's wait total is compared as text
@@ -183,5 +189,5 @@ def derive_analysis(calls: DataFrame, semantics: str = "reference", rule_set: st
                                  abandon_as_text=False)
     else:
         df = threshold_flags(df, semantics, answer_wait="pipe_queue_total", abandon_wait="pipe_queue_total")
-    df = clean_survey_prompts(df, semantics)
+    df = clean_survey_prompts(df, semantics, rules)
     return survey_flags(df)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from switchboard.operators.calls import build_calls_v0, build_calls_v1, build_calls_v2, mark_junk_v0, quarantine_v0
 from switchboard.operators.enrich import LookupSet, analysis_layout, enrich_calls, service_flags
 from switchboard.functions.dates import as_date
+from switchboard.functions.prompts import read_rules
 from switchboard.operators.legs import with_set_id
 from switchboard.operators.lookups import service_flag_map
-from switchboard.operators.measures import derive_analysis
+from switchboard.operators.measures import Rules, derive_analysis
 from switchboard.operators.validate import SHEETS, count_changes, validate_sheet
 from switchboard.schema import LEG_COLUMNS, SET_ID
 from switchboard.sources.legs import MONTH, stage
@@ -42,13 +43,14 @@ def build_calls(legs: DataFrame, rule_set: str = "v2", semantics: str = "referen
 
 
 def analysis_table(calls: DataFrame, lookups: LookupSet, flags: dict[str, list[str]], semantics: str = "reference",
-                   rule_set: str = "v2", on_conflict: str = "stop", legs: DataFrame | None = None) -> DataFrame:
+                   rule_set: str = "v2", on_conflict: str = "stop", legs: DataFrame | None = None,
+                   rules: Rules = None) -> DataFrame:
     """Derived measures, lookup attributes and service flags, in the analysis layout.
 
     ``legs``, the calls' source legs, make the fan-out check cheap (see
     :func:`~switchboard.operators.enrich.check_fanout`).
     """
-    derived = derive_analysis(calls, semantics, rule_set)
+    derived = derive_analysis(calls, semantics, rule_set, rules)
     enriched = enrich_calls(derived, lookups, semantics, on_conflict=on_conflict, legs=legs)
     return analysis_layout(service_flags(enriched, flags), flags)
 
@@ -60,7 +62,7 @@ def analysis_from_tables(tables, rule_set: str = "v2", semantics: str = "referen
     calls = build_calls(legs, rule_set, semantics)
     lookups = LookupSet.from_tables(tables, as_of)
     flags = service_flag_map(tables.service_catalog)
-    return analysis_table(calls, lookups, flags, semantics, rule_set, on_conflict, legs)
+    return analysis_table(calls, lookups, flags, semantics, rule_set, on_conflict, legs, read_rules(tables.prompt_rules))
 
 
 # ---------------------------------------------------------------------------
@@ -89,7 +91,7 @@ class RefreshResult:
 
 def monthly_call_refresh(spark: SparkSession, legs: DataFrame, lookups: LookupSet, flags: dict[str, list[str]],
                          root: str, rule_set: str = "v2", semantics: str = "reference",
-                         on_conflict: str = "stop", redo: Collection[str] = ()) -> RefreshResult:
+                         on_conflict: str = "stop", redo: Collection[str] = (), rules: Rules = None) -> RefreshResult:
     """Bring the analysis table under ``root`` up to date with ``legs``, month by month.
 
     The log of published tables notes which legs each month was built from. A month is built if it is new, if
@@ -114,7 +116,7 @@ def monthly_call_refresh(spark: SparkSession, legs: DataFrame, lookups: LookupSe
         staged = stage(moved.select(*LEG_COLUMNS, MONTH), f"{work}/legs", partition_by=[MONTH])
     for month in changed:
         month_legs = staged.where(F.col(MONTH) == month).select(*LEG_COLUMNS)
-        table = analysis_table(build_calls(month_legs, rule_set, semantics), lookups, flags, semantics, rule_set, on_conflict, month_legs)
+        table = analysis_table(build_calls(month_legs, rule_set, semantics), lookups, flags, semantics, rule_set, on_conflict, month_legs, rules)
         publish(table.withColumn(MONTH, F.lit(month)), root, ANALYSIS + month, found.get(month, settings))
     status = [(m, "skipped" if m not in changed else "built" if m in found else "emptied") for m in sorted(wanted)]
     return RefreshResult(root, spark.createDataFrame(status, "month string, status string"))

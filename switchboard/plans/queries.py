@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from switchboard.functions.dates import date_of_text
+from switchboard.functions.prompts import read_rules
 from switchboard.functions.text import leg_label
 from switchboard.operators import audits as A
 from switchboard.operators import calls as C
@@ -291,13 +292,14 @@ def survey_flags(spark: SparkSession, folder: str) -> DataFrame:
 def clean_survey_prompts(spark: SparkSession, folder: str, semantics: str = "reference") -> DataFrame:
     """The five survey question texts of each leg, cleaned."""
     from switchboard.schema import QUESTION_COLUMNS
-    df = _legs(spark, folder).select("contactid", *QUESTION_COLUMNS)
-    return M.clean_survey_prompts(df, semantics)
+    t = Tables(spark, folder)
+    return M.clean_survey_prompts(t.legs().select("contactid", *QUESTION_COLUMNS), semantics, read_rules(t.prompt_rules))
 
 
 def derive_analysis(spark: SparkSession, folder: str, semantics: str = "reference") -> DataFrame:
     """Second-rule-set calls with every derived column added."""
-    return M.derive_analysis(C.build_calls_v2(_legs(spark, folder)), semantics, "v2")
+    t = Tables(spark, folder)
+    return M.derive_analysis(C.build_calls_v2(t.legs()), semantics, "v2", read_rules(t.prompt_rules))
 
 
 # ---------------------------------------------------------------------------
@@ -437,7 +439,7 @@ def monthly_call_refresh(spark: SparkSession, folder: str, as_of: _dt.date | str
     t = Tables(spark, folder)
     result = P.monthly_call_refresh(spark, t.legs(), E.LookupSet.from_tables(t, as_of),
                                     K.service_flag_map(t.service_catalog), fresh_dir(spark, "monthly-refresh"),
-                                    on_conflict=on_conflict)
+                                    on_conflict=on_conflict, rules=read_rules(t.prompt_rules))
     return result.status
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 LEG_TABLE = "ctr_legs"
 LOOKUP_TABLES = (
     "phone_lookup", "phone_sheet", "queue_lookup", "queue_sheet", "agents", "members",
-    "advice_groups", "single_queues", "sub_services", "service_catalog",
+    "advice_groups", "single_queues", "sub_services", "service_catalog", "prompt_rules",
 )
 
 
