@@ -302,3 +302,29 @@ def daily_queue_service_levels(analysis: DataFrame) -> DataFrame:
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y), frames)
 
+
+def count_shared_ids(legs: DataFrame, v1: DataFrame, v2: DataFrame) -> DataFrame:
+    """How many call ids the raw legs and both rule sets share or miss: ``in_legs, in_v1, in_v2, ids``."""
+    lists = {"in_legs": with_set_id(legs), "in_v1": v1, "in_v2": v2}
+    rows = reduce(DataFrame.union, (df.select(SET_ID, *(F.lit(name == own).alias(name) for name in lists)) for own, df in lists.items()))
+    ids = rows.where(F.col(SET_ID).isNotNull()).groupBy(SET_ID).agg(*(F.max(name).alias(name) for name in lists))
+    return ids.groupBy(*lists).agg(F.count(F.lit(1)).alias("ids"))
+
+
+def service_monthly_performance(calls: DataFrame, within: int = 20) -> DataFrame:
+    """Per month and service: inbound calls queued, answered and abandoned, the service level and mean talk time.
+
+    ``calls`` has the derived measures and the services of its numbers and queues; a call's service is that of the
+    dialled number, else of its queue, else null. The service level is the share of queued calls that were
+    answered after at most ``within`` seconds in queues.
+    """
+    queued = F.col("pipe_flag_queued") == 1
+    answered = queued & (F.col("pipe_flag_answer") == 1)
+    in_time = answered & (F.col("pipe_queue_total").try_cast("double") <= within)
+    count = lambda which: F.count(F.when(which, 1))
+    service = F.coalesce("ref_phone_service", "ref_queue_service").alias("service")
+    return calls.where(F.col("initiationmethod") == INBOUND).groupBy(F.col("pipe_when_month").alias("month"), service).agg(
+        F.count(F.lit(1)).alias("calls"), count(queued).alias("queued"), count(answered).alias("answered"),
+        (count(queued) - count(answered)).alias("abandoned"), count(in_time).alias("answered_in_20"),
+        F.try_divide(count(in_time), count(queued)).alias("service_level"),
+        F.avg(F.when(answered, F.col("pipe_talk_total"))).alias("mean_talk_seconds"))

@@ -656,3 +656,17 @@ def survey_response_summary(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_queue_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per dialled number, date and hour: legs queued, answered and abandoned."""
     return R.hourly_queue_load(_legs(spark, folder))
+
+
+def count_rule_set_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """How many call ids the raw legs and the calls of the first and second rule sets share or miss."""
+    legs = _legs(spark, folder)
+    return R.count_shared_ids(legs, C.build_calls_v1(legs), C.build_calls_v2(legs))
+
+
+def service_monthly_performance(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
+    """Per month and service: inbound calls queued, answered and abandoned, service level and talk time."""
+    t = Tables(spark, folder)
+    calls = M.outcome_flags(M.talk_time(M.calendar_fields(C.build_calls_v2(t.legs()))))
+    calls = E.join_phone_service(calls, K.broadcast_checked(_phone_periods(spark, folder, as_of)))
+    return R.service_monthly_performance(E.join_queues(calls, K.broadcast_checked(t.queue_lookup)))
