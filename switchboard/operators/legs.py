@@ -22,7 +22,6 @@ from switchboard.operators.hot_sets import HOT_SET_ROWS, per_set, rank_legs, spl
 from switchboard.schema import INBOUND, LEG_COLUMNS, OUTBOUND, OTHER, SET_ID
 
 START = "initiationtimestamp"
-_TIE_BREAK = [c for c in LEG_COLUMNS if c not in (START, "contactid")]
 
 
 def set_id() -> Column:
@@ -38,13 +37,26 @@ def with_set_id(legs: DataFrame, name: str = SET_ID) -> DataFrame:
 # whole leg as one struct, so wide rows do not flow through every operator.
 RULE_COLUMNS = ["contactid", "initialcontactid", "initiationmethod", START, "disconnectreason",
                 "disconnecttimestamp", "queue_name", "queue_duration", "agent_username"]
+#: What call counts, labels and service levels read of a leg.
+CORE_COLUMNS = [*RULE_COLUMNS, "agent_connectedtoagenttimestamp", "queue_enqueuetimestamp"]
 LEG = "_leg"
 TIE = "_tb"
 
 
 def tie_break() -> Column:
-    """Hash of the leg's other columns; orders rows that tie on start and contact id."""
-    return F.xxhash64(*[F.col(c) for c in _TIE_BREAK])
+    """A number from the leg's columns; orders rows that tie on start and contact id.
+
+    Its upper half comes from ``CORE_COLUMNS`` and its lower half from the rest, so whole legs and
+    legs cut by :func:`core_columns` have one order, but for legs that are equal in all core columns.
+    """
+    core = F.xxhash64(*CORE_COLUMNS)
+    rest = F.xxhash64(*[c for c in LEG_COLUMNS if c not in CORE_COLUMNS])
+    return F.shiftleft(core, 32).bitwiseOR(rest.bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
+def core_columns(legs: DataFrame) -> DataFrame:
+    """``legs`` with nulls outside ``CORE_COLUMNS``, so that a scan reads a few columns instead of all."""
+    return legs.select(*[F.col(c) if c in CORE_COLUMNS else F.lit(None).cast("string").alias(c) for c in LEG_COLUMNS])
 
 
 def pack_legs(legs: DataFrame) -> DataFrame:

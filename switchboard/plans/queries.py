@@ -28,6 +28,7 @@ from switchboard.operators import lookups as K
 from switchboard.operators import measures as M
 from switchboard.operators import reports as R
 from switchboard.operators import validate as V
+from switchboard.operators import waiting as QW
 from switchboard.plans import pipelines as P
 from switchboard.schema import LEG_COLUMNS, SET_ID
 from switchboard.session import fresh_dir
@@ -44,13 +45,18 @@ def _legs(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).legs()
 
 
+def _core_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """The legs for jobs that return none of their wider columns."""
+    return L.core_columns(_legs(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Leg sets
 
 
 def leg_call_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Each leg with its set id, set size, leg number and position."""
-    df = L.number_legs(L.with_set_id(_legs(spark, folder)))
+    df = L.number_legs(L.with_set_id(_core_legs(spark, folder)))
     return df.select("contactid", SET_ID, "pipe_ctr_orig", "pipe_ctr_legid", "pipe_ctr_type")
 
 
@@ -62,13 +68,13 @@ def fingerprint_legs(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_call_types(spark: SparkSession, folder: str) -> DataFrame:
     """Legs of sets whose first leg is INBOUND or OUTBOUND, with that type."""
-    df = L.with_set_facts(L.with_set_id(_legs(spark, folder)), {"pipe_call_type": L.first_method()})
+    df = L.with_set_facts(L.with_set_id(_core_legs(spark, folder)), {"pipe_call_type": L.first_method()})
     return df.filter(F.col("pipe_call_type").isin("INBOUND", "OUTBOUND")).select("contactid", SET_ID, "pipe_call_type")
 
 
 def drop_adjacent_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Kept legs after dropping repeats of the previous leg, with per-set drop counts."""
-    df = L.drop_adjacent_duplicates(L.with_set_id(_legs(spark, folder)))
+    df = L.drop_adjacent_duplicates(L.with_set_id(_core_legs(spark, folder)))
     return df.select("contactid", SET_ID, "dup_set", F.col("dup_dropped").alias("dropped"))
 
 
@@ -78,12 +84,12 @@ def split_by_direction(spark: SparkSession, folder: str) -> DataFrame:
         df = L.with_set_facts(legs, {"direction": L.first_method()}, route=route)
         df = L.number_legs(df.filter(F.col("direction").isin("INBOUND", "OUTBOUND")), orig=None, route=route)
         return df.select("contactid", SET_ID, "direction", "pipe_ctr_legid", "pipe_ctr_type")
-    return H.by_heat(L.with_set_id(_legs(spark, folder)), F.col(SET_ID), build)
+    return H.by_heat(L.with_set_id(_core_legs(spark, folder)), F.col(SET_ID), build)
 
 
 def split_by_leg_count(spark: SparkSession, folder: str) -> DataFrame:
     """One-leg and multi-leg sets separated and typed under the first rule set."""
-    df = C.split_v1(_legs(spark, folder))
+    df = C.split_v1(_core_legs(spark, folder))
     return df.select("contactid", SET_ID, "split", "pipe_ctr_legid", "pipe_ctr_type", "pipe_call_type",
                      "pipe_inout_first", F.lit(0).cast("bigint").alias("pipe_ctr_junk"))
 
@@ -95,7 +101,7 @@ def drop_disconnect_legs(spark: SparkSession, folder: str) -> DataFrame:
         df = df.filter(~L.is_disconnect_or_unknown())
         df = L.number_legs(df, orig=None, legid=None, kind="pipe_ctr_type", route=route)
         return df.select("contactid", SET_ID, "pipe_ctr_legid", "pipe_ctr_type")
-    return H.by_heat(L.with_set_id(_legs(spark, folder)), F.col(SET_ID), build)
+    return H.by_heat(L.with_set_id(_core_legs(spark, folder)), F.col(SET_ID), build)
 
 
 def entry_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +111,7 @@ def entry_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def exit_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Per set: legs and the label of its final leg (null for a one-leg set)."""
-    df = L.with_set_id(_legs(spark, folder))
+    df = L.with_set_id(_core_legs(spark, folder))
     out = df.groupBy(SET_ID).agg(F.count(F.lit(1)).alias("legs"), F.max_by(leg_label(), L.leg_key()).alias("_last"))
     return out.select(SET_ID, "legs", F.when(F.col("legs") > 1, F.col("_last")).alias("pipe_inout_final"))
 
@@ -151,7 +157,7 @@ def link_contact_journeys(spark: SparkSession, folder: str) -> DataFrame:
 
 def trace_calls(spark: SparkSession, folder: str, ids: list[str] | None = None) -> DataFrame:
     """Raw legs of chosen calls (default: the three smallest set ids) with leg numbers."""
-    return R.trace_calls(_legs(spark, folder), ids)
+    return R.trace_calls(_core_legs(spark, folder), ids)
 
 
 def scan_month(spark: SparkSession, folder: str, month: str = "2026-03") -> DataFrame:
@@ -165,12 +171,12 @@ def scan_month(spark: SparkSession, folder: str, month: str = "2026-03") -> Data
 
 def promote_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Legs of inbound sets with TRANSFER legs made calls of their own."""
-    return C.promote_transfers(_legs(spark, folder))
+    return C.promote_transfers(_core_legs(spark, folder))
 
 
 def queue_path(spark: SparkSession, folder: str) -> DataFrame:
     """Per set: ordered queues, their waits and the total wait, DISCONNECT legs ignored."""
-    df = L.with_set_id(_legs(spark, folder)).filter(~L.is_disconnect_or_unknown())
+    df = L.with_set_id(_core_legs(spark, folder)).filter(~L.is_disconnect_or_unknown())
     df = df.withColumn("_order", L.leg_key())
     return df.groupBy(SET_ID).agg(
         C._ordered_list("queue_name", order="_order").alias("pipe_queue_hops"),
@@ -193,7 +199,7 @@ def stitch_first_final(spark: SparkSession, folder: str) -> DataFrame:
 
 def collapse_outbound(spark: SparkSession, folder: str) -> DataFrame:
     """Outbound sets reduced to their first leg with entry and exit labels."""
-    return C.collapse_outbound(_legs(spark, folder))
+    return C.collapse_outbound(_core_legs(spark, folder))
 
 
 def collapse_inbound(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +225,7 @@ def collapse_calls_v1(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_junk_v1(spark: SparkSession, folder: str) -> DataFrame:
     """Kept legs of the first rule set with per-set junk counts and last-leg reason."""
-    return C.remove_junk_v1(_legs(spark, folder)).select(
+    return C.remove_junk_v1(_core_legs(spark, folder)).select(
         "contactid", SET_ID, "pipe_ctr_junk", "pipe_ctr_junk_reason", "split")
 
 
@@ -240,7 +246,7 @@ def build_calls_v0(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Legs and sets kept and dropped at each cleaning stage of the second rule set."""
-    return R.stage_counts(_legs(spark, folder))
+    return R.stage_counts(_core_legs(spark, folder))
 
 
 # ---------------------------------------------------------------------------
@@ -487,6 +493,22 @@ def find_unmapped_keys(spark: SparkSession, folder: str) -> DataFrame:
     return A.find_unmapped_keys(t.legs(), t.phone_lookup, t.queue_lookup, t.agents, t.members)
 
 
+def check_cleaning_assumptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Call sets that break what the cleaning rules take for granted."""
+    return A.check_cleaning_assumptions(_core_legs(spark, folder))
+
+
+def phone_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Dialled numbers whose service the hand-edited sheet would change, with the legs concerned."""
+    t = Tables(spark, folder)
+    return A.phone_change_impact(t.legs(), t.phone_lookup, t.phone_sheet)
+
+
+def queue_peak_waiting(spark: SparkSession, folder: str) -> DataFrame:
+    """Per queue and day: the most callers who waited at once, when, and all seconds waited."""
+    return QW.queue_peak_waiting(_legs(spark, folder))
+
+
 def find_invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet rows whose start or finish is not a real date."""
     t = Tables(spark, folder)
@@ -583,7 +605,7 @@ def count_by(spark: SparkSession, folder: str,
 
 def pivot_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Legs by method against position in their set."""
-    return R.pivot_counts(_legs(spark, folder))
+    return R.pivot_counts(_core_legs(spark, folder))
 
 
 def crosstab(spark: SparkSession, folder: str, side: str = "initiationmethod",
@@ -608,7 +630,7 @@ def top_values(spark: SparkSession, folder: str, column: str = "queue_name", k:
 
 
 def _v1_v2_calls(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    legs = _legs(spark, folder)
+    legs = _core_legs(spark, folder)
     v1 = M.calendar_fields(C.build_calls_v1(legs))
     v2 = M.calendar_fields(C.build_calls_v2(legs))
     return v1, v2
@@ -628,7 +650,7 @@ def compare_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_call_ids(spark: SparkSession, folder: str, semantics: str = "reference") -> DataFrame:
     """Raw set ids lined up with the call ids of both rule sets."""
-    legs = _legs(spark, folder)
+    legs = _core_legs(spark, folder)
     return R.reconcile_call_ids(legs, C.build_calls_v1(legs), C.build_calls_v2(legs), semantics)
 
 
@@ -639,7 +661,7 @@ def count_call_id_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_queue_service_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and queue: inbound calls queued, answered and abandoned (second rule set)."""
-    calls = C.build_calls_v2(_legs(spark, folder))
+    calls = C.build_calls_v2(_core_legs(spark, folder))
     return R.daily_queue_service_levels(M.derive_analysis(calls, "reference", "v2"))
 
 
@@ -660,7 +682,7 @@ def hourly_queue_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_rule_set_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """How many call ids the raw legs and the calls of the first and second rule sets share or miss."""
-    legs = _legs(spark, folder)
+    legs = _core_legs(spark, folder)
     return R.count_shared_ids(legs, C.build_calls_v1(legs), C.build_calls_v2(legs))
 
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from switchboard.operators.audits import audit_validity_periods
+from switchboard.operators.audits import audit_validity_periods, check_cleaning_assumptions
 from switchboard.operators.validate import PHONE_SHEET
 from switchboard.plans import queries as Q
 from switchboard.sources.tables import Tables
@@ -95,3 +95,75 @@ def test_journeys(spark, folder):
         held = journey & contacts
         want |= {(c, min(journey), len(held), len(journey - held)) for c in held}
     assert {tuple(r) for r in Q.link_contact_journeys(spark, folder).collect()} == want
+
+
+def seconds(text):
+    try:
+        return int(dt.datetime.strptime(text[:19], "%Y-%m-%dT%H:%M:%S").replace(tzinfo=dt.UTC).timestamp())
+    except (TypeError, ValueError):
+        return None
+
+
+def plain_violations(legs):
+    sets, found = defaultdict(list), []
+    for leg in legs:
+        sets[leg["initialcontactid"] or leg["contactid"]].append(leg)
+    same = ("initiationmethod", "initiationtimestamp", "disconnectreason", "disconnecttimestamp")
+    for name, own in sets.items():
+        own.sort(key=lambda leg: (leg["initiationtimestamp"], leg["contactid"]))
+        kept = [b for a, b in zip([None, *own], own) if a is None or any(a[c] != b[c] for c in same)]
+        if own[0]["initiationmethod"] == "OUTBOUND" and len(kept) > 1:
+            found.append(("OUTBOUND LEGS", name, None, len(kept), None))
+        for a, b in zip(kept, kept[1:]) if own[0]["initiationmethod"] == "INBOUND" else ():
+            ended, began = seconds(a["disconnecttimestamp"]), seconds(b["initiationtimestamp"])
+            if b["initiationmethod"] == "TRANSFER" and ended and began and ended > began:
+                found.append(("TRANSFER OVERLAP", name, b["contactid"], len(kept), ended - began))
+    return Counter(found)
+
+
+@pytest.mark.parametrize("route", ["windows", "ranked"])
+def test_cleaning_assumptions(spark, data_root, route):
+    legs = Tables(spark, os.path.join(data_root, "sf0.01")).legs()
+    want = plain_violations(legs.collect())
+    assert want and Counter(map(tuple, check_cleaning_assumptions(legs, route).collect())) == want
+
+
+def test_phone_change_impact(spark, folder):
+    t = Tables(spark, folder)
+    old = {(r["ref_phone"], day(r["ref_phone_start"]), day(r["ref_phone_finish"]) or dt.date.max, r["ref_phone_service"])
+           for r in t.phone_lookup.collect()}
+    new = {(r["phone_number"], day(r["date_added"], True), day(r["date_removed"], True) if r["date_removed"] is not None else dt.date.max,
+            r["service"]) for r in t.phone_sheet.collect()}
+    held = lambda periods, key, on: " | ".join(sorted({s for k, a, b, s in periods if k == key and s is not None and a and b and a <= on <= b})) or None
+    found = defaultdict(set)
+    for leg in t.legs().collect():
+        number, on = leg["systemendpoint_address"], day(leg["initiationtimestamp"])
+        if number is not None and on:
+            found[number, on].add(leg["contactid"])
+    changes = defaultdict(lambda: (set(), set()))
+    for (number, on), contacts in found.items():
+        services = held(old, number, on), held(new, number, on)
+        if services[0] != services[1]:
+            changes[number, *services][0].update(contacts)
+            changes[number, *services][1].add(on)
+    want = {(*key, len(contacts), min(days), max(days)) for key, (contacts, days) in changes.items()}
+    assert want and {tuple(r) for r in Q.phone_change_impact(spark, folder).collect()} == want
+
+
+def test_queue_peaks(spark, folder):
+    waits = set()
+    for leg in Tables(spark, folder).legs().collect():
+        end = leg["disconnecttimestamp"] if leg["queue_dequeuetimestamp"] is None else leg["queue_dequeuetimestamp"]
+        a, b = seconds(leg["queue_enqueuetimestamp"]), seconds(end)
+        if leg["queue_name"] is not None and a and b and a < b:
+            waits.add((leg["initialcontactid"] or leg["contactid"], leg["queue_name"], a, b))
+    present = defaultdict(Counter)
+    for _, queue, a, b in waits:
+        for second in range(a, b):
+            present[queue, second // 86400][second % 86400] += 1
+    want = set()
+    for (queue, on), counts in present.items():
+        peak = max(counts.values())
+        at = min(s for s, n in counts.items() if n == peak)
+        want.add((queue, dt.date(1970, 1, 1) + dt.timedelta(on), peak, str(dt.time(at // 3600, at // 60 % 60, at % 60)), sum(counts.values())))
+    assert want and {tuple(r) for r in Q.queue_peak_waiting(spark, folder).collect()} == want
