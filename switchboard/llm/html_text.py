@@ -1,9 +1,9 @@
 """The main text of web pages, without the template of the site they come from.
 
 A site repeats its menus, boxes and notices on page after page. Every container element is hashed
-with all it holds, Spark counts on how many different pages of a host each hash occurs, and
-elements that recur on a good part of them are deleted. Elements whose tag, role or class names say
-that they are not the article go as well.
+with all it holds, Spark counts beside how many different articles of a host each hash occurs, and
+elements that recur beside many are deleted. Elements whose tag, role or class names say that they are
+not the article go as well.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from switchboard.llm.ids import map_with_ids
 from switchboard.llm.staging import stage
 
-#: A subtree belongs to the template if it occurs on this share of a host's different pages, and on so many.
-TEMPLATE_SHARE = 0.2
-TEMPLATE_PAGES = 5
+#: A subtree belongs to a host's template if it stands beside so many different articles.
+TEMPLATE_PAGES = 10
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("aside details div dl figure footer form header nav ol section table ul".split())
@@ -33,10 +33,14 @@ NOT_TEXT = frozenset(
     "aside button canvas datalist dialog footer form head iframe input menu nav noscript object script select style "
     "svg template textarea title".split())
 NOT_TEXT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+#: Names of blocks that are never an article's text, and those that say so only outside of a marked article:
+#: within one, a section may well be named for what it tells of.
 NOT_TEXT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|banner|sidebar|nav|navbar|navigation|"
-    r"menu|breadcrumbs?|footer|comments?|disqus|respond|replies|share|sharing|social|newsletter|subscribe|signup|popup|"
-    r"modal|related|recommended|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|cookies?|consent|gdpr|sidebar|nav|navbar|navigation|breadcrumbs?|"
+    r"comments?|disqus|newsletter|subscribe|signup|popup|modal)(?:$|[\s_-])", re.I)
+OUTER_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:promo\w*|notices?|banner|menu|footer|respond|replies|share|sharing|social|related|recommended|widget)"
+    r"(?:$|[\s_-])", re.I)
 #: Elements that a start tag closes if they are open, up to the nearest element of the second set.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -105,19 +109,35 @@ def _walk(root: Element) -> list[Element]:
 
 
 def subtree_hashes(root: Element) -> dict[int, int]:
-    """A hash of each container with all it holds, by the element's ``id()``; those that hold an article have none."""
+    """A hash of each container that holds text, with all it holds, by the element's ``id()``.
+
+    Containers that hold a marked article have none.
+    """
     hashes: dict[int, int] = {}
     holds_main: set[int] = set()
-    for element in reversed(_walk(root)):
+    holds_text: set[int] = set()
+    elements = _walk(root)
+    for element in reversed(elements):
         parts = [element.tag]
         for child in element.children:
-            parts.append(f"<{hashes[id(child)]:x}>" if isinstance(child, Element) else " ".join(child.split()))
-            if isinstance(child, Element) and id(child) in holds_main:
-                holds_main.add(id(element))
+            if isinstance(child, Element):
+                parts.append(f"<{hashes[id(child)]:x}>")
+                holds_main.update([id(element)] if id(child) in holds_main else ())
+                holds_text.update([id(element)] if id(child) in holds_text else ())
+            elif words := child.split():
+                parts.append(" ".join(words))
+                holds_text.add(id(element))
         if element.tag in MAIN:
             holds_main.add(id(element))
         hashes[id(element)] = xxh64_intdigest("\0".join(parts).encode("utf-8", "replace")) >> 1
-    return {id(x): hashes[id(x)] for x in _walk(root) if x.tag in CONTAINERS and id(x) not in holds_main}
+    return {id(x): hashes[id(x)] for x in elements if x.tag in CONTAINERS and id(x) in holds_text and id(x) not in holds_main}
+
+
+def article_mark(root: Element) -> int | None:
+    """A hash of the page's title and main headings, which near copies of an article share; null without any."""
+    titles = [" ".join("".join(c for x in _walk(element) for c in x.children if isinstance(c, str)).split())
+              for element in _walk(root) if element.tag in ("title", "h1")]
+    return xxh64_intdigest("\0".join(titles).encode("utf-8", "replace")) >> 1 if any(titles) else None
 
 
 def _is_not_text(element: Element, in_main: bool) -> bool:
@@ -127,7 +147,7 @@ def _is_not_text(element: Element, in_main: bool) -> bool:
         return False
     names = f"{element.attrs.get('class') or ''} {element.attrs.get('id') or ''}"
     return ((element.attrs.get("role") or "").lower() in NOT_TEXT_ROLES or "hidden" in element.attrs
-            or bool(NOT_TEXT_NAMES.search(names)))
+            or bool(NOT_TEXT_NAMES.search(names)) or (not in_main and bool(OUTER_NAMES.search(names))))
 
 
 def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
@@ -157,24 +177,27 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, template)``: the hashes of subtrees that recur across the different pages of each host.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """``(host, page, template)``: the hashes of a page's subtrees that recur beside other articles of its host.
 
-    Copies of one page count once. A host's list is bounded by the elements of a page over
-    ``TEMPLATE_SHARE``, however many pages it has.
+    ``pages`` has ``host``, ``page`` (a hash of the source) and ``html``. Pages with the same title and main headings
+    count as one article, so what near copies of an article share stays. A page's list is bounded by its own elements.
     """
     def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            trees = [parse(html) for html in batch["html"]]
+            marks = [article_mark(tree) for tree in trees]
             yield pd.DataFrame({
-                "host": batch["host"], "page": [xxh64_intdigest((h or "").encode("utf-8", "replace")) >> 1 for h in batch["html"]],
-                "subtrees": [sorted(set(subtree_hashes(parse(h)).values())) for h in batch["html"]]})
+                "host": batch["host"], "page": batch["page"],
+                "article": [page if mark is None else mark for page, mark in zip(batch["page"], marks)],
+                "subtrees": [sorted(set(subtree_hashes(tree).values())) for tree in trees]})
 
-    seen = stage(pages.select("host", "html").mapInPandas(mapped, "host string, page long, subtrees array<long>"), "page-subtrees")
-    different = seen.groupBy("host", "page").agg(F.first("subtrees").alias("subtrees"))
-    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    recurring = counts.where(F.col("n") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-    return recurring.groupBy("host").agg(F.collect_set("subtree").alias("template"))
+    seen = stage(pages.select("host", "page", "html").mapInPandas(
+        mapped, "host string, page long, article long, subtrees array<long>"), "page-subtrees")
+    held = seen.select("host", "page", "article", F.explode("subtrees").alias("subtree"))
+    articles = held.select("host", "subtree", "article").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    recurring = stage(articles.where(F.col("n") >= TEMPLATE_PAGES).select("host", "subtree"), "site-templates")
+    return held.join(recurring, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -185,8 +208,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     readable host share one template. Repeated rows stay repeated.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
+                        F.xxhash64(html_col).alias("page"),
                         F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://([^/?#:]+)", 1)), F.lit("")).alias("host"))
-    templates = stage(host_templates(rows), "site-templates")
+    templates = stage(page_templates(rows), "page-templates")
 
     def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -194,6 +218,6 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                      for html, known in zip(batch["html"], batch["template"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
-    found = rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInPandas(
-        mapped, "page_id long, url string, text string")
+    found = map_with_ids(rows.join(templates, ["host", "page"], "left").select("page_id", "url", "html", "template"),
+                         mapped, "page_id long, url string, text string", "page_id")
     return found.withColumn("n_chars", F.length("text").cast("long"))

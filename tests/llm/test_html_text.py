@@ -34,6 +34,24 @@ def test_what_recurs_on_a_host_is_deleted(spark):
     assert got[305] == "shared line\n5"
 
 
+def test_boxes_that_no_name_gives_away(spark):
+    # A made-up site: a plain box stands within the articles of one section only, here 15 of 200 pages.
+    box = "<div><p>Made-up offer of the week</p></div>"
+    rows = [(i, f"https://a.example/{i}", f"<h1>{i}</h1><article>{box if i < 15 else ''}<p>{babble(i, 20)}</p></article>") for i in range(200)]
+    # Near copies of one article share its table, which is no template.
+    table = "<table><tr><td>1<td>2</table>"
+    rows += [(300 + i, f"https://b.example/{i}", f"<article><h1>Same</h1>{table}<p>copy {i}</p></article>") for i in range(15)]
+    got = texts(extract_text(spark.createDataFrame(rows, PAGES)))
+    assert all(got[i] == babble(i, 20) for i in range(200))
+    assert got[301] == "Same\n1 2\ncopy 1"
+
+
+def test_sections_of_an_article_keep_their_text_whatever_their_name():
+    page = '<article><div class="related">Related work</div><p id="share">Market share</p><div class="comments">me too</div></article>'
+    assert main_text(parse(page)) == "Related work\nMarket share"
+    assert main_text(parse('<p>a</p><div class="related">More</div>')) == "a"
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (None, "x", ""), (2, "http://h/", "plain"), (2, "http://h/", "plain"), (3, "::", "<p>\U0001f600\x00é")]
     got = extract_text(spark.createDataFrame(rows, PAGES).selectExpr("*", "1 as host", "2 as text", "3 as template")).collect()
