@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
+from switchboard.llm.ids import map_with_ids
 from switchboard.llm.staging import stage
 
 #: Bytes of a string that counts as repeated, and of the grams by which strings are dealt.
@@ -138,7 +139,9 @@ def least_owners(strings: np.ndarray, owners: np.ndarray) -> np.ndarray:
 def _texts(docs: DataFrame, groups: int, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text)
-    return rows.withColumn("tag", F.xxhash64("data")).withColumn("docs", F.pmod(F.xxhash64("doc_id", "tag"), F.lit(groups)).cast("int"))
+    rows = rows.withColumn("tag", F.xxhash64("data")).withColumn("docs", F.pmod(F.xxhash64("doc_id", "tag"), F.lit(groups)).cast("int"))
+    # As text, since pandas turns long ids beside a null into floats.
+    return rows.withColumn("doc_id", F.col("doc_id").cast("string"))
 
 
 def _short(grams: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,6 +166,8 @@ def _shared_grams(texts: DataFrame, groups: int) -> DataFrame:
         for batch in (b.iloc[i:i + SENT_TOGETHER] for b in batches for i in range(0, len(b), SENT_TOGETHER)):
             own = [np.unique(gram_runs(np.frombuffer(data, np.uint8))[0]) for data in batch["data"]]
             grams = np.concatenate([np.zeros(0, np.uint64), *own])
+            if not len(grams):
+                continue
             docs = np.repeat(batch["docs"].to_numpy(np.int32), [len(x) for x in own])
             # A gram is sent once for each group of documents; twice if two documents of one hold it.
             order = np.lexsort((docs, grams))
@@ -197,8 +202,9 @@ def _shared_grams(texts: DataFrame, groups: int) -> DataFrame:
 def _copies(texts: DataFrame) -> DataFrame:
     """Rows whose whole text a document with a smaller id has: ``(docs, doc_id, tag, size)``."""
     rows = texts.select("docs", "doc_id", "tag", F.octet_length("data").alias("size"), F.sha2("data", 256).alias("digest"))
-    least = rows.groupBy("digest").agg(F.min("doc_id").alias("least"))
-    copies = rows.join(least, "digest").where((F.col("size") >= LENGTH) & (F.coalesce("doc_id", F.lit(LAST)) > F.col("least")))
+    number = F.col("doc_id").cast("long")
+    least = rows.groupBy("digest").agg(F.min(number).alias("least"))
+    copies = rows.join(least, "digest").where((F.col("size") >= LENGTH) & (F.coalesce(number, F.lit(LAST)) > F.col("least")))
     return copies.select("docs", "doc_id", "tag", "size")
 
 
@@ -315,8 +321,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = max(1, math.ceil(size / GROUP_BYTES))
     texts = _texts(docs, groups, id_col, text_col)
     copies = stage(_copies(texts), "whole-copies")
-    known = _shared_grams(texts, groups).unionByName(copies.drop("size"), allowMissingColumns=True)
-    found = stage(_repeats(_blocks(texts, known, groups)), "repeated-runs").unionByName(copies, allowMissingColumns=True)
+    # Rows that need no tag have one all the same: pandas turns long numbers beside a null into floats.
+    tagged = lambda rows: rows.withColumn("tag", F.lit(0).cast("long")).unionByName(copies, allowMissingColumns=True)
+    known = tagged(_shared_grams(texts, groups))
+    found = tagged(stage(_repeats(_blocks(texts, known, groups)), "repeated-runs"))
 
     def mark(own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         runs: dict[tuple[int, int], list[tuple[int, int]]] = {}
@@ -337,7 +345,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pd.DataFrame({"doc_id": own["doc_id"], "data": own["data"], "spans": spans})
 
     return texts.groupBy("docs").cogroup(found.groupBy("docs")).applyInPandas(
-        mark, "doc_id long, data binary, spans array<struct<begin: long, end: long>>")
+        mark, "doc_id string, data binary, spans array<struct<begin: long, end: long>>").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -351,5 +359,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["data"].map(len), "kept": kept,
                                 "n_spans": batch["spans"].map(len)})
 
-    cleaned = repeated_spans(docs, id_col, text_col).mapInPandas(cut, "doc_id long, n_bytes long, kept binary, n_spans long")
+    cleaned = map_with_ids(repeated_spans(docs, id_col, text_col), cut, "doc_id long, n_bytes long, kept binary, n_spans long", "doc_id")
     return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", "kept")
