@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchboard.llm.ids import map_with_ids
+
 #: The split pattern of the tokenizer that a ranks file belongs to.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -205,7 +207,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": tokenizer.encode(batch["text"].fillna("").tolist())})
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(mapped, "doc_id long, ids array<int>")
+    return map_with_ids(rows, mapped, "doc_id long, ids array<int>", "doc_id")
 
 
 def decode(tokens: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -219,7 +221,7 @@ def decode(tokens: DataFrame, ranks_path: str | None = None) -> DataFrame:
             ids = [np.zeros(0, np.int32) if x is None else np.asarray(x, np.int32) for x in batch["ids"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "data": tokenizer.decode(ids)})
 
-    return tokens.select("doc_id", "ids").mapInPandas(mapped, "doc_id long, ids array<int>, data binary")
+    return map_with_ids(tokens.select("doc_id", "ids"), mapped, "doc_id long, ids array<int>, data binary", "doc_id")
 
 
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -239,7 +241,7 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "data": tokenizer.decode(ids)})
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInPandas(mapped, "doc_id long, ids array<int>, data binary").select(
+    return map_with_ids(rows, mapped, "doc_id long, ids array<int>, data binary", "doc_id").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"), "ids")

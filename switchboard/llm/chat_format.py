@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchboard.llm.ids import map_with_ids
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: The beginnings of control strings, of this template and of others that models know, and the escape itself.
 CONTROL = re.compile(r"\\|<\||\[/?INST\]|</?s>|<</?SYS>>")
@@ -82,8 +84,8 @@ def _flattened(turns: DataFrame) -> DataFrame:
                 role=[escape(role or "") for role in batch["role"]],
                 content=["".join(v.text) for v in visitors], attachments=[v.attachments for v in visitors])
 
-    return turns.select("conv_id", "turn", "role", F.col("parts").cast(f"array<{PART}>")).mapInPandas(
-        mapped, f"conv_id long, turn long, role string, content string, attachments array<{ATTACHMENT}>")
+    return map_with_ids(turns.select("conv_id", "turn", "role", F.col("parts").cast(f"array<{PART}>")), mapped,
+                        f"conv_id long, turn long, role string, content string, attachments array<{ATTACHMENT}>", "conv_id", "turn")
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -116,8 +118,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
             yield pd.DataFrame({"conv_id": batch["conv_id"], "formatted": texts, "loss": spans, "attachments": [
                 [attachment for turn in own for attachment in turn["attachments"]] for own in batch["turns"]]})
 
-    return whole.mapInPandas(
-        mapped, f"conv_id long, formatted string, loss array<struct<begin: long, end: long>>, attachments array<{ATTACHMENT}>")
+    return map_with_ids(
+        whole, mapped, f"conv_id long, formatted string, loss array<struct<begin: long, end: long>>, attachments array<{ATTACHMENT}>", "conv_id")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -136,8 +138,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
                               for text, spans in zip(batch["formatted"], batch["loss"])],
                 "formatted": batch["formatted"]})
 
-    return formatted.select("conv_id", "formatted", "loss").mapInPandas(
-        mapped, "conv_id long, turns array<struct<role: string, text: string>>, loss_text string, formatted string")
+    return map_with_ids(formatted.select("conv_id", "formatted", "loss"), mapped,
+                        "conv_id long, turns array<struct<role: string, text: string>>, loss_text string, formatted string", "conv_id")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from switchboard.operators.components import connected_components
+from switchboard.llm.ids import map_with_ids
 from switchboard.llm.staging import stage
+from switchboard.operators.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -59,7 +60,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64)})
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(mapped, "doc_id long, fingerprint long")
+    return map_with_ids(rows, mapped, "doc_id long, fingerprint long", "doc_id")
 
 
 def _linked(left: np.ndarray, right: np.ndarray, max_bits: int) -> np.ndarray:

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from switchboard.llm.ids import map_with_ids
 from switchboard.llm.staging import stage
 
 #: Labelled documents that a model is fitted on, about; of more, a fixed share is drawn by a hash of the id.
@@ -189,7 +190,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
                 model.score(document_terms(text, known, model.index)) for text in batch["text"]]})
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(mapped, "doc_id long, score double")
+    return map_with_ids(rows, mapped, "doc_id long, score double", "doc_id")
 
 
 def is_held_out(id_col: str = "doc_id") -> Column:
