@@ -26,7 +26,7 @@ Rule sets
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.numbers import whole_number
@@ -596,6 +596,9 @@ _V0_GROUP = (SET_ID, "_rule1")
 
 
 def _mark_v0_windows(df: DataFrame, tie: Column | None, carried: list[str]) -> DataFrame:
+    if LEG in carried:
+        # A packed leg has its rule columns twice; they are taken from the leg only once it has reached its set.
+        df = df.select(SET_ID, "_rule1", LEG, TIE).repartition(SET_ID).select(SET_ID, "_rule1", LEG, TIE, *_unpack(LEG, RULE_COLUMNS))
     df = df.withColumn("pipe_ctr_orig", F.count(F.lit(1)).over(set_window()).cast("bigint"))
     df = df.withColumns({
         "_legs": F.count(F.lit(1)).over(set_window(*_V0_GROUP)),
@@ -664,70 +667,90 @@ def build_calls_v0(legs: DataFrame, route: str = "auto",
 
     Returns ``(calls, clean_legs, junk_legs)``: the calls, the legs that
     survived quarantine, and the quarantined legs with their reasons.
-    Oversized sets are found once, on the legs, and each side is marked and
-    collapsed with its route fixed.
     """
-    ordinary, hot = split_by_heat(legs, set_id(), route, hot_rows)
-    built = [calls_from_marked_v0(mark_junk_v0(part, packed=True, route=side), route=side)
-             for part, side in ((ordinary, "windows"), (hot, "ranked")) if part is not None]
-    return tuple(union_parts(*(outputs[i] for outputs in built)) for i in range(3))
+    return calls_from_marked_v0(mark_calls_v0(legs, route, hot_rows))
 
 
-def calls_from_marked_v0(marked: DataFrame, route: str = "auto",
-                         hot_rows: int = HOT_SET_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(calls, clean_legs, junk_legs)`` from packed legs marked by :func:`mark_junk_v0`.
+def mark_calls_v0(legs: DataFrame, route: str = "auto", hot_rows: int = HOT_SET_ROWS) -> DataFrame:
+    """Every leg as :func:`mark_junk_v0` marks it, and on the final leg of each call what the call takes from the others.
 
-    A job that writes all three should stage ``marked`` first, so the leg
-    shuffle and the quarantine rules run once rather than once per output.
-    Clean legs are never DISCONNECT legs, so their ``_rn`` keeps the set's leg
-    order; sets with more than ``hot_rows`` clean legs are collapsed from it
-    without a set-wide window.
+    A job that needs calls and legs writes this table once and reads both from it (:func:`calls_from_marked_v0`):
+    the legs are shuffled once, and no call has to be gathered again. Sets of more than ``hot_rows`` legs are
+    numbered by a global sort, and their calls are joined to their final legs.
     """
-    junk = marked.filter(F.col("reason").isNotNull())
-    clean = marked.filter(F.col("reason").isNull())
-    ordinary, hot = split_by_heat(clean, F.col(SET_ID), route, hot_rows)
-    calls = union_parts(None if ordinary is None else _calls_v0_windows(ordinary),
-                        None if hot is None else _calls_v0_ranked(hot))
-    clean_legs = clean.select(SET_ID, "pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", *_unpack(LEG, LEG_COLUMNS))
-    junk_legs = junk.select(SET_ID, "reason", *_unpack(LEG, LEG_COLUMNS))
-    return calls, clean_legs, junk_legs
+    ordinary, hot = split_by_heat(legs, set_id(), route, hot_rows)
+    marked = union_parts(
+        None if ordinary is None else _with_calls_v0_windows(_with_call_v0(mark_junk_v0(ordinary, packed=True, route="windows"))),
+        None if hot is None else _with_calls_v0_ranked(_with_call_v0(mark_junk_v0(hot, packed=True, route="ranked"))))
+    return marked.select(SET_ID, "pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", "reason", *_unpack(LEG, LEG_COLUMNS),
+                         CALL, *_V0_CALL_PARTS)
 
 
-def _calls_v0(df: DataFrame) -> DataFrame:
-    """Call rows of the oldest rule set from clean legs with ``_n_clean``, in ``_rn`` order."""
-    is_transfer = F.coalesce(F.col("initiationmethod") == TRANSFER, F.lit(False))
-    promoted = (F.col("_n_clean") > 1) & is_transfer
-    df = df.withColumn(CALL, F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID)))
-    pipe_first = ["pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", LEG]
-    calls = df.groupBy(SET_ID, CALL).agg(
+# What a call row needs beside its final leg; null on all other legs.
+_V0_CALL_PARTS = ["_legs", "_first", "_hops", "_durations", "_total"]
+
+
+def _with_call_v0(marked: DataFrame) -> DataFrame:
+    """Marked legs with ``_clean`` and their call id: a clean TRANSFER leg in a set with others is a call of its own."""
+    clean = F.col("reason").isNull()
+    promoted = (clean & (F.col("pipe_ctr_orig") - F.col("pipe_ctr_junk") > 1)
+                & F.coalesce(F.col("initiationmethod") == TRANSFER, F.lit(False)))
+    return marked.withColumns({"_clean": clean, CALL: F.when(promoted, F.col("contactid")).otherwise(F.col(SET_ID))})
+
+
+def _first_columns_v0() -> Column:
+    return F.struct(*_unpack(LEG, V0_FIRST_LEG_COLUMNS))
+
+
+def _with_calls_v0_windows(df: DataFrame) -> DataFrame:
+    call = (Window.partitionBy(SET_ID, "_clean", CALL).orderBy("_rn")
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    listed = lambda value: F.collect_list(F.coalesce(value, F.lit("NA"))).over(call)
+    wait = whole_number("queue_duration")
+    df = df.withColumns({
+        "_legs": F.count(F.lit(1)).over(call), "_final_rn": F.max("_rn").over(call), "_first": F.first(_first_columns_v0()).over(call),
+        "_hops": listed(F.col("queue_name")), "_durations": listed(F.col("queue_duration")),
+        "_waits": F.count(wait).over(call), "_total": F.sum(wait).over(call)})
+    final = F.col("_clean") & (F.col("_rn") == F.col("_final_rn"))
+    several = final & (F.col("_legs") > 1)
+    return df.withColumns({
+        "_first": F.when(several, F.col("_first")), "_hops": F.when(several, F.array_join("_hops", ", ")),
+        "_durations": F.when(several, F.array_join("_durations", ", ")),
+        "_total": F.when(several & (F.col("_waits") == F.col("_legs")), F.col("_total")),
+        "_legs": F.when(final, F.col("_legs"))}).drop("_final_rn", "_waits")
+
+
+def _with_calls_v0_ranked(df: DataFrame) -> DataFrame:
+    """The same for sets too large for one task: calls are grouped, then joined to their final legs."""
+    calls = df.filter("_clean").groupBy(SET_ID, CALL).agg(
         F.count(F.lit(1)).alias("_legs"),
-        F.min_by(F.struct(*pipe_first), F.col("_rn")).alias("_first"),
-        F.max_by(F.col(LEG), F.col("_rn")).alias("_final"),
+        F.min_by(_first_columns_v0(), F.col("_rn")).alias("_first"),
         _ordered_list("queue_name").alias("_hops"),
         _ordered_list("queue_duration").alias("_durations"),
         _total_wait().alias("_total"),
+        F.max("_rn").alias("_rn"),
+        F.lit(True).alias("_clean"),
     )
+    return df.join(calls.drop(CALL), [SET_ID, "_clean", "_rn"], "left").select(*df.columns, *_V0_CALL_PARTS)
+
+
+def calls_from_marked_v0(marked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(calls, clean_legs, junk_legs)`` from the legs marked by :func:`mark_calls_v0`, each by a plain filter."""
+    clean = marked.filter(F.col("reason").isNull())
     one_leg = F.col("_legs") == 1
-    return calls.select(
+    calls = clean.filter(F.col("_legs").isNotNull()).select(
         F.col(CALL).alias(SET_ID),
         F.col(SET_ID).alias(ORIG_SET),
-        F.col("_first.pipe_call_type").alias("pipe_call_type"),
-        F.col("_first.pipe_ctr_orig").alias("pipe_ctr_orig"),
-        F.col("_first.pipe_ctr_junk").alias("pipe_ctr_junk"),
+        "pipe_call_type",
+        "pipe_ctr_orig",
+        "pipe_ctr_junk",
         F.when(one_leg, "only").otherwise("multiple").alias("pipe_ctr_type"),
-        *_unpack(f"_first.{LEG}", V0_FIRST_LEG_COLUMNS),
-        *_unpack("_final", V0_FINAL_LEG_COLUMNS),
-        F.when(one_leg, F.col("_final.queue_name")).otherwise(F.col("_hops")).alias("pipe_queue_hops"),
-        F.when(one_leg, F.col("_final.queue_duration")).otherwise(F.col("_durations")).alias("pipe_queue_duration"),
-        F.when(one_leg, whole_number(F.col("_final.queue_duration"))).otherwise(F.col("_total")).alias("pipe_queue_total"),
+        *(F.when(one_leg, F.col(c)).otherwise(F.col(f"_first.{c}")).alias(c) for c in V0_FIRST_LEG_COLUMNS),
+        *V0_FINAL_LEG_COLUMNS,
+        F.when(one_leg, F.col("queue_name")).otherwise(F.col("_hops")).alias("pipe_queue_hops"),
+        F.when(one_leg, F.col("queue_duration")).otherwise(F.col("_durations")).alias("pipe_queue_duration"),
+        F.when(one_leg, whole_number("queue_duration")).otherwise(F.col("_total")).alias("pipe_queue_total"),
     )
-
-
-def _calls_v0_windows(clean: DataFrame) -> DataFrame:
-    return _calls_v0(clean.withColumn("_n_clean", F.count(F.lit(1)).over(set_window())))
-
-
-def _calls_v0_ranked(clean: DataFrame) -> DataFrame:
-    """Calls of sets too large for one task: the set's clean-leg count is one row per set."""
-    sizes = per_set(clean.groupBy(SET_ID).agg(F.count(F.lit(1)).alias("_n_clean")))
-    return _calls_v0(clean.join(sizes, SET_ID))
+    clean_legs = clean.select(SET_ID, "pipe_call_type", "pipe_ctr_orig", "pipe_ctr_junk", *LEG_COLUMNS)
+    junk_legs = marked.filter(F.col("reason").isNotNull()).select(SET_ID, "reason", *LEG_COLUMNS)
+    return calls, clean_legs, junk_legs

@@ -235,12 +235,13 @@ def quarantine_junk_v0(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_calls_v0(spark: SparkSession, folder: str) -> DataFrame:
-    """Calls under the oldest rule set; clean and quarantined legs are staged alongside."""
+    """Calls under the oldest rule set, staged beside the table of all legs.
+
+    Clean legs are in ``legs/quarantined=false``, junk legs with their reasons in ``legs/quarantined=true``.
+    """
     root = fresh_dir(spark, "calls-v0")
-    marked = SL.stage(C.mark_junk_v0(_legs(spark, folder), packed=True), f"{root}/marked_legs")
-    calls, clean, junk = C.calls_from_marked_v0(marked)
-    SL.stage(clean, f"{root}/clean_legs")
-    SL.stage(junk, f"{root}/junk_legs")
+    marked = C.mark_calls_v0(_legs(spark, folder)).withColumn("quarantined", F.col("reason").isNotNull())
+    calls = C.calls_from_marked_v0(SL.stage(marked, f"{root}/legs", partition_by=["quarantined"]).where("not quarantined"))[0]
     return SL.stage(calls, f"{root}/calls")
 
 

@@ -2,10 +2,13 @@
 
 import os
 import re
+from urllib.parse import urlparse
 
 import pytest
 
+from switchboard.operators import calls as C
 from switchboard.plans import queries as Q
+from switchboard.sources.tables import Tables
 
 LEG_PLANS = ["build_calls_v2", "build_calls_v1", "collapse_inbound", "stitch_first_final", "queue_path",
              "leg_call_sets", "remove_junk_v1", "derive_analysis", "service_flags", "daily_queue_service_levels",
@@ -36,3 +39,13 @@ def test_month_scan_pushes_its_bounds_to_the_reader(spark, data_root):
     df = Q.scan_month(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(initiationtimestamp), GreaterThan(initiationtimestamp" in plan
+
+
+def test_oldest_rule_set_shuffles_the_legs_once(spark, data_root):
+    calls, clean, junk = C.build_calls_v0(Tables(spark, os.path.join(data_root, "sf0.001")).legs())
+    assert [_plan(df).count("Exchange hashpartitioning") for df in (calls, clean, junk)] == [1, 1, 1]
+    staged = Q.build_calls_v0(spark, os.path.join(data_root, "sf0.001"))
+    root = os.path.dirname(os.path.dirname(urlparse(staged.inputFiles()[0]).path))
+    assert sorted(name for name in os.listdir(f"{root}/legs") if "=" in name) == ["quarantined=false", "quarantined=true"]
+    # Legs are written once: beside them there is only the table of calls.
+    assert sorted(os.listdir(root)) == ["calls", "legs"]
