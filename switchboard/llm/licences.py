@@ -1,7 +1,7 @@
 """Finding licence notices in documents with a paragraph classifier trained on notice templates.
 
 A sparse logistic regression over word n-grams names the licence family of each paragraph that
-speaks of rights or resembles a template. Its unknown class is calibrated on prose from the corpus itself, and a family
+speaks of rights or resembles a template. Its unknown class is learned from all prose of the corpus itself, and a family
 counts only if one of its templates confirms it.
 """
 
@@ -11,6 +11,8 @@ import math
 import re
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -24,10 +26,6 @@ from switchboard.llm.staging import stage
 MARKERS = r"(?i)licen[cs]|copyright|©|all rights reserved|public domain|creative commons|redistribut|warrant"
 UNKNOWN = "unknown"
 FEATURES = 1 << 14
-#: Corpus documents drawn for the unknown class, about; a fixed share of all by a hash of the id.
-MAX_PROSE_DOCUMENTS = 1_000
-#: Paragraphs taken from them for the fit.
-MAX_PROSE_PARAGRAPHS = 3_000
 #: Share of unknown paragraphs that may reach the probability from which a family counts.
 FALSE_ALARMS = 0.005
 #: Share of the shorter text's word pairs that paragraph and template must have in common.
@@ -81,6 +79,13 @@ TEMPLATES = {
 }
 
 
+TEMPLATE_WORDS = {text: [word for word in re.split(r"[^a-z0-9.]+|[.](?!\d)", text.lower()) if word]
+                  for texts in TEMPLATES.values() for text in texts}
+#: What the classifier knows a paragraph by: runs of one to three words of a notice, one of them telling.
+TERMS = frozenset(" ".join(run) for words in TEMPLATE_WORDS.values() for n in (1, 2, 3)
+                  for run in zip(*(words[at:] for at in range(n))) if not COMMON_WORDS.issuperset(run))
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|[.](?!\d)"), lambda word: word != "")
 
@@ -106,6 +111,20 @@ def _telling_pairs(template: list[str]) -> list[tuple[str, str]]:
     return pairs[:len(pairs) - math.ceil(CONFIRMED * len(pairs)) + 1]
 
 
+def _telling_followers() -> dict[str, set[str]]:
+    """The telling pairs of all known families: each first word with the words that follow it."""
+    follow: dict[str, set[str]] = {}
+    for family, texts in TEMPLATES.items():
+        for first, second in (pair for text in texts if family != UNKNOWN for pair in _telling_pairs(TEMPLATE_WORDS[text])):
+            follow.setdefault(re.escape(first), set()).add(re.escape(second))
+    return follow
+
+
+def _any_pair(between: str) -> str:
+    """A pattern for each telling pair with ``between`` between its words."""
+    return "|".join(rf"{first}{between}(?:{'|'.join(sorted(after))})" for first, after in sorted(_telling_followers().items()))
+
+
 def _resembles_template(text: Column) -> Column:
     """Whether a template of a known family could confirm the text, whatever words it uses.
 
@@ -113,25 +132,43 @@ def _resembles_template(text: Column) -> Column:
     few others are left. The pairs are compared only where a pattern finds such a telling pair; a shorter text
     without one is a scrap of common words.
     """
-    words = [[word for word in re.split(r"[^a-z0-9.]+|[.](?!\d)", text.lower()) if word]
-             for family, texts in TEMPLATES.items() if family != UNKNOWN for text in texts]
-    follow: dict[str, set[str]] = {}
-    telling = [pair for template in words for pair in _telling_pairs(template)]
-    # Plain search for the longer word of each pair is much faster than the pattern, and spares most texts from it.
-    lowered = F.transform(F.array(F.lower(text)), lambda low: reduce(
-        Column.__or__, (F.contains(low, F.lit(word)) for word in sorted({max(pair, key=len) for pair in telling}))))[0]
-    for first, second in telling:
-        follow.setdefault(re.escape(first), set()).add(re.escape(second))
-    either = "|".join(rf"{first}(?:[^\p{{L}}\p{{N}}.]|[.](?!\d))+(?:{'|'.join(sorted(after))})" for first, after in sorted(follow.items()))
-    templates = F.array(*(F.array(*(F.lit(f"{a} {b}") for a, b in zip(template, template[1:]))) for template in words))
+    templates = F.array(*(F.array(*(F.lit(f"{a} {b}") for a, b in zip(TEMPLATE_WORDS[template], TEMPLATE_WORDS[template][1:])))
+                          for family, texts in TEMPLATES.items() if family != UNKNOWN for template in texts))
     alike = F.exists(F.transform(F.array(_ngrams(_words(text), 2)), lambda own: F.exists(
         templates, lambda other: _common(own, other) >= CONFIRMED)), lambda found: found)
-    return lowered & text.rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{either})(?![\p{{L}}\p{{N}}])") & alike
+    pairs = _any_pair(r"(?:[^\p{L}\p{N}.]|[.](?!\d))+")
+    return text.rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{pairs})(?![\p{{L}}\p{{N}}])") & alike
 
 
-def _with_terms(rows: DataFrame, text: str) -> DataFrame:
-    rows = rows.withColumn("words", _words(F.col(text)))
-    return rows.withColumn("terms", F.concat(*(_ngrams(F.col("words"), n) for n in (1, 2, 3)))).drop("words")
+def _speaks_of_rights(text: Column) -> Column:
+    """Whether a paragraph has one of the ``MARKERS`` or resembles a template.
+
+    One quick search, which finds all such paragraphs and a few others, spares most from the exact tests.
+    """
+    wide = f"{MARKERS}|{_any_pair('[^a-z0-9]+')}"
+
+    @F.arrow_udf("boolean")
+    def may_speak(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, wide)
+
+    return F.when(may_speak(text), text.rlike(MARKERS) | _resembles_template(text)).otherwise(False)
+
+
+def _found_terms(text: str | None) -> list[str]:
+    words = re.findall(r"[^\W_]+(?:\.\d[^\W_]*)*", (text or "").lower())
+    if TERMS.isdisjoint(words):  # each term has a telling word, which is a term too
+        return []
+    pairs, triples = zip(words, words[1:]), zip(words, words[1:], words[2:])
+    return sorted(TERMS.intersection(words) | TERMS.intersection(map(" ".join, pairs)) | TERMS.intersection(map(" ".join, triples)))
+
+
+def _terms(text: Column) -> Column:
+    """The ``TERMS`` that a text has."""
+    @F.arrow_udf("array<string>")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([_found_terms(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    return found(text)
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
@@ -140,29 +177,34 @@ def notice_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "family string, label double, template string")
 
 
-def fit(docs: DataFrame, id_col: str, text_col: str) -> tuple[PipelineModel, float]:
+def prose_terms(docs: DataFrame, text_col: str) -> DataFrame:
+    """``(terms, n)``: how many of all paragraphs that do not speak of rights have just these ``TERMS``."""
+    prose = docs.select(F.explode(F.split(text_col, r"\n")).alias("text")).where(~_speaks_of_rights(F.col("text")))
+    return prose.select(_terms(F.col("text")).alias("terms")).groupBy("terms").agg(F.count(F.lit(1)).alias("n"))
+
+
+def fit(docs: DataFrame, text_col: str) -> tuple[PipelineModel, float]:
     """The fitted classifier and the probability from which a family counts.
 
-    It learns each notice whole and with words missing at either end, and as unknown a bounded draw
-    of the corpus's own paragraphs. Half of these are kept back to set the probability.
+    It learns each notice whole and with words missing at either end, and as unknown every paragraph of the corpus
+    that does not speak of rights. Paragraphs with the same terms are one row that weighs as much as they are many;
+    all together weigh as much as the notices. They also set the probability.
     """
     words = F.split("template", " ")
     cuts = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / 3).cast("int")), lambda cut: F.array(
         F.slice(words, cut + 1, F.size(words)), F.slice(words, 1, F.size(words) - cut)))))
-    notices = notice_templates(docs.sparkSession).select("label", F.explode(cuts).alias("part")).select(
-        "label", F.array_join("part", " ").alias("text"), F.lit(True).alias("fitted"))
-    share = MAX_PROSE_DOCUMENTS / max(docs.count(), 1)
-    drawn = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
-    prose = drawn.select(F.explode(F.split(text_col, r"\n")).alias("text")).where(
-        ~F.col("text").rlike(MARKERS) & ~_resembles_template(F.col("text"))).distinct().orderBy(
-        F.xxhash64("text")).limit(MAX_PROSE_PARAGRAPHS)
-    prose = prose.select(F.lit(float(len(TEMPLATES) - 1)).alias("label"), "text", (F.xxhash64("text", F.lit(1)) % 2 == 0).alias("fitted"))
-    rows = stage(_with_terms(notices.union(prose), "text"), "licence-training")
+    notices = stage(notice_templates(docs.sparkSession).select("label", F.explode(cuts).alias("part")).select(
+        "label", _terms(F.array_join("part", " ")).alias("terms"), F.lit(1).cast("bigint").alias("n")), "licence-notices")
+    prose = stage(prose_terms(docs, text_col), "licence-prose")
+    paragraphs = prose.agg(F.sum("n")).first()[0] or 1
+    rows = notices.withColumn("weight", F.lit(1.0)).union(prose.select(
+        F.lit(float(len(TEMPLATES) - 1)), "terms", "n", F.col("n") * (notices.count() / paragraphs)))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    regression = LogisticRegression(maxIter=40, regParam=1e-3, elasticNetParam=0.5, family="multinomial")
-    model = PipelineModel([hashing, regression.fit(hashing.transform(rows.where("fitted")))])
-    kept_back = model.transform(rows.where("not fitted")).select(_best_family()[0].alias("p"))
-    alarm = kept_back.agg(F.percentile("p", F.lit(1 - FALSE_ALARMS))).first()[0]
+    regression = LogisticRegression(maxIter=40, regParam=1e-3, elasticNetParam=0.5, family="multinomial", weightCol="weight")
+    model = PipelineModel([hashing, regression.fit(hashing.transform(rows))])
+    # Rounded up, so that few different values are held however large the corpus is.
+    alarm = model.transform(prose).select("n", (F.ceil(_best_family()[0] * 10_000) / 10_000).alias("p")).agg(
+        F.percentile("p", F.lit(1 - FALSE_ALARMS), F.col("n"))).first()[0]
     return model, max(0.5, alarm or 0.0)
 
 
@@ -180,12 +222,12 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     probability is too low or no template confirms it. Null and empty texts have no paragraphs; rows
     with a null id and repeated rows are scanned like any other; an empty table gives no rows.
     """
-    model, least = fit(docs, id_col, text_col)
+    model, least = fit(docs, text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     paragraphs = rows.select("doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "notice")).where(
-        F.col("notice").rlike(MARKERS) | _resembles_template(F.col("notice")))
+        _speaks_of_rights(F.col("notice")))
     probability, label = _best_family()
-    named = model.transform(_with_terms(paragraphs, "notice")).select(
+    named = model.transform(paragraphs.withColumn("terms", _terms(F.col("notice")))).select(
         "doc_id", "paragraph", "notice", probability.alias("probability"), label.alias("label"))
 
     templates = notice_templates(docs.sparkSession).groupBy("label", "family").agg(

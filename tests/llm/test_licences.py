@@ -1,4 +1,4 @@
-from switchboard.llm.licences import TEMPLATES, UNKNOWN, scan
+from switchboard.llm.licences import TEMPLATES, UNKNOWN, prose_terms, scan
 from tests.llm.rows import ODD_TEXTS, babble, documents
 
 
@@ -18,3 +18,9 @@ def test_empty_table_null_ids_and_clashing_columns(spark):
     assert scan(documents(spark, [])).count() == 0
     docs = documents(spark, ["Released under the MIT License."] * 2, [None, 1]).selectExpr("*", "1 as label", "2 as notice", "3 as features")
     assert [r["family"] for r in scan(docs).collect()] == ["mit", "mit"]
+
+
+def test_all_prose_of_the_corpus_is_learned(spark):
+    docs = documents(spark, [f"line{i}x\nPermission came late.\nReleased under the MIT License." for i in range(4_000)] + [None])
+    counts = {tuple(row["terms"]): row["n"] for row in prose_terms(docs, "text").collect()}
+    assert counts == {(): 4_000, ("permission",): 4_000}
