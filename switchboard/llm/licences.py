@@ -11,8 +11,6 @@ import math
 import re
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -22,8 +20,8 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.staging import stage
 
-#: What a paragraph that grants or reserves rights speaks of.
-MARKERS = r"(?i)licen[cs]|copyright|©|all rights reserved|public domain|creative commons|redistribut|warrant"
+#: What a paragraph that grants or reserves rights speaks of, in lower case.
+MARKERS = ("licenc", "licens", "copyright", "©", "all rights reserved", "public domain", "creative commons", "redistribut", "warrant")
 UNKNOWN = "unknown"
 FEATURES = 1 << 14
 #: Share of unknown paragraphs that may reach the probability from which a family counts.
@@ -84,6 +82,8 @@ TEMPLATE_WORDS = {text: [word for word in re.split(r"[^a-z0-9.]+|[.](?!\d)", tex
 #: What the classifier knows a paragraph by: runs of one to three words of a notice, one of them telling.
 TERMS = frozenset(" ".join(run) for words in TEMPLATE_WORDS.values() for n in (1, 2, 3)
                   for run in zip(*(words[at:] for at in range(n))) if not COMMON_WORDS.issuperset(run))
+#: A word of a term; version numbers keep their points.
+TERM_WORD = r"[\p{L}\p{N}]++(?:[.]\p{Nd}[\p{L}\p{N}]*+)*+"
 
 
 def _words(text: Column) -> Column:
@@ -105,82 +105,68 @@ def _common(own: Column, other: Column) -> Column:
     return F.size(F.array_intersect(own, other)) / F.greatest(F.lit(1), F.least(F.size(own), F.size(other)))
 
 
-def _telling_pairs(template: list[str]) -> list[tuple[str, str]]:
+def _telling_pairs(template: list[str]) -> list[str]:
     """The rarest word pairs of a template, so many that no text can have ``CONFIRMED`` of all pairs without one."""
     pairs = sorted(set(zip(template, template[1:])), key=lambda pair: (sum(word in COMMON_WORDS for word in pair), -len("".join(pair)), pair))
-    return pairs[:len(pairs) - math.ceil(CONFIRMED * len(pairs)) + 1]
+    return [" ".join(pair) for pair in pairs[:len(pairs) - math.ceil(CONFIRMED * len(pairs)) + 1]]
 
 
-def _telling_followers() -> dict[str, set[str]]:
-    """The telling pairs of all known families: each first word with the words that follow it."""
-    follow: dict[str, set[str]] = {}
-    for family, texts in TEMPLATES.items():
-        for first, second in (pair for text in texts if family != UNKNOWN for pair in _telling_pairs(TEMPLATE_WORDS[text])):
-            follow.setdefault(re.escape(first), set()).add(re.escape(second))
-    return follow
+#: The telling pairs of all known families. Each has a word that is not common, so it is one of the ``TERMS``.
+TELLING_PAIRS = frozenset(pair for family, texts in TEMPLATES.items() if family != UNKNOWN
+                          for text in texts for pair in _telling_pairs(TEMPLATE_WORDS[text]))
 
 
-def _any_pair(between: str) -> str:
-    """A pattern for each telling pair with ``between`` between its words."""
-    return "|".join(rf"{first}{between}(?:{'|'.join(sorted(after))})" for first, after in sorted(_telling_followers().items()))
-
-
-def _resembles_template(text: Column) -> Column:
+def _resembles_template(text: Column, terms: Column) -> Column:
     """Whether a template of a known family could confirm the text, whatever words it uses.
 
     A text of a template's length or more that has ``CONFIRMED`` of its word pairs has at least one of its rarest, as too
-    few others are left. The pairs are compared only where a pattern finds such a telling pair; a shorter text
+    few others are left. All pairs are compared only where the text's ``terms`` hold such a telling pair; a shorter text
     without one is a scrap of common words.
     """
     templates = F.array(*(F.array(*(F.lit(f"{a} {b}") for a, b in zip(TEMPLATE_WORDS[template], TEMPLATE_WORDS[template][1:])))
                           for family, texts in TEMPLATES.items() if family != UNKNOWN for template in texts))
     alike = F.exists(F.transform(F.array(_ngrams(_words(text), 2)), lambda own: F.exists(
         templates, lambda other: _common(own, other) >= CONFIRMED)), lambda found: found)
-    pairs = _any_pair(r"(?:[^\p{L}\p{N}.]|[.](?!\d))+")
-    return text.rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{pairs})(?![\p{{L}}\p{{N}}])") & alike
-
-
-def _speaks_of_rights(text: Column) -> Column:
-    """Whether a paragraph has one of the ``MARKERS`` or resembles a template.
-
-    One quick search, which finds all such paragraphs and a few others, spares most from the exact tests.
-    """
-    wide = f"{MARKERS}|{_any_pair('[^a-z0-9]+')}"
-
-    @F.arrow_udf("boolean")
-    def may_speak(texts: pa.Array) -> pa.Array:
-        return pc.match_substring_regex(texts, wide)
+    return F.exists(terms, lambda term: term.isin(*TELLING_PAIRS)) & alike
 
-    return F.when(may_speak(text), text.rlike(MARKERS) | _resembles_template(text)).otherwise(False)
 
+def _terms(lower: Column) -> Column:
+    """The ``TERMS`` that a lower-case text has, each once and in order."""
+    def found(words: Column) -> Column:
+        def around(word: Column, at: Column) -> Column:
+            runs = (F.concat_ws(" ", *(F.get(words, at + step) for step in range(first, first + n))) for n in (1, 2, 3) for first in range(1 - n, 1))
+            return F.when(word.isin(*TERMS), F.filter(F.array(*runs), lambda run: run.isin(*TERMS))).otherwise(F.array())
+        # Each term has a telling word, which is a term too.
+        return F.sort_array(F.array_distinct(F.flatten(F.transform(words, around))))
+    # Bound by a transform, so that the words are found once.
+    return F.transform(F.array(F.regexp_extract_all(lower, F.lit(TERM_WORD), F.lit(0))), found)[0]
 
-def _found_terms(text: str | None) -> list[str]:
-    words = re.findall(r"[^\W_]+(?:\.\d[^\W_]*)*", (text or "").lower())
-    if TERMS.isdisjoint(words):  # each term has a telling word, which is a term too
-        return []
-    pairs, triples = zip(words, words[1:]), zip(words, words[1:], words[2:])
-    return sorted(TERMS.intersection(words) | TERMS.intersection(map(" ".join, pairs)) | TERMS.intersection(map(" ".join, triples)))
 
+def _paragraphs(docs: DataFrame, text: str, *keep: str) -> DataFrame:
+    """``paragraph`` (its line, from 0), ``notice``, ``marked`` (has one of the ``MARKERS``) and ``terms`` of each line of a text."""
+    def read(line: Column, lower: Column) -> Column:
+        marked = reduce(lambda one, other: one | other, (lower.contains(marker) for marker in MARKERS))
+        return F.struct(line.alias("notice"), marked.alias("marked"), _terms(lower).alias("terms"))
+    # Read before the lines become rows, so that filters on what was found don't search the text again.
+    lines = F.zip_with(F.split(text, r"\n"), F.split(F.lower(text), r"\n"), read)
+    return docs.select(*keep, F.posexplode(lines).alias("paragraph", "line")).select(*keep, "paragraph", "line.*")
 
-def _terms(text: Column) -> Column:
-    """The ``TERMS`` that a text has."""
-    @F.arrow_udf("array<string>")
-    def found(texts: pa.Array) -> pa.Array:
-        return pa.array([_found_terms(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    return found(text)
+def _speaks_of_rights() -> Column:
+    """Whether a paragraph has one of the ``MARKERS`` or resembles a template."""
+    return F.col("marked") | _resembles_template(F.col("notice"), F.col("terms"))
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
     """``(family, label, template)`` of every notice."""
-    rows = [(family, float(label), text) for label, (family, texts) in enumerate(TEMPLATES.items()) for text in texts]
-    return spark.createDataFrame(rows, "family string, label double, template string")
+    rows = [F.struct(F.lit(family).alias("family"), F.lit(float(label)).alias("label"), F.lit(text).alias("template"))
+            for label, (family, texts) in enumerate(TEMPLATES.items()) for text in texts]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def prose_terms(docs: DataFrame, text_col: str) -> DataFrame:
     """``(terms, n)``: how many of all paragraphs that do not speak of rights have just these ``TERMS``."""
-    prose = docs.select(F.explode(F.split(text_col, r"\n")).alias("text")).where(~_speaks_of_rights(F.col("text")))
-    return prose.select(_terms(F.col("text")).alias("terms")).groupBy("terms").agg(F.count(F.lit(1)).alias("n"))
+    return _paragraphs(docs, text_col).where(~_speaks_of_rights()).groupBy("terms").agg(F.count(F.lit(1)).alias("n"))
 
 
 def fit(docs: DataFrame, text_col: str) -> tuple[PipelineModel, float]:
@@ -194,7 +180,7 @@ def fit(docs: DataFrame, text_col: str) -> tuple[PipelineModel, float]:
     cuts = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / 3).cast("int")), lambda cut: F.array(
         F.slice(words, cut + 1, F.size(words)), F.slice(words, 1, F.size(words) - cut)))))
     notices = stage(notice_templates(docs.sparkSession).select("label", F.explode(cuts).alias("part")).select(
-        "label", _terms(F.array_join("part", " ")).alias("terms"), F.lit(1).cast("bigint").alias("n")), "licence-notices")
+        "label", _terms(F.lower(F.array_join("part", " "))).alias("terms"), F.lit(1).cast("bigint").alias("n")), "licence-notices")
     prose = stage(prose_terms(docs, text_col), "licence-prose")
     paragraphs = prose.agg(F.sum("n")).first()[0] or 1
     rows = notices.withColumn("weight", F.lit(1.0)).union(prose.select(
@@ -224,11 +210,10 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     """
     model, least = fit(docs, text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    paragraphs = rows.select("doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "notice")).where(
-        _speaks_of_rights(F.col("notice")))
+    paragraphs = _paragraphs(rows, "text", "doc_id").where(_speaks_of_rights())
     probability, label = _best_family()
-    named = model.transform(paragraphs.withColumn("terms", _terms(F.col("notice")))).select(
-        "doc_id", "paragraph", "notice", probability.alias("probability"), label.alias("label"))
+    named = model.transform(paragraphs).select(
+        "doc_id", "paragraph", "notice", "marked", probability.alias("probability"), label.alias("label"))
 
     templates = notice_templates(docs.sparkSession).groupBy("label", "family").agg(
         F.collect_list(_ngrams(_words(F.col("template")), 2)).alias("templates"))
@@ -236,5 +221,5 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     compared = named.withColumn("pairs", pairs).join(F.broadcast(templates), "label").withColumn(
         "similarity", F.array_max(F.transform("templates", lambda other: _common(F.col("pairs"), other))))
     counts = (F.col("probability") >= least) & (F.col("similarity") >= CONFIRMED)
-    return compared.where(counts | F.col("notice").rlike(MARKERS)).select("doc_id", "paragraph", F.when(counts, F.col("family")).otherwise(UNKNOWN).alias("family"),
+    return compared.where(counts | F.col("marked")).select("doc_id", "paragraph", F.when(counts, F.col("family")).otherwise(UNKNOWN).alias("family"),
                            "probability", "similarity", "notice")

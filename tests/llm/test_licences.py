@@ -1,4 +1,9 @@
-from switchboard.llm.licences import TEMPLATES, UNKNOWN, prose_terms, scan
+import re
+
+from pyspark.sql import functions as F
+
+from switchboard.llm.licences import TEMPLATES, UNKNOWN, _terms, prose_terms, scan
+from switchboard.llm.staging import stage
 from tests.llm.rows import ODD_TEXTS, babble, documents
 
 
@@ -24,3 +29,21 @@ def test_all_prose_of_the_corpus_is_learned(spark):
     docs = documents(spark, [f"line{i}x\nPermission came late.\nReleased under the MIT License." for i in range(4_000)] + [None])
     counts = {tuple(row["terms"]): row["n"] for row in prose_terms(docs, "text").collect()}
     assert counts == {(): 4_000, ("permission",): 4_000}
+
+
+def test_the_scan_is_made_of_spark_expressions_only(spark):
+    docs = documents(spark, [f"{babble(i, 30)}\nReleased under the MIT License." for i in range(4)]).select("doc_id", "text")
+    stored = stage(docs, "licence-plan")
+    for found in (prose_terms(stored, "text"), scan(stored)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Python|Pandas|Arrow", plan), plan
+
+
+def test_terms_keep_version_numbers_and_stop_at_other_signs(spark):
+    # Invented lines; the words between underscores, points and foreign letters are told apart.
+    lines = {"apache_License,  Version 2.0.": ["2.0", "apache", "apache license", "apache license version", "license", "license version",
+                                               "license version 2.0", "version", "version 2.0"],
+             "épermission xcc0 mit́": ["mit"], "GPL—v3..": ["gpl", "gpl v3", "v3"], "1" + ".1" * 20_000: [], "-" * 50_000: []}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {row["text"]: row["terms"] for row in docs.select("text", _terms(F.lower("text")).alias("terms")).collect()}
+    assert found == lines
