service_monthly_performance: shuffle only the leg columns the report reads

Symptom: The monthly service report shuffled several times more data than it read.
Evidence: Over 1 million legs (0.09 GB) the shuffle by call set wrote and read 438 MB, as each leg travelled with all its 54 columns; the report reads 9 of them.
Fix: build_calls_v2 takes the leg columns that its caller needs and packs only those; ties between legs are still ordered by the whole leg, so the same legs win.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 499 -> 449 s, shuffle 4.37 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 378 -> 537 MB; at 6 GB of input CPU 1980 -> 1698 s, shuffle 26.22 -> 9.67 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 8.31 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 856 -> 420 MB; with hot keys, at 1 GB of input CPU 667 -> 471 s, shuffle 4.41 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 378 -> 537 MB.

@@ -109,14 +109,14 @@ def _unpack(struct_col: str, names: list[str]) -> list[Column]:
 # Second rule set (live)
 
 
-def type_and_deduplicate_v2(legs: DataFrame) -> DataFrame:
+def type_and_deduplicate_v2(legs: DataFrame, columns: list[str] = LEG_COLUMNS) -> DataFrame:
     """Type each set by its first leg, keep INBOUND/OUTBOUND sets, drop adjacent duplicates.
 
     Returns packed legs (see :func:`~switchboard.operators.legs.pack_legs`)
     with ``pipe_ctr_setid``, ``pipe_ctr_orig`` (legs before cleaning),
     ``pipe_call_type``, ``dup_check``, ``dup_set`` and ``dup_dropped``.
     """
-    df = with_set_id(pack_legs(legs))
+    df = with_set_id(pack_legs(legs, columns))
     df = df.withColumns({
         "pipe_ctr_orig": F.count(F.lit(1)).over(whole_set(tie=_t())).cast("bigint"),
         "pipe_call_type": first_leg_method(tie=_t()),
@@ -169,8 +169,9 @@ _V2_FIRST = ["pipe_call_type", "pipe_ctr_orig", "dup_dropped", "dup_set", "_out"
 
 def _v2_calls(calls: DataFrame) -> DataFrame:
     """Call rows of the second rule set from per-call ``_legs``, ``_first``, ``_exit``,
-    ``_final``, ``_hops``, ``_durations`` and ``_total``."""
+    ``_final``, ``_hops``, ``_durations`` and ``_total``, with the leg columns that were packed."""
     out = F.col("_first._out")
+    packed = calls.schema["_final"].dataType.names
     return calls.select(
         F.col(CALL).alias(SET_ID),
         F.col(SET_ID).alias(ORIG_SET),
@@ -181,27 +182,31 @@ def _v2_calls(calls: DataFrame) -> DataFrame:
         F.col("_first._label").alias("pipe_inout_first"),
         F.col("_exit").alias("pipe_inout_final"),
         F.col("_first.dup_set").alias("dup_set"),
-        *_unpack(f"_first.{LEG}", V2_FIRST_LEG_COLUMNS),
-        *_unpack("_final", V2_FINAL_LEG_COLUMNS),
+        *_unpack(f"_first.{LEG}", [c for c in V2_FIRST_LEG_COLUMNS if c in packed]),
+        *_unpack("_final", [c for c in V2_FINAL_LEG_COLUMNS if c in packed]),
         F.when(out, F.lit("")).otherwise(F.col("_hops")).alias("pipe_queue_hops"),
         F.when(out, F.lit("")).otherwise(F.col("_durations")).alias("pipe_queue_duration"),
         F.when(out, F.lit(None).cast("bigint")).otherwise(F.col("_total")).alias("pipe_queue_total"),
     )
 
 
-def build_calls_v2(legs: DataFrame, route: str = "auto", hot_rows: int = HOT_SET_ROWS) -> DataFrame:
+def build_calls_v2(legs: DataFrame, route: str = "auto", hot_rows: int = HOT_SET_ROWS,
+                   columns: list[str] = LEG_COLUMNS) -> DataFrame:
     """Legs to calls under the second rule set.
 
     Sets of more than ``hot_rows`` legs are built by :func:`build_calls_v2_ranked`
     so that no task holds a whole set; ``route`` can force one path for all sets
     (``"windows"`` or ``"ranked"``).  Both paths give the same calls.
+
+    Calls have only those leg columns that ``columns`` names. A job that reads few of them names them here, as the
+    shuffle by set carries them all.
     """
     ordinary, hot = split_by_heat(legs, set_id(), route, hot_rows)
-    return union_parts(None if ordinary is None else collapse_v2(type_and_deduplicate_v2(ordinary)),
-                       None if hot is None else build_calls_v2_ranked(hot))
+    return union_parts(None if ordinary is None else collapse_v2(type_and_deduplicate_v2(ordinary, columns)),
+                       None if hot is None else build_calls_v2_ranked(hot, columns))
 
 
-def build_calls_v2_ranked(legs: DataFrame) -> DataFrame:
+def build_calls_v2_ranked(legs: DataFrame, columns: list[str] = LEG_COLUMNS) -> DataFrame:
     """The second rule set without set-wide windows, for sets too large for one task.
 
     Legs are numbered by a global sort (:func:`rank_legs`).  The set's type is
@@ -211,7 +216,7 @@ def build_calls_v2_ranked(legs: DataFrame) -> DataFrame:
     combine map-side.  Set-level facts are one row per set, broadcast after a
     size check.
     """
-    ranked = rank_legs(with_set_id(pack_legs(legs)), [SET_ID], leg_order(_t()))
+    ranked = rank_legs(with_set_id(pack_legs(legs, columns)), [SET_ID], leg_order(_t()))
     types = per_set(ranked.filter(F.col("_rn") == 1)
                     .select(SET_ID, F.col("initiationmethod").alias("pipe_call_type")))
     df = (ranked.join(types, SET_ID).filter(F.col("pipe_call_type").isin(INBOUND, OUTBOUND))

@@ -59,9 +59,9 @@ def core_columns(legs: DataFrame) -> DataFrame:
     return legs.select(*[F.col(c) if c in CORE_COLUMNS else F.lit(None).cast("string").alias(c) for c in LEG_COLUMNS])
 
 
-def pack_legs(legs: DataFrame) -> DataFrame:
-    """The rule columns, the whole leg as struct ``_leg`` and its tie-break ``_tb``."""
-    return legs.select(*RULE_COLUMNS, F.struct(*LEG_COLUMNS).alias(LEG), tie_break().alias(TIE))
+def pack_legs(legs: DataFrame, columns: list[str] = LEG_COLUMNS) -> DataFrame:
+    """The rule columns, the leg's ``columns`` as struct ``_leg`` and the whole leg's tie-break ``_tb``."""
+    return legs.select(*RULE_COLUMNS, F.struct(*columns).alias(LEG), tie_break().alias(TIE))
 
 
 def _tie(tie: Column | None) -> Column:

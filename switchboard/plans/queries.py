@@ -687,9 +687,14 @@ def count_rule_set_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return R.count_shared_ids(legs, C.build_calls_v1(legs), C.build_calls_v2(legs))
 
 
+#: What the monthly service report reads of a call's legs: for its flags, talk time and services.
+SERVICE_REPORT_COLUMNS = ["initiationmethod", "systemendpoint_address", "queue_name", "initiationtimestamp", "agent_connectedtoagenttimestamp",
+                          "queue_enqueuetimestamp", *M.TALK_COLUMNS]
+
+
 def service_monthly_performance(spark: SparkSession, folder: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
     """Per month and service: inbound calls queued, answered and abandoned, service level and talk time."""
     t = Tables(spark, folder)
-    calls = M.outcome_flags(M.talk_time(M.calendar_fields(C.build_calls_v2(t.legs()))))
+    calls = M.outcome_flags(M.talk_time(M.calendar_fields(C.build_calls_v2(t.legs(), columns=SERVICE_REPORT_COLUMNS))))
     calls = E.join_phone_service(calls, K.broadcast_checked(_phone_periods(spark, folder, as_of)))
     return R.service_monthly_performance(E.join_queues(calls, K.broadcast_checked(t.queue_lookup)))

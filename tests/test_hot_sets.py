@@ -163,3 +163,14 @@ def test_one_split_sends_each_set_down_one_route(mixed_legs):
 def test_unknown_route_is_refused(mixed_legs):
     with pytest.raises(ValueError):
         C.build_calls_v2(mixed_legs, route="fastest")
+
+
+@pytest.mark.parametrize("route", ["windows", "ranked"])
+def test_calls_with_few_columns_are_the_whole_calls_cut(spark, mixed_legs, route):
+    """Also where made-up legs tie and differ only in a column that is left out."""
+    tied = mixed_legs.where("contactid in ('a1', 'd2', 'e2')")
+    legs = mixed_legs.unionByName(tied.withColumns({"attributes_outcome": F.lit("other"), "agent_agentinteractionduration": F.lit("77")}))
+    few = ["queue_name", "agent_agentinteractionduration"]
+    cut = C.build_calls_v2(legs, route=route, columns=few)
+    assert set(LEG_COLUMNS) & set(cut.columns) == set(few)
+    assert _bag(cut) == _bag(C.build_calls_v2(legs, route=route).select(*cut.columns))

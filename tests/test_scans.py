@@ -1,4 +1,4 @@
-"""Jobs that return few leg columns read few."""
+"""Jobs that return few leg columns read or shuffle few."""
 
 import os
 import re
@@ -32,3 +32,11 @@ def test_scan_reads_core_columns_only(spark, data_root, whole_plans, name):
     assert scans
     for scan in scans:
         assert {column.split(":")[0] for column in scan.split(",")} <= set(CORE_COLUMNS)
+
+
+def test_service_report_shuffles_few_leg_columns(spark, data_root, whole_plans):
+    df = Q.service_monthly_performance(spark, os.path.join(data_root, "sf0.001"))
+    packed = re.findall(r"struct\((.*?)\) AS _leg#", df._jdf.queryExecution().executedPlan().toString())
+    assert packed
+    for leg in packed:
+        assert set(re.findall(r"(\w+)#", leg)) == set(Q.SERVICE_REPORT_COLUMNS)
