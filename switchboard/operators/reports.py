@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from switchboard.functions.dates import date_of_text
 from switchboard.functions.numbers import zero_filled
@@ -142,48 +143,37 @@ def crosstab(df: DataFrame, side: str, header: str, na_text: str = "N/A") -> Dat
                         label("h", "all_h").alias("header"), kind("h", "all_h").alias("header_kind"), "n")
 
 
-def profile_columns(df: DataFrame, columns: list[str] | None = None, elem_max: int = 20, buckets: int = 64) -> DataFrame:
+def profile_columns(df: DataFrame, columns: list[str] | None = None, elem_max: int = 20) -> DataFrame:
     """Per column: a summary row, then its ``elem_max`` most frequent values.
 
     Output: ``seq, source, info, dataset, total, pcent``.  The summary's total
     is the number of distinct values (null included).  Values are counted in
-    one pass over an unpivoted table with partial aggregation; the top values
-    of a column are chosen in two rounds (per hash bucket, then overall) so
-    a column with as many values as rows is never ranked in one task.
+    one pass over an unpivoted table with partial aggregation.  One pass over
+    the counts then keeps ``elem_max`` values per column without sorting all
+    distinct values (beyond 128 columns Spark does sort them).  There are no
+    rows if ``elem_max`` is under 1.
     """
-    columns = columns or [c for c in df.columns]
-    pairs = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("source"), F.col(c).cast("string").alias("value"))
-                      for i, c in enumerate(columns)])
-    long = df.select(F.inline(pairs))
-    counts = long.groupBy("pos", "source", "value").agg(F.count(F.lit(1)).alias("total"))
-    # Per column: distinct values, and all rows (the counts of a column add up to them).
-    uniques = counts.groupBy("pos", "source").agg(F.count(F.lit(1)).alias("uniques"), F.sum("total").alias("n"))
-    rank_order = [F.col("total").desc(), F.col("value").asc_nulls_last()]
-    bucket = F.pmod(F.xxhash64("value"), F.lit(buckets))
-    local = counts.withColumn("_b", bucket).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("pos", "_b").orderBy(*rank_order))).filter(F.col("_r") <= elem_max)
-    top = local.withColumn("_r", F.row_number().over(Window.partitionBy("pos").orderBy(*rank_order))) \
-        .filter(F.col("_r") <= elem_max)
-    # Summary and element rows come from one joined table (a column's first
-    # element also yields its summary), so the counts are shuffled once and
-    # the plan reuses that exchange for the per-column totals.
-    joined = top.join(F.broadcast(uniques), ["pos", "source"])
-    element = F.struct(
-        F.col("_r").alias("_sub"), F.lit("element").alias("info"), F.col("value").alias("dataset"),
-        F.col("total").cast("bigint").alias("total"),
-        F.concat(F.bround(F.col("total") * 100.0 / F.col("n"), 0).cast("bigint").cast("string"), F.lit(" %"))
-        .alias("pcent"))
+    columns = columns or df.columns
+    # The position stands for the column's name, which would take room beside every distinct value.
+    pairs = F.array(*[F.struct(F.lit(i).alias("pos"), F.col(c).cast("string").alias("value")) for i, c in enumerate(columns)])
+    # Values come first in the key: counts that outgrow a task's memory are sorted by it, and few positions tell rows apart.
+    counts = (df.select(F.inline(pairs)).where(F.lit(elem_max > 0))
+              .groupBy("value", "pos").agg(F.count(F.lit(1)).alias("total")))
+    rank = F.struct((-F.col("total")).alias("less"), F.isnull("value").alias("absent"), "value")
+    # The counts of a column add up to all rows.
+    profiles = counts.groupBy("pos").agg(F.count(F.lit(1)).alias("uniques"), F.sum("total").alias("n"),
+                                         InternalFunction.collect_top_k(rank, max(elem_max, 1), True).alias("top"))
     summary = F.struct(
-        F.lit(0).alias("_sub"),
         F.concat(F.lit("summary - datatype :character, uniques : "), F.col("uniques").cast("string"),
                  F.when(F.col("uniques") > elem_max, F.lit(f", max printed : {elem_max}")).otherwise(F.lit("")))
         .alias("info"),
-        F.lit("").alias("dataset"), F.col("uniques").cast("bigint").alias("total"), F.lit("").alias("pcent"))
-    lines = F.when(F.col("_r") == 1, F.array(summary, element)).otherwise(F.array(element))
-    allrows = joined.select("pos", "source", F.inline(lines))
-    w = Window.orderBy("pos", "_sub")
-    return allrows.select(F.row_number().over(w).cast("bigint").alias("seq"), "source", "info", "dataset", "total",
-                          "pcent")
+        F.lit("").alias("dataset"), F.col("uniques").alias("total"), F.lit("").alias("pcent"))
+    elements = F.transform("top", lambda value: F.struct(
+        F.lit("element").alias("info"), value["value"].alias("dataset"), (-value["less"]).alias("total"),
+        F.concat(F.bround(-value["less"] * 100.0 / F.col("n"), 0).cast("bigint").cast("string"), F.lit(" %")).alias("pcent")))
+    lines = profiles.select("pos", F.posexplode(F.concat(F.array(summary), elements)).alias("_sub", "_line"))
+    return lines.select(F.row_number().over(Window.orderBy("pos", "_sub")).cast("bigint").alias("seq"),
+                        F.array(*map(F.lit, columns))[F.col("pos")].alias("source"), "_line.*")
 
 
 # ---------------------------------------------------------------------------
